@@ -189,6 +189,12 @@ def normalize_times(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.normalized_times(decode_settlement(Tables(spark, base_dir).settlement_lines).accepted)
 
 
+def export_settlement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Settlement rows as stored: typed, defaulted, masked, encrypted and enriched, one per (esday, id)."""
+    rows = S.export_settlement_records(Tables(spark, base_dir)).accepted
+    return rows.drop("file_path", "line_no", "month", "day")
+
+
 def settlement_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
     """Settlement totals per account day and department."""
     return S.totals_by_department(Tables(spark, base_dir))
