@@ -78,13 +78,24 @@ def decode_clearing(lines: DataFrame, keep=("file_path", "line_no"), require_pro
     """Decode clearing lines of both widths; others, and lines whose plain money is not numeric, are rejected.
 
     ``keep`` names input columns carried through to accepted rows; ``with_id`` adds the record id.
+    Fields are sliced once; the reject reason reads the typed fields.
     """
     line = F.col("line")
-    tagged = lines.withColumn("_reason", clearing_reject_reason(line, require_processing_code))
+    layout = clearing_layout(line)
     fields = [clearing_field(line, name).alias(name) for name, *_ in L.CLEARING_FIELDS]
     extra = [clearing_record_id(line).alias("id")] if with_id else []
+    staged = lines.select(*[F.col(c) for c in keep if c != "line"], "line", layout.alias("layout"), *extra, *fields)
+    plain = [n for n, _, _, k, _ in L.CLEARING_FIELDS if k == "plain"]
+    amounts_ok = F.lit(True)
+    for n in plain:
+        amounts_ok = amounts_ok & F.col(n).isNotNull()
+    reason = F.when(F.col("layout").isNull(), F.lit("bad_length")).when(~amounts_ok, F.lit("bad_amount"))
+    if require_processing_code:
+        reason = reason.when(F.length("processing_code") < 2, F.lit("bad_processing_code"))
+    tagged = staged.withColumn("_reason", reason)
     accepted = tagged.filter(F.col("_reason").isNull()).select(
-        *[F.col(c) for c in keep], clearing_layout(line).alias("layout"), *extra, *fields
+        *[F.col(c) for c in keep], "layout", *([F.col("id")] if with_id else []),
+        *[F.col(n) for n, *_ in L.CLEARING_FIELDS]
     )
     rejected = tagged.filter(F.col("_reason").isNotNull()).select(
         "file_path", "line_no", F.col("_reason").alias("reason"), F.length(line).alias("length"), "line"
@@ -169,11 +180,18 @@ def decode_dispute(dispute_lines: DataFrame, keep=("file_path", "line_no"), with
     """Decode GBK dispute records of 354 or 545 bytes by byte offsets; others are rejected."""
     enable_legacy_charsets(dispute_lines.sparkSession)
     raw = F.col("raw")
-    tagged = dispute_lines.withColumn("_reason", dispute_reject_reason(raw))
     fields = [dispute_field(raw, name).alias(name) for name, *_ in L.DISPUTE_FIELDS]
     extra = [dispute_record_id(raw).alias("id")] if with_id else []
+    staged = dispute_lines.select(*[F.col(c) for c in keep if c != "raw"], "raw", dispute_layout(raw).alias("layout"),
+                                  *extra, *fields)
+    ok = F.lit(True)
+    for n in [n for n, _, _, k, _ in L.DISPUTE_FIELDS if k == "plain"]:
+        ok = ok & F.col(n).isNotNull()
+    reason = F.when(F.col("layout").isNull(), F.lit("bad_length")).when(~ok, F.lit("bad_amount"))
+    tagged = staged.withColumn("_reason", reason)
     accepted = tagged.filter(F.col("_reason").isNull()).select(
-        *[F.col(c) for c in keep], dispute_layout(raw).alias("layout"), *extra, *fields
+        *[F.col(c) for c in keep], "layout", *([F.col("id")] if with_id else []),
+        *[F.col(n) for n, *_ in L.DISPUTE_FIELDS]
     )
     rejected = tagged.filter(F.col("_reason").isNotNull()).select(
         "file_path", "line_no", F.col("_reason").alias("reason"), F.octet_length(raw).alias("length"),

@@ -73,46 +73,14 @@ def memo_projection(settlement_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def _value(tok: Column, take_value: bool) -> Column:
-    return after_first(tok, ":") if take_value else tok
-
-
-def _rule_columns(rule: MemoRule) -> dict[str, Column]:
-    """Guard, name, license, phone and a rejection flag of one rule, over trimmed memo columns."""
-    memo = F.col(rule.column)
-    if rule.contains_guard:
-        guard = F.instr(memo, rule.separator) > 0
-        tokens = F.split(F.regexp_replace(memo, f"(?:{_regex(rule.separator)})+$", ""), _regex(rule.separator))
-    else:
-        tokens = java_split(memo, _regex(rule.separator))
-        guard = F.size(tokens) >= rule.min_tokens
-        if rule.needs_colon:
-            guard = guard & (F.instr(F.get(tokens, rule.name), ":") > 0)
-
-    def pick(idx, take_value):
-        if idx is None:
-            return F.lit(""), F.lit(False)
-        tok = F.get(tokens, idx)
-        val = _value(tok, take_value)
-        # A rule throws when its token is absent, or its ":" value is absent or empty.
-        broken = tok.isNull() | (val.isNull() | (val == "") if take_value else F.lit(False))
-        return jtrim(F.coalesce(val, F.lit(""))), broken
-
-    if rule.contains_guard:
-        # Java's split on ":" drops trailing empty tokens: "n:" has no second token.
-        tok = F.get(tokens, rule.name)
-        name, name_broken = jtrim(F.coalesce(tok, F.lit(""))), tok.isNull()
-    else:
-        name, name_broken = pick(rule.name, rule.name_value)
-    lic, lic_broken = pick(rule.license, rule.license_value)
-    phone, phone_broken = pick(rule.phone, False)
-    return {
-        "guard": guard,
-        "name": name,
-        "license": lic,
-        "phone": phone,
-        "broken": guard & (name_broken | lic_broken | phone_broken),
-    }
+def _rule_param(merchant: Column, attr: str, default) -> Column:
+    """One parameter of the row's rule, as a literal picked by merchant code."""
+    out = None
+    for rule in MEMO_RULES:
+        value = getattr(rule, attr)
+        lit = F.lit(default if value is None else value)
+        out = F.when(merchant == rule.merchant, lit) if out is None else out.when(merchant == rule.merchant, lit)
+    return out.otherwise(F.lit(default))
 
 
 def apply_memo_rules(memos: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -122,32 +90,69 @@ def apply_memo_rules(memos: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``phone`` (a failed guard gives an empty name); rejected rows are those whose rule
     cannot apply (a token or value the rule reads is absent). Rows with an empty
     ``tfmemo1`` or another merchant are absent from both.
+
+    The rule table becomes three projections: each row's memo is split once by its rule's
+    separator, its rule's positions and flags are attached as literals, and one generic
+    expression reads the tokens.
     """
-    scoped = memos.filter((F.col("tfmemo1") != "") & F.col("merchant").isin(RULE_MERCHANTS))
-    rule_col = F.col("merchant")
-    name = guard = lic = phone = broken = None
+    merchant = F.col("merchant")
+    scoped = memos.filter((F.col("tfmemo1") != "") & merchant.isin(RULE_MERCHANTS))
+    tokens = None
+    for rule in MEMO_RULES:
+        split = java_split(F.col(rule.column), _regex(rule.separator))
+        tokens = F.when(merchant == rule.merchant, split) if tokens is None else tokens.when(merchant == rule.merchant, split)
+    memo = None
     for rule in MEMO_RULES:
-        cols = _rule_columns(rule)
-        hit = rule_col == rule.merchant
-        if name is None:
-            name, guard, lic, phone, broken = (F.when(hit, cols[k]) for k in ("name", "guard", "license", "phone", "broken"))
-        else:
-            name = name.when(hit, cols["name"])
-            guard = guard.when(hit, cols["guard"])
-            lic = lic.when(hit, cols["license"])
-            phone = phone.when(hit, cols["phone"])
-            broken = broken.when(hit, cols["broken"])
-    tagged = scoped.select(
+        memo = F.when(merchant == rule.merchant, F.col(rule.column)) if memo is None else memo.when(
+            merchant == rule.merchant, F.col(rule.column))
+    staged = scoped.select(
+        "*",
+        merchant.alias("rule"),
+        tokens.alias("_t"),
+        memo.alias("_memo"),
+        _rule_param(merchant, "min_tokens", 0).alias("_min"),
+        _rule_param(merchant, "name", -1).alias("_ni"),
+        _rule_param(merchant, "license", -1).alias("_li"),
+        _rule_param(merchant, "phone", -1).alias("_pi"),
+        _rule_param(merchant, "name_value", False).alias("_nv"),
+        _rule_param(merchant, "license_value", False).alias("_lv"),
+        _rule_param(merchant, "needs_colon", False).alias("_colon"),
+        _rule_param(merchant, "contains_guard", False).alias("_contains"),
+        _rule_param(merchant, "separator", "").alias("_sep"),
+    )
+    t = F.col("_t")
+
+    def tok(idx: str) -> Column:
+        return F.when(F.col(idx) >= 0, F.get(t, F.col(idx)))
+
+    picked = staged.select(
         "*",
-        rule_col.alias("rule"),
-        guard.alias("_guard"),
-        F.when(guard, name).otherwise(F.lit("")).alias("name"),
-        F.when(guard, lic).otherwise(F.lit("")).alias("license"),
-        F.when(guard, phone).otherwise(F.lit("")).alias("phone"),
-        broken.alias("_broken"),
+        tok("_ni").alias("_nt"), tok("_li").alias("_lt"), tok("_pi").alias("_pt"),
+    )
+    nt, lt, pt = F.col("_nt"), F.col("_lt"), F.col("_pt")
+    name_val = F.when(F.col("_nv"), after_first(nt, ":")).otherwise(nt)
+    lic_val = F.when(F.col("_lv"), after_first(lt, ":")).otherwise(lt)
+    guard = F.when(F.col("_contains"), F.instr(F.col("_memo"), F.col("_sep")) > 0).otherwise(
+        (F.size(t) >= F.col("_min")) & (~F.col("_colon") | (F.coalesce(F.instr(nt, ":"), F.lit(0)) > 0))
+    )
+    # A rule cannot apply when a token it reads is absent, or a ":" value it reads is absent or empty.
+    broken = (
+        nt.isNull()
+        | (F.col("_nv") & (name_val.isNull() | (name_val == "")))
+        | ((F.col("_li") >= 0) & lt.isNull())
+        | (F.col("_lv") & (lic_val.isNull() | (lic_val == "")))
+        | ((F.col("_pi") >= 0) & pt.isNull())
+    )
+    tagged = picked.select(
+        *scoped.columns,
+        "rule",
+        F.when(guard, jtrim(F.coalesce(name_val, F.lit("")))).otherwise(F.lit("")).alias("name"),
+        F.when(guard, jtrim(F.coalesce(lic_val, F.lit("")))).otherwise(F.lit("")).alias("license"),
+        F.when(guard, jtrim(F.coalesce(pt, F.lit("")))).otherwise(F.lit("")).alias("phone"),
+        (guard & broken).alias("_broken"),
     )
-    identities = tagged.filter(~F.col("_broken")).drop("_guard", "_broken")
-    rejected = tagged.filter(F.col("_broken")).drop("_guard", "_broken")
+    identities = tagged.filter(~F.col("_broken")).drop("_broken")
+    rejected = tagged.filter(F.col("_broken")).drop("_broken")
     return identities, rejected
 
 

@@ -9,11 +9,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(app_name: str = "clearwing", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
-    """A session configured for the jobs: UTC clock, adaptive execution, no web UI."""
+def build_session(app_name: str = "clearwing", master: str | None = None, shuffle_partitions: int | None = None,
+                  driver_memory: str | None = "8g") -> SparkSession:
+    """A session configured for the jobs: UTC clock, adaptive execution, no web UI.
+
+    ``driver_memory`` applies only when this call starts the JVM (local runs and tests).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (
         builder.config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -43,17 +49,15 @@ def work_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
-        if configured.startswith("file:"):
-            configured = configured[len("file:"):]
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
+        return configured[len("file:"):] if configured.startswith("file:") else configured
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a shared folder before running this job")
     path = tempfile.mkdtemp(prefix="clearwing-")
-    spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
-    return path
+    return spark.sparkContext.getCheckpointDir() or path
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
