@@ -10,9 +10,15 @@ CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
 
 
 def jtrim(col: Column | str) -> Column:
-    """Trim every character up to U+0020 from both ends (Spark's trim removes only spaces)."""
+    """Trim every character up to U+0020 from both ends (Spark's trim removes only spaces).
+
+    Spaces are trimmed first (the fast path); only when an end character is still at or
+    below U+0020 is the full character set trimmed.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.btrim(c, F.lit(CONTROL_AND_SPACE))
+    spaced = F.trim(c)
+    edge = (F.substring(spaced, 1, 1) < F.lit(" ")) | (F.substring(spaced, -1, 1) < F.lit(" "))
+    return F.when(edge & (spaced != ""), F.btrim(spaced, F.lit(CONTROL_AND_SPACE))).otherwise(spaced)
 
 
 def slice_text(col: Column | str, start: int, end: int) -> Column:
@@ -27,12 +33,21 @@ def slice_bytes(col: Column | str, start: int, end: int) -> Column:
     return F.substring(c, start + 1, end - start)
 
 
-def java_split(col: Column, separator_regex: str) -> Column:
-    """Split like Java's ``String.split``: trailing empty tokens are dropped.
+def split_regex(sep: str) -> str:
+    """A regex matching one literal separator character."""
+    return "\\" + sep if sep in "^+.|*?$()[]{}\\" else sep
+
+
+def java_split(col: Column, separator: str | Column, separator_regex: str | Column | None = None) -> Column:
+    """Split on a one-character separator like Java's ``String.split``: trailing empty tokens are dropped.
 
-    Text made only of separators has no tokens; empty text has one empty token.
+    Text made only of separators has no tokens; empty text has one empty token. Trailing
+    separators are stripped with ``rtrim`` rather than a regex, which keeps the cost linear.
     """
-    stripped = F.regexp_replace(col, f"(?:{separator_regex})+$", "")
+    sep = F.lit(separator) if isinstance(separator, str) else separator
+    if separator_regex is None:
+        separator_regex = split_regex(separator)
+    stripped = F.rtrim(col, sep)
     return F.when((stripped == "") & (col != ""), F.array().cast("array<string>")).otherwise(
         F.split(stripped, separator_regex)
     )

@@ -1,4 +1,4 @@
-"""Cardholder identities from settlement memos: eight merchant rules, held as data and compiled to ``when`` chains."""
+"""Cardholder identities from settlement memos: eight merchant rules, held as a small table joined on merchant."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clearwing.functions import layouts as L
-from clearwing.functions.text import after_first, java_split, jtrim
+from clearwing.functions.text import after_first, java_split, jtrim, split_regex
 
 
 @dataclass(frozen=True)
@@ -52,10 +52,6 @@ RULE_MERCHANTS = [r.merchant for r in MEMO_RULES]
 COMPANY_WORD = "公司"
 
 
-def _regex(sep: str) -> str:
-    return "\\" + sep if sep in "^+.|*?$()[]{}\\" else sep
-
-
 def memo_projection(settlement_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The six memo-related fields, trimmed; lines with fewer than 59 fields are rejected.
 
@@ -73,14 +69,21 @@ def memo_projection(settlement_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def _rule_param(merchant: Column, attr: str, default) -> Column:
-    """One parameter of the row's rule, as a literal picked by merchant code."""
-    out = None
-    for rule in MEMO_RULES:
-        value = getattr(rule, attr)
-        lit = F.lit(default if value is None else value)
-        out = F.when(merchant == rule.merchant, lit) if out is None else out.when(merchant == rule.merchant, lit)
-    return out.otherwise(F.lit(default))
+RULE_SCHEMA = (
+    "r_merchant string, r_column string, r_sep string, r_regex string, r_min int, r_ni int, r_li int, r_pi int, "
+    "r_nv boolean, r_lv boolean, r_colon boolean, r_contains boolean"
+)
+
+
+def rules_table(spark) -> DataFrame:
+    """The rule list as an eight-row table (positions -1 when a rule does not read that value)."""
+    rows = [
+        (r.merchant, r.column, r.separator, split_regex(r.separator), r.min_tokens, r.name,
+         -1 if r.license is None else r.license, -1 if r.phone is None else r.phone,
+         r.name_value, r.license_value, r.needs_colon, r.contains_guard)
+        for r in MEMO_RULES
+    ]
+    return spark.createDataFrame(rows, RULE_SCHEMA)
 
 
 def apply_memo_rules(memos: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -91,61 +94,43 @@ def apply_memo_rules(memos: DataFrame) -> tuple[DataFrame, DataFrame]:
     cannot apply (a token or value the rule reads is absent). Rows with an empty
     ``tfmemo1`` or another merchant are absent from both.
 
-    The rule table becomes three projections: each row's memo is split once by its rule's
-    separator, its rule's positions and flags are attached as literals, and one generic
-    expression reads the tokens.
+    The rules are data: the eight-row rule table is broadcast (its size is fixed by the
+    list above) and joined on merchant, so one generic expression reads each row's memo,
+    separator and positions from columns.
     """
-    merchant = F.col("merchant")
-    scoped = memos.filter((F.col("tfmemo1") != "") & merchant.isin(RULE_MERCHANTS))
-    tokens = None
-    for rule in MEMO_RULES:
-        split = java_split(F.col(rule.column), _regex(rule.separator))
-        tokens = F.when(merchant == rule.merchant, split) if tokens is None else tokens.when(merchant == rule.merchant, split)
-    memo = None
-    for rule in MEMO_RULES:
-        memo = F.when(merchant == rule.merchant, F.col(rule.column)) if memo is None else memo.when(
-            merchant == rule.merchant, F.col(rule.column))
-    staged = scoped.select(
-        "*",
-        merchant.alias("rule"),
-        tokens.alias("_t"),
-        memo.alias("_memo"),
-        _rule_param(merchant, "min_tokens", 0).alias("_min"),
-        _rule_param(merchant, "name", -1).alias("_ni"),
-        _rule_param(merchant, "license", -1).alias("_li"),
-        _rule_param(merchant, "phone", -1).alias("_pi"),
-        _rule_param(merchant, "name_value", False).alias("_nv"),
-        _rule_param(merchant, "license_value", False).alias("_lv"),
-        _rule_param(merchant, "needs_colon", False).alias("_colon"),
-        _rule_param(merchant, "contains_guard", False).alias("_contains"),
-        _rule_param(merchant, "separator", "").alias("_sep"),
-    )
+    scoped = memos.filter(F.col("tfmemo1") != "")
+    rules = F.broadcast(rules_table(memos.sparkSession))
+    joined = scoped.join(rules, scoped["merchant"] == rules["r_merchant"], "inner")
+    memo = F.when(F.col("r_column") == "tfmemo", F.col("tfmemo")).otherwise(F.col("tfmemo1"))
+    staged = joined.select("*", memo.alias("_memo")).select(
+        "*", java_split(F.col("_memo"), F.col("r_sep"), F.col("r_regex")).alias("_t"))
     t = F.col("_t")
 
     def tok(idx: str) -> Column:
         return F.when(F.col(idx) >= 0, F.get(t, F.col(idx)))
 
-    picked = staged.select(
+    picked = staged.select("*", tok("r_ni").alias("_nt"), tok("r_li").alias("_lt"), tok("r_pi").alias("_pt"))
+    nt, lt, pt = F.col("_nt"), F.col("_lt"), F.col("_pt")
+    valued = picked.select(
         "*",
-        tok("_ni").alias("_nt"), tok("_li").alias("_lt"), tok("_pi").alias("_pt"),
+        F.when(F.col("r_nv"), after_first(nt, ":")).otherwise(nt).alias("_nv_text"),
+        F.when(F.col("r_lv"), after_first(lt, ":")).otherwise(lt).alias("_lv_text"),
     )
-    nt, lt, pt = F.col("_nt"), F.col("_lt"), F.col("_pt")
-    name_val = F.when(F.col("_nv"), after_first(nt, ":")).otherwise(nt)
-    lic_val = F.when(F.col("_lv"), after_first(lt, ":")).otherwise(lt)
-    guard = F.when(F.col("_contains"), F.instr(F.col("_memo"), F.col("_sep")) > 0).otherwise(
-        (F.size(t) >= F.col("_min")) & (~F.col("_colon") | (F.coalesce(F.instr(nt, ":"), F.lit(0)) > 0))
+    name_val, lic_val = F.col("_nv_text"), F.col("_lv_text")
+    guard = F.when(F.col("r_contains"), F.instr(F.col("_memo"), F.col("r_sep")) > 0).otherwise(
+        (F.size(t) >= F.col("r_min")) & (~F.col("r_colon") | (F.coalesce(F.instr(nt, ":"), F.lit(0)) > 0))
     )
     # A rule cannot apply when a token it reads is absent, or a ":" value it reads is absent or empty.
     broken = (
         nt.isNull()
-        | (F.col("_nv") & (name_val.isNull() | (name_val == "")))
-        | ((F.col("_li") >= 0) & lt.isNull())
-        | (F.col("_lv") & (lic_val.isNull() | (lic_val == "")))
-        | ((F.col("_pi") >= 0) & pt.isNull())
+        | (F.col("r_nv") & (name_val.isNull() | (name_val == "")))
+        | ((F.col("r_li") >= 0) & lt.isNull())
+        | (F.col("r_lv") & (lic_val.isNull() | (lic_val == "")))
+        | ((F.col("r_pi") >= 0) & pt.isNull())
     )
-    tagged = picked.select(
+    tagged = valued.select(
         *scoped.columns,
-        "rule",
+        F.col("merchant").alias("rule"),
         F.when(guard, jtrim(F.coalesce(name_val, F.lit("")))).otherwise(F.lit("")).alias("name"),
         F.when(guard, jtrim(F.coalesce(lic_val, F.lit("")))).otherwise(F.lit("")).alias("license"),
         F.when(guard, jtrim(F.coalesce(pt, F.lit("")))).otherwise(F.lit("")).alias("phone"),

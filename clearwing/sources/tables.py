@@ -19,9 +19,24 @@ FEED_TABLES = (
 )
 
 
+# Fact tables whose rows are decoded one by one; small inputs are spread over every core.
+FACT_TABLES = ("clearing_lines", "fee_lines", "dispute_lines", "settlement_lines")
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """One table of the feed folder, ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
+    """One table of the feed folder, ``<base_dir>/<name>.parquet``.
+
+    A fact table that scans into fewer partitions than the cluster has cores (a small
+    file with few row groups) is spread round-robin over all cores, since decoding is CPU
+    work. Large inputs already scan into many partitions and are left as they are, so no
+    raw text is shuffled at scale.
+    """
+    df = spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
+    if name in FACT_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 class Tables:

@@ -63,6 +63,6 @@ def test_times_in_zone(spark):
 
 
 def test_java_split_and_trim(spark):
-    sizes = one_col(spark, ["a^b^^", "^^", ""], lambda c: F.size(java_split(c, r"\^")))
+    sizes = one_col(spark, ["a^b^^", "^^", ""], lambda c: F.size(java_split(c, "^")))
     assert sizes == [2, 0, 1]
     assert one_col(spark, ["\t a b \r\n", "　x"], jtrim) == ["a b", "　x"]
