@@ -55,44 +55,33 @@ def clearing_record_id(line: Column) -> Column:
     return F.concat_ws("_", *[jtrim(slice_text(line, s, e)) for _, s, e in L.CLEARING_ID_PARTS])
 
 
-def _plain_amounts_ok(line: Column, fields) -> Column:
-    checks = [clearing_field(line, n).isNotNull() for n, _, _, k, _ in fields if k == "plain"]
-    ok = checks[0]
-    for c in checks[1:]:
-        ok = ok & c
-    return ok
-
-
-def clearing_reject_reason(line: Column, require_processing_code: bool = False) -> Column:
-    """Why a clearing line cannot be decoded, or null when it can."""
-    reason = F.when(clearing_layout(line).isNull(), F.lit("bad_length")).when(
-        ~_plain_amounts_ok(line, L.CLEARING_FIELDS), F.lit("bad_amount")
-    )
-    if require_processing_code:
-        reason = reason.when(F.length(clearing_field(line, "processing_code")) < 2, F.lit("bad_processing_code"))
-    return reason
-
-
 def decode_clearing(lines: DataFrame, keep=("file_path", "line_no"), require_processing_code: bool = False,
                     with_id: bool = False) -> Decoded:
     """Decode clearing lines of both widths; others, and lines whose plain money is not numeric, are rejected.
 
     ``keep`` names input columns carried through to accepted rows; ``with_id`` adds the record id.
-    Fields are sliced once; the reject reason reads the typed fields.
+    Each slice is cut and trimmed once; types, the id and the reject reason read those texts.
     """
     line = F.col("line")
-    layout = clearing_layout(line)
-    fields = [clearing_field(line, name).alias(name) for name, *_ in L.CLEARING_FIELDS]
-    extra = [clearing_record_id(line).alias("id")] if with_id else []
-    staged = lines.select(*[F.col(c) for c in keep if c != "line"], "line", layout.alias("layout"), *extra, *fields)
-    plain = [n for n, _, _, k, _ in L.CLEARING_FIELDS if k == "plain"]
+    texts = [jtrim(slice_text(line, s, e)).alias(f"_x_{n}") for n, s, e, *_ in L.CLEARING_FIELDS]
+    staged = lines.select(*[F.col(c) for c in keep if c != "line"], "line", clearing_layout(line).alias("layout"), *texts)
+    extended = F.col("layout") == "extended"
+    typed = []
+    for name, _, _, kind, layout in L.CLEARING_FIELDS:
+        x = F.col(f"_x_{name}")
+        value = x if kind == "text" else amount(x, kind)
+        if layout == "extended":
+            value = F.when(extended, value).otherwise(F.lit(""))
+        typed.append(value.alias(name))
+    ident = [F.concat_ws("_", *[F.col(f"_x_{n}") for n in ID_FIELDS]).alias("id")] if with_id else []
+    decoded = staged.select(*[F.col(c) for c in keep if c != "line"], "line", "layout", *ident, *typed)
     amounts_ok = F.lit(True)
-    for n in plain:
+    for n in [n for n, _, _, k, _ in L.CLEARING_FIELDS if k == "plain"]:
         amounts_ok = amounts_ok & F.col(n).isNotNull()
     reason = F.when(F.col("layout").isNull(), F.lit("bad_length")).when(~amounts_ok, F.lit("bad_amount"))
     if require_processing_code:
         reason = reason.when(F.length("processing_code") < 2, F.lit("bad_processing_code"))
-    tagged = staged.withColumn("_reason", reason)
+    tagged = decoded.withColumn("_reason", reason)
     accepted = tagged.filter(F.col("_reason").isNull()).select(
         *[F.col(c) for c in keep], "layout", *([F.col("id")] if with_id else []),
         *[F.col(n) for n, *_ in L.CLEARING_FIELDS]
@@ -103,6 +92,11 @@ def decode_clearing(lines: DataFrame, keep=("file_path", "line_no"), require_pro
     return Decoded(accepted, rejected)
 
 
+# Decoded fields whose trimmed raw text forms the clearing record id, in id order (the amount keeps its zeros).
+ID_FIELDS = ["acq_inst_id_code", "sys_trace_audit_num", "transmsn_date_time", "primary_acct_num", "amt_trans",
+             "card_accptr_id"]
+
+
 CLEARING_COLUMNS = [name for name, *_ in L.CLEARING_FIELDS]
 
 # ---------------------------------------------------------------- brand fee
@@ -168,27 +162,39 @@ def dispute_record_id(raw: Column) -> Column:
     return F.when(extended, long_id).otherwise(short_id)
 
 
-def dispute_reject_reason(raw: Column) -> Column:
-    plain = [dispute_field(raw, n).isNotNull() for n, _, _, k, _ in L.DISPUTE_FIELDS if k == "plain"]
-    ok = plain[0]
-    for c in plain[1:]:
-        ok = ok & c
-    return F.when(dispute_layout(raw).isNull(), F.lit("bad_length")).when(~ok, F.lit("bad_amount"))
+# Decoded dispute fields whose trimmed raw text forms the record id, in id order.
+DISPUTE_ID_FIELDS = ["right_err_flag", "acq_inst_id_code", "sys_trace_audit_num", "transmsn_date_time",
+                     "primary_acct_num", "amt_trans"]
 
 
 def decode_dispute(dispute_lines: DataFrame, keep=("file_path", "line_no"), with_id: bool = False) -> Decoded:
-    """Decode GBK dispute records of 354 or 545 bytes by byte offsets; others are rejected."""
+    """Decode GBK dispute records of 354 or 545 bytes by byte offsets; others are rejected.
+
+    Each byte slice is decoded and trimmed once; types, the id and the reject reason read
+    those texts.
+    """
     enable_legacy_charsets(dispute_lines.sparkSession)
     raw = F.col("raw")
-    fields = [dispute_field(raw, name).alias(name) for name, *_ in L.DISPUTE_FIELDS]
-    extra = [dispute_record_id(raw).alias("id")] if with_id else []
+    texts = [_gbk(raw, s, e).alias(f"_x_{n}") for n, s, e, *_ in L.DISPUTE_FIELDS]
     staged = dispute_lines.select(*[F.col(c) for c in keep if c != "raw"], "raw", dispute_layout(raw).alias("layout"),
-                                  *extra, *fields)
+                                  *texts)
+    extended = F.col("layout") == "extended"
+    typed = []
+    for name, _, _, kind, layout in L.DISPUTE_FIELDS:
+        x = F.col(f"_x_{name}")
+        value = x if kind == "text" else amount(x, kind)
+        if layout == "extended":
+            value = F.when(extended, value).otherwise(F.lit(""))
+        typed.append(value.alias(name))
+    parts = [F.col(f"_x_{n}") for n in DISPUTE_ID_FIELDS]
+    ident = [F.when(extended, F.concat_ws("_", F.lit("aerrn"), *parts, F.col("_x_card_accptr_id")))
+             .otherwise(F.concat_ws("_", F.lit("aerr"), *parts)).alias("id")] if with_id else []
+    decoded = staged.select(*[F.col(c) for c in keep if c != "raw"], "raw", "layout", *ident, *typed)
     ok = F.lit(True)
     for n in [n for n, _, _, k, _ in L.DISPUTE_FIELDS if k == "plain"]:
         ok = ok & F.col(n).isNotNull()
     reason = F.when(F.col("layout").isNull(), F.lit("bad_length")).when(~ok, F.lit("bad_amount"))
-    tagged = staged.withColumn("_reason", reason)
+    tagged = decoded.withColumn("_reason", reason)
     accepted = tagged.filter(F.col("_reason").isNull()).select(
         *[F.col(c) for c in keep], "layout", *([F.col("id")] if with_id else []),
         *[F.col(n) for n, *_ in L.DISPUTE_FIELDS]
