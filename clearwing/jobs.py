@@ -452,3 +452,15 @@ def stream_merchant_window_totals(spark: SparkSession, base_dir: str) -> DataFra
     root = scratch_path(spark, "merchant-windows")
     SW.run_merchant_windows(spark, base_dir, root)
     return SW.final_totals(spark, root)
+
+
+# DuckDB statement of the label recoding, over ``settlement_lines`` and ``card_bins``.
+RECODE_LABELS_SQL = r"""
+SELECT DISTINCT 'card_type' AS source, code,
+       CASE code WHEN 'credit' THEN '信用卡' WHEN 'debit' THEN '借记卡' ELSE 'None' END AS label
+FROM (SELECT regexp_replace(string_split(line, '衚')[46], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS code
+      FROM settlement_lines WHERE len(string_split(line, '衚')) >= 109)
+UNION ALL
+SELECT DISTINCT 'south_card', south_card, CASE WHEN south_card = '1' THEN '是' ELSE '否' END FROM card_bins
+"""
+

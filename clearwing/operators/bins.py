@@ -114,3 +114,13 @@ def describe_card_bins(card_bins: DataFrame, code_labels: DataFrame) -> DataFram
         *[F.coalesce(F.col(c), F.lit("[]")).alias(c) for c in CODE_LIST_COLUMNS],
         south_card_label(F.col("south_card")).alias("south_card_text"),
     )
+
+
+# DuckDB statement of the shape ranking, over ``card_bins``.
+RANK_BIN_SHAPES_SQL = """
+SELECT start_pos, seg_len, rows,
+       CAST(row_number() OVER (ORDER BY rows DESC, seg_len DESC, start_pos ASC) AS INTEGER) AS priority
+FROM (SELECT TRY_CAST(start_pos AS INTEGER) AS start_pos, CAST(length(the_card_segment) AS INTEGER) AS seg_len,
+             count(*) AS rows
+      FROM card_bins GROUP BY 1, 2)
+"""

@@ -78,3 +78,13 @@ def dedupe_dimension(code_labels: DataFrame, txn_codes: DataFrame) -> DataFrame:
         F.concat_ws("|", "description", "tran_code", "multiplier").alias("value"),
     )
     return labels.unionByName(codes)
+
+
+# DuckDB statement of the deduplicated lookup lists, over ``code_labels`` and ``txn_codes``.
+DEDUPE_DIMENSION_SQL = """
+SELECT list_name, code, arg_max(label, line_no) AS value FROM code_labels GROUP BY list_name, code
+UNION ALL
+SELECT 'tran_code', message_type || '_' || proc_prefix || '_' || pos_cond_code,
+       arg_max(description || '|' || tran_code || '|' || multiplier, line_no)
+FROM txn_codes GROUP BY message_type, proc_prefix, pos_cond_code
+"""

@@ -8,6 +8,14 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from clearwing.jobs import RECODE_LABELS_SQL
+from clearwing.operators.bins import RANK_BIN_SHAPES_SQL
+from clearwing.operators.dimensions import DEDUPE_DIMENSION_SQL
+from clearwing.plans.audit import COUNT_FILE_LINES_SQL
+from clearwing.plans.clearing import DECODE_BRAND_FEE_SQL, DUPLICATE_CLEARING_IDS_SQL, UNMATCHED_BRAND_FEES_SQL
+from clearwing.plans.prefix import JOIN_CODE_LABELS_SQL, STAGE_PREFIX_COUNTS_SQL
+from clearwing.plans.settlement import ENRICH_SETTLEMENT_SQL, MASK_ACCOUNTS_SQL
+from clearwing.sources.delivery import PAIR_FEE_FILES_SQL, SELECT_DELIVERY_FILES_SQL
 from clearwing.plans.analytics import (
     DAILY_CLEARING_TOTALS_SQL_BODY,
     LATE_CLEARING_SQL_BODY,
@@ -38,4 +46,17 @@ def oracle_statements() -> dict[str, str]:
         "merchant_daily_volume": _over_store(MERCHANT_DAILY_VOLUME_SQL_BODY),
         "top_merchants_by_amount": _over_store(TOP_MERCHANTS_SQL_BODY),
         "late_clearing_records": _over_store(LATE_CLEARING_SQL_BODY),
+        "select_delivery_files": SELECT_DELIVERY_FILES_SQL,
+        "pair_fee_files": PAIR_FEE_FILES_SQL,
+        "count_file_lines": COUNT_FILE_LINES_SQL,
+        "stage_prefix_counts": STAGE_PREFIX_COUNTS_SQL,
+        "join_code_labels": JOIN_CODE_LABELS_SQL,
+        "rank_bin_shapes": RANK_BIN_SHAPES_SQL,
+        "dedupe_dimension": DEDUPE_DIMENSION_SQL,
+        "mask_accounts": MASK_ACCOUNTS_SQL,
+        "enrich_settlement": ENRICH_SETTLEMENT_SQL,
+        "decode_brand_fee": DECODE_BRAND_FEE_SQL,
+        "duplicate_clearing_ids": DUPLICATE_CLEARING_IDS_SQL,
+        "unmatched_brand_fees": UNMATCHED_BRAND_FEES_SQL,
+        "recode_labels": RECODE_LABELS_SQL,
     }

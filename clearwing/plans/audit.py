@@ -16,6 +16,7 @@ from clearwing.operators.dimensions import bounded_broadcast
 from clearwing.plans.clearing import clearing_records
 from clearwing.plans.disputes import dispute_records
 from clearwing.sources import delivery as D
+from clearwing.sources.delivery import DELIVERY_FOLDERS_CTE
 from clearwing.sources.tables import Tables
 
 
@@ -104,3 +105,13 @@ def run_audit(spark: SparkSession, base_dir: str, log_path: str, kind: str = "cl
     audit = audit_delivery(Tables(spark, base_dir), kind)
     append_audit_log(audit, log_path, kind, check_time)
     return spark.read.parquet(log_path)
+
+
+# DuckDB statement of the per-file record counts, over the delivered tables.
+COUNT_FILE_LINES_SQL = "WITH " + DELIVERY_FOLDERS_CTE + r"""
+SELECT c.kind, c.file_path, c.day, c.institution,
+       COALESCE(CASE WHEN c.kind = 'clearing' THEN cl.n ELSE dl.n END, 0) AS records
+FROM chosen c
+LEFT JOIN (SELECT file_path, count(*) AS n FROM clearing_lines GROUP BY file_path) cl ON c.file_path = cl.file_path
+LEFT JOIN (SELECT file_path, count(*) AS n FROM dispute_lines GROUP BY file_path) dl ON c.file_path = dl.file_path
+"""

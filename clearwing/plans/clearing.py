@@ -25,6 +25,7 @@ from clearwing.operators.dimensions import bounded_broadcast
 from clearwing.operators.lookups import join_brand_fee, join_txn_code, latest_fee_per_folder
 from clearwing.sinks.keyed_store import keep_latest, read_store, upsert_keyed
 from clearwing.sources import delivery as D
+from clearwing.sources.delivery import DELIVERY_FOLDERS_CTE
 from clearwing.sources.tables import Tables
 
 STORE_COLUMNS = [
@@ -176,3 +177,39 @@ def unmatched_fees(t: Tables) -> DataFrame:
 def load_with_store(spark: SparkSession, base_dir: str, store: str, days: list[str]) -> None:
     for day in days:
         load_clearing_day(spark, base_dir, store, day)
+
+
+# DuckDB statements of the fee and id jobs above, over the delivered tables.
+DECODE_BRAND_FEE_SQL = r"""
+SELECT file_path, id, arg_max(alfee, line_no) AS alfee
+FROM (SELECT file_path, line_no, regexp_replace(substring(line, 42, 11), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') || '_' || regexp_replace(substring(line, 117, 6), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') || '_' || regexp_replace(substring(line, 124, 10), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') || '_' || regexp_replace(substring(line, 135, 19), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') || '_' || regexp_replace(substring(line, 294, 12), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') || '_' || regexp_replace(substring(line, 265, 15), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS id,
+             CAST(COALESCE(TRY_CAST(NULLIF(regexp_replace(substring(line, 320, 12), '[^0-9]', '', 'g'), '')
+                  AS DECIMAL(38,0)), 0) * 0.01 AS DECIMAL(15,2)) AS alfee
+      FROM fee_lines WHERE length(line) >= 331)
+GROUP BY file_path, id
+"""
+
+DUPLICATE_CLEARING_IDS_SQL = r"""
+SELECT id, count(*) AS copies, count(DISTINCT file_path) AS files, min(line) = max(line) AS identical
+FROM (SELECT file_path, line, regexp_replace(substring(line, 1, 11), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') || '_' || regexp_replace(substring(line, 25, 6), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') || '_' || regexp_replace(substring(line, 32, 10), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') || '_' || regexp_replace(substring(line, 43, 19), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') || '_' || regexp_replace(substring(line, 63, 12), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') || '_' || regexp_replace(substring(line, 128, 15), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS id FROM clearing_lines
+      WHERE length(line) IN (299, 500) AND TRY_CAST(regexp_replace(substring(line, 63, 12), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DECIMAL(38,6)) IS NOT NULL AND TRY_CAST(regexp_replace(substring(line, 76, 12), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DECIMAL(38,6)) IS NOT NULL AND TRY_CAST(regexp_replace(substring(line, 89, 12), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DECIMAL(38,6)) IS NOT NULL)
+GROUP BY id HAVING count(*) >= 2
+"""
+
+UNMATCHED_BRAND_FEES_SQL = "WITH " + DELIVERY_FOLDERS_CTE + r""",
+fees AS (
+  SELECT l.file_path, regexp_extract(l.file_path, '^(.*)/[^/]*$', 1) AS folder, regexp_replace(substring(line, 42, 11), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') || '_' || regexp_replace(substring(line, 117, 6), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') || '_' || regexp_replace(substring(line, 124, 10), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') || '_' || regexp_replace(substring(line, 135, 19), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') || '_' || regexp_replace(substring(line, 294, 12), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') || '_' || regexp_replace(substring(line, 265, 15), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS id,
+         CAST(COALESCE(TRY_CAST(NULLIF(regexp_replace(substring(line, 320, 12), '[^0-9]', '', 'g'), '')
+              AS DECIMAL(38,0)), 0) * 0.01 AS DECIMAL(15,2)) AS alfee, l.line_no
+  FROM fee_lines l JOIN files f ON l.file_path = f.file_path
+  WHERE f.size_bytes > 0 AND suffix(f.fname, 'ALFEE') AND length(l.line) >= 331
+),
+latest AS (SELECT file_path, folder, id, arg_max(alfee, line_no) AS alfee FROM fees GROUP BY 1, 2, 3),
+ids AS (
+  SELECT DISTINCT regexp_extract(l.file_path, '^(.*)/[^/]*$', 1) AS folder, regexp_replace(substring(line, 1, 11), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') || '_' || regexp_replace(substring(line, 25, 6), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') || '_' || regexp_replace(substring(line, 32, 10), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') || '_' || regexp_replace(substring(line, 43, 19), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') || '_' || regexp_replace(substring(line, 63, 12), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') || '_' || regexp_replace(substring(line, 128, 15), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS id
+  FROM clearing_lines l JOIN chosen c ON c.kind = 'clearing' AND l.file_path = c.file_path
+  WHERE length(l.line) IN (299, 500)
+)
+SELECT file_path, id, alfee FROM latest
+WHERE NOT EXISTS (SELECT 1 FROM ids WHERE ids.folder = latest.folder AND ids.id = latest.id)
+"""

@@ -91,3 +91,32 @@ def build_prefix_profiles_job(spark: SparkSession, base_dir: str, staging: str,
     profiles = build_profiles(partials, Tables(spark, base_dir).code_labels)
     profiles.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+# DuckDB statements of the prefix counts and their labels, over ``clearing_lines`` and ``code_labels``.
+STAGE_PREFIX_COUNTS_SQL = r"""
+SELECT batch, substring(card, 1, 12) AS prefix, substring(issuer, 5, 4) AS area, substring(issuer, 1, 4) AS bank,
+       count(*) AS count
+FROM (SELECT file_path AS batch,
+             regexp_replace(substring(line, 43, 19), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS card,
+             regexp_replace(substring(line, 253, 11), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS issuer
+      FROM clearing_lines)
+WHERE length(card) >= 12
+GROUP BY 1, 2, 3, 4
+"""
+
+JOIN_CODE_LABELS_SQL = r"""
+WITH counts AS (
+  SELECT prefix, area, bank, CAST(sum(count) AS BIGINT) AS count FROM (""" + STAGE_PREFIX_COUNTS_SQL + r""") GROUP BY 1, 2, 3
+),
+labels AS (
+  SELECT list_name, code, arg_max(label, line_no) AS label
+  FROM (SELECT list_name, regexp_replace(code, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS code, regexp_replace(label, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS label, line_no FROM code_labels
+        WHERE list_name IN ('area', 'bank_label'))
+  GROUP BY 1, 2
+)
+SELECT c.prefix, c.area, c.bank, c.count, COALESCE(a.label, c.area) AS area_label, COALESCE(b.label, c.bank) AS bank_label
+FROM counts c
+LEFT JOIN labels a ON a.list_name = 'area' AND a.code = c.area
+LEFT JOIN labels b ON b.list_name = 'bank_label' AND b.code = c.bank
+"""

@@ -91,7 +91,7 @@ def enrich(decoded: DataFrame, settle_dims: DataFrame) -> DataFrame:
                 F.col("code").alias(f"_k{i}"), F.col("value").alias(f"_v{i}")
             )
         )
-        out = out.join(dim_df, out[key_field] == dim_df[f"_k{i}"], "left")
+        out = out.join(dim_df, (out[key_field] == dim_df[f"_k{i}"]) & (out[key_field] != ""), "left")
         out = out.withColumn(col_name, F.coalesce(F.col(f"_v{i}"), F.lit(""))).drop(f"_k{i}", f"_v{i}")
     return out
 
@@ -181,3 +181,31 @@ def totals_by_department(t: Tables) -> DataFrame:
         F.sum("tfcharge").alias("tfcharge_total"),
         F.sum("tfrlmony").alias("tfrlmony_total"),
     )
+
+
+# DuckDB statements of the settlement column jobs, over ``settlement_lines`` and ``settle_dims``.
+SETTLEMENT_FIELDS_CTE = r"""
+s AS (SELECT file_path, line_no, string_split(line, '衚') AS f FROM settlement_lines
+      WHERE len(string_split(line, '衚')) >= 109)
+"""
+
+MASK_ACCOUNTS_SQL = "WITH " + SETTLEMENT_FIELDS_CTE + r"""
+SELECT file_path, line_no, CASE WHEN length(a) <= 1 THEN a WHEN length(a) = 2 THEN '*****' WHEN length(a) <= 9 THEN left(a, 2) || '*****' || right(a, 2) ELSE left(a, 6) || '*****' || right(a, 4) END AS tfcardno, CASE WHEN length(b) <= 1 THEN b WHEN length(b) = 2 THEN '*****' WHEN length(b) <= 9 THEN left(b, 2) || '*****' || right(b, 2) ELSE left(b, 6) || '*****' || right(b, 4) END AS tfmainat, CASE WHEN length(c) <= 1 THEN c WHEN length(c) = 2 THEN '*****' WHEN length(c) <= 9 THEN left(c, 2) || '*****' || right(c, 2) ELSE left(c, 6) || '*****' || right(c, 4) END AS tftranno
+FROM (SELECT file_path, line_no, f[17] AS a, f[18] AS b, f[34] AS c FROM s)
+"""
+
+ENRICH_SETTLEMENT_SQL = "WITH " + SETTLEMENT_FIELDS_CTE + r""",
+d AS (SELECT DISTINCT dim_name, code, name, department FROM settle_dims)
+SELECT s.file_path, s.line_no,
+       COALESCE(a.name, '') AS term_district_name,
+       COALESCE(b.name, '') AS payer_card_bankname,
+       COALESCE(m.name, '') AS bill_name,
+       COALESCE(i.name, '') AS sett_ins_name,
+       COALESCE(p.department, '') AS department
+FROM s
+LEFT JOIN d a ON a.dim_name = 'areainfo' AND a.code = s.f[94] AND s.f[94] <> ''
+LEFT JOIN d b ON b.dim_name = 'bankinfo' AND b.code = s.f[12] AND s.f[12] <> ''
+LEFT JOIN d m ON m.dim_name = 'merinfo' AND m.code = s.f[10] AND s.f[10] <> ''
+LEFT JOIN d i ON i.dim_name = 'settinfo' AND i.code = s.f[36] AND s.f[36] <> ''
+LEFT JOIN d p ON p.dim_name = 'settinfo' AND p.code = s.f[10] AND s.f[10] <> ''
+"""

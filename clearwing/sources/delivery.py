@@ -109,3 +109,42 @@ def pair_fee_files(delivery_files: DataFrame) -> DataFrame:
     journals = chosen_files(delivery_files, "clearing").select(F.col("file_path").alias("journal_path"), "day", "institution")
     fees = fee_files(delivery_files).select(F.col("file_path").alias("fee_path"), "day", "institution")
     return journals.join(fees, ["day", "institution"], "left").select("journal_path", "fee_path")
+
+
+# DuckDB statements of the file choice above, over the delivered listing ``delivery_files``.
+DELIVERY_FOLDERS_CTE = r"""
+files AS (
+  SELECT file_path, size_bytes,
+         regexp_extract(file_path, '/(\d{8})/([^/]+)/([^/]+)$', 1) AS day,
+         regexp_extract(file_path, '/(\d{8})/([^/]+)/([^/]+)$', 2) AS institution,
+         regexp_extract(file_path, '/(\d{8})/([^/]+)/([^/]+)$', 3) AS fname
+  FROM delivery_files
+),
+kinds(kind, preferred, fallback) AS (VALUES ('clearing', 'ACOMN', 'ACOM'), ('dispute', 'AERRN', 'AERR')),
+cand AS (
+  SELECT k.kind, f.day, f.institution, f.file_path,
+         CASE WHEN suffix(f.fname, k.preferred) THEN 1 WHEN suffix(f.fname, k.fallback) THEN 2 END AS pref
+  FROM files f CROSS JOIN kinds k
+  WHERE f.size_bytes > 0 AND contains(f.file_path, 'IND') AND f.day <> ''
+),
+chosen AS (
+  SELECT kind, day, institution, file_path FROM cand WHERE pref IS NOT NULL
+  QUALIFY pref = min(pref) OVER (PARTITION BY kind, day, institution)
+)
+"""
+
+SELECT_DELIVERY_FILES_SQL = "WITH " + DELIVERY_FOLDERS_CTE + r"""
+SELECT kind, day, institution, file_path, 'chosen' AS status FROM chosen
+UNION ALL
+SELECT k.kind, fo.day, fo.institution, '' AS file_path, 'missing' AS status
+FROM (SELECT DISTINCT day, institution FROM files WHERE day <> '') fo CROSS JOIN kinds k
+WHERE NOT EXISTS (SELECT 1 FROM chosen c WHERE c.kind = k.kind AND c.day = fo.day AND c.institution = fo.institution)
+"""
+
+PAIR_FEE_FILES_SQL = "WITH " + DELIVERY_FOLDERS_CTE + r"""
+SELECT c.file_path AS journal_path, f.file_path AS fee_path
+FROM chosen c
+LEFT JOIN (SELECT file_path, day, institution FROM files WHERE size_bytes > 0 AND suffix(fname, 'ALFEE')) f
+  ON c.day = f.day AND c.institution = f.institution
+WHERE c.kind = 'clearing'
+"""
