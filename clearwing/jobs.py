@@ -425,6 +425,20 @@ def card_velocity_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.velocity_alerts(C.load_clearing_rows(Tables(spark, base_dir)))
 
 
+def dispute_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dispute likelihood of every stored clearing row, learned on earlier days and scored on later ones."""
+    from clearwing.plans.model import dispute_propensity
+
+    return dispute_propensity(Tables(spark, base_dir))
+
+
+def clearing_settlement_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Settlement rows against clearing records of the same card, amount and day, with each side's count."""
+    from clearwing.plans.reconcile import clearing_settlement_reconcile as reconcile
+
+    return reconcile(Tables(spark, base_dir))
+
+
 # ---------------------------------------------------------------- streaming
 
 
