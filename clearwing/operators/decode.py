@@ -219,15 +219,17 @@ def settlement_fields(line: Column) -> Column:
 def decode_settlement(settlement_lines: DataFrame, keep=("file_path", "line_no")) -> Decoded:
     """Name each of the 109 untrimmed settlement fields; lines with fewer fields are rejected.
 
-    Lines whose last fields are present but empty are accepted.
+    Lines whose last fields are present but empty are accepted. The line is split once;
+    the named fields leave through a one-row generator, so filters that later jobs place on
+    them (reject reasons, dates) cannot be pushed back onto the split and repeat it per field.
     """
     arr = F.col("_f")
-    tagged = settlement_lines.withColumn("_f", settlement_fields(F.col("line")))
-    ok = F.size(arr) >= L.SETTLEMENT_FIELD_COUNT
-    accepted = tagged.filter(ok).select(
-        *[F.col(c) for c in keep], *[F.get(arr, i).alias(n) for i, n in enumerate(L.SETTLEMENT_FIELDS)]
-    )
-    rejected = tagged.filter(~ok).select(
-        "file_path", "line_no", F.lit("missing_fields").alias("reason"), F.size(arr).alias("length"), "line"
+    staged = settlement_lines.select(*[F.col(c) for c in keep], "line", settlement_fields(F.col("line")).alias("_f"))
+    fields = F.struct(*[F.get(arr, i).alias(n) for i, n in enumerate(L.SETTLEMENT_FIELDS)], F.size(arr).alias("_n"))
+    named = staged.select(*[F.col(c) for c in keep], "line", F.inline(F.array(fields)))
+    ok = F.col("_n") >= L.SETTLEMENT_FIELD_COUNT
+    accepted = named.filter(ok).select(*[F.col(c) for c in keep], *L.SETTLEMENT_FIELDS)
+    rejected = named.filter(~ok).select(
+        "file_path", "line_no", F.lit("missing_fields").alias("reason"), F.col("_n").alias("length"), "line"
     )
     return Decoded(accepted, rejected)
