@@ -59,4 +59,9 @@ def oracle_statements() -> dict[str, str]:
         "duplicate_clearing_ids": DUPLICATE_CLEARING_IDS_SQL,
         "unmatched_brand_fees": UNMATCHED_BRAND_FEES_SQL,
         "recode_labels": RECODE_LABELS_SQL,
+        "decode_clearing": _sql("decode_clearing"),
+        "normalize_amounts": _sql("normalize_amounts"),
+        "join_txn_code": _sql("join_txn_code"),
+        "join_brand_fee": _sql("join_brand_fee"),
+        "default_missing_values": _sql("default_missing_values"),
     }
