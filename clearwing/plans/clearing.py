@@ -55,7 +55,11 @@ def clearing_records(t: Tables, day: str | None = None) -> Decoded:
     ``day`` limits the load to one delivery day; None loads every day.
     """
     files = D.chosen_files(t.delivery_files, "clearing", day)
-    lines = selected_journal_lines(t.clearing_lines, files)
+    lines = t.clearing_lines
+    if day is not None:
+        # Reaches the scan as a pushed filter, so a one-day load skips other days' rows early.
+        lines = lines.filter(F.col("file_path").contains(f"/{day}/"))
+    lines = selected_journal_lines(lines, files)
     decoded = decode_clearing(
         lines, keep=("file_path", "line_no", "day", "institution"), require_processing_code=True, with_id=True
     )

@@ -21,7 +21,10 @@ STORE_COLUMNS = ["day", "institution", "id", *DISPUTE_COLUMNS, "data_source"]
 def dispute_records(t: Tables, day: str | None = None) -> Decoded:
     """The rows the dispute load stores (one per (day, id)) and the records it quarantines."""
     files = D.chosen_files(t.delivery_files, "dispute", day)
-    lines = selected_journal_lines(t.dispute_lines, files)
+    lines = t.dispute_lines
+    if day is not None:
+        lines = lines.filter(F.col("file_path").contains(f"/{day}/"))
+    lines = selected_journal_lines(lines, files)
     decoded = decode_dispute(lines, keep=("file_path", "line_no", "day", "institution"), with_id=True)
     rows = decoded.accepted.withColumn("data_source", D.data_source(F.col("file_path")))
     rows = keep_latest(rows, ["day", "id"], ["file_path", "line_no"])

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearwing.functions.money import TOTAL_TYPE
+from clearwing.functions.money import AMOUNT_TYPE
 from clearwing.plans.clearing import clearing_records
 from clearwing.sinks.keyed_store import overwrite_partitions, read_store, upsert_keyed
 from clearwing.sources import delivery as D
@@ -60,7 +60,7 @@ def backfill_clearing(spark: SparkSession, base_dir: str, store: str, progress:
 def store_day_summary(stored: DataFrame) -> DataFrame:
     """Per day: stored rows and the signed amount total."""
     return stored.groupBy("day").agg(F.count(F.lit(1)).alias("rows"),
-                                     F.sum("amt_trans").cast(TOTAL_TYPE).alias("amt_trans_total"))
+                                     F.sum("amt_trans").cast(AMOUNT_TYPE).alias("amt_trans_total"))
 
 
 def reload_day(spark: SparkSession, base_dir: str, store: str, day: str) -> list[str]:
