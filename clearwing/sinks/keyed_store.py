@@ -72,21 +72,23 @@ def upsert_keyed(
     order: Sequence[str] = ("src_file", "src_line"),
     partition_cols: Sequence[str] = ROUTING_COLUMNS,
     newer_wins: bool = True,
+    scope_col: str = "day",
 ) -> list[str]:
     """Merge ``new_rows`` into the store at ``target`` and return the touched days.
 
     The target is created when absent. For each touched day the stored rows and the new
     batch are merged, the new batch winning per key (or, with ``newer_wins=False``, the
     greatest ``order`` winning whatever the batch, which makes replays idempotent), and only
-    those day partitions are overwritten.
+    those day partitions are overwritten. ``scope_col`` names the partition column whose
+    touched values decide which stored partitions are read and replaced.
     """
-    days = sorted(r[0] for r in new_rows.select("day").distinct().collect())
+    days = sorted(r[0] for r in new_rows.select(scope_col).distinct().collect())
     if not days:
         return []
     fresh = new_rows.withColumn("_batch", F.lit(1))
     stored = read_store(spark, target)
     if stored is not None:
-        old = stored.filter(F.col("day").isin(days)).withColumn("_batch", F.lit(0))
+        old = stored.filter(F.col(scope_col).isin(days)).withColumn("_batch", F.lit(0))
         merged = old.unionByName(fresh.select(*old.columns))
     else:
         merged = fresh

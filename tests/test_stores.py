@@ -75,3 +75,18 @@ def test_stream_load_equals_daily_load(spark, sf0001, scratch):
     SL.run_stream_load(spark, sf0001, "clearing", store, os.path.join(scratch, "ckpt"), os.path.join(scratch, "q"),
                        source=stream)
     assert _rows(read_store(spark, store)) == _rows(C.load_clearing_rows(t))
+
+
+def test_window_stream_equals_batch_windows(spark, sf0001, scratch):
+    from clearwing.streaming import windows as W
+
+    t = Tables(spark, sf0001)
+    src = os.path.join(scratch, "lines")
+    t.clearing_lines.repartition(3, "file_path").write.parquet(src)
+    stream = spark.readStream.schema(t.clearing_lines.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    state = os.path.join(scratch, "windows")
+    W.run_merchant_windows(spark, sf0001, state, source=stream)
+    got = sorted(tuple(r) for r in W.final_totals(spark, state).collect())
+    expected = sorted(tuple(r) for r in W.window_totals(C.load_clearing_rows(t)).select(
+        "card_accptr_id", "window_start", "txn_count", "amount_total").collect())
+    assert got == expected
