@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -35,15 +35,12 @@ def read_store(spark: SparkSession, target: str) -> DataFrame | None:
 def keep_latest(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row greatest in ``order`` (compared left to right) wins.
 
-    ``order`` must tell the rows of a key apart (a file and line position does). The winner
-    of each key is found by a narrow aggregate that Spark combines before the shuffle, so a
-    key repeated across a third of all rows (a group of copied lines) leaves each task as
-    one row; the rows are then kept by a semi-join on (key, order), which is unique per row,
-    so no join partition is hot and unused columns are still pruned.
+    Spark plans the rank-1 filter with a partial group limit before the shuffle, so each
+    task ships at most one row per key: a key repeated across a third of all rows (a group
+    of copied lines) never lands whole in one task. Unused columns are still pruned.
     """
-    best = df.groupBy(*key).agg(F.max(F.struct(*[F.col(c) for c in order])).alias("_best")).select(
-        *key, *[F.col(f"_best.{c}").alias(c) for c in order])
-    return df.join(best, [*key, *order], "left_semi")
+    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in order])
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def delete_path(spark: SparkSession, path: str) -> None:
