@@ -199,7 +199,3 @@ MEMO_PROJECTION = {
 }
 MEMO_MIN_FIELDS = 59
 
-
-def settlement_index(name: str) -> int:
-    """Position of a named settlement field."""
-    return SETTLEMENT_FIELDS.index(name)

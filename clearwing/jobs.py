@@ -31,7 +31,7 @@ from clearwing.operators.identity import (
     south_card_label,
 )
 from clearwing.operators.memo import extract_identities
-from clearwing.operators.reporting import render_report_line, top_k_per_segment
+from clearwing.operators.reporting import top_k_per_segment
 from clearwing.plans import analytics as A
 from clearwing.plans import audit as AU
 from clearwing.plans import clearing as C

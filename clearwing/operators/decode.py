@@ -38,18 +38,6 @@ def clearing_layout(line: Column) -> Column:
     )
 
 
-def clearing_field(line: Column, name: str) -> Column:
-    """One decoded clearing field by name (typed; extended fields ``""`` in short records)."""
-    for fname, start, end, kind, layout in L.CLEARING_FIELDS:
-        if fname == name:
-            raw = slice_text(line, start, end)
-            value = jtrim(raw) if kind == "text" else amount(raw, kind)
-            if layout == "extended":
-                value = F.when(F.length(line) == L.CLEARING_EXTENDED_WIDTH, value).otherwise(F.lit(""))
-            return value
-    raise KeyError(name)
-
-
 def clearing_record_id(line: Column) -> Column:
     """``_``-joined id of a clearing record from trimmed raw text (amount keeps leading zeros)."""
     return F.concat_ws("_", *[jtrim(slice_text(line, s, e)) for _, s, e in L.CLEARING_ID_PARTS])
@@ -120,11 +108,6 @@ def decode_brand_fee(fee_lines: DataFrame) -> Decoded:
     return Decoded(accepted, rejected)
 
 
-def latest_fee_per_file(fees: DataFrame) -> DataFrame:
-    """One fee per (file, id): the greatest line number wins."""
-    return fees.groupBy("file_path", "id").agg(F.max_by("alfee", "line_no").alias("alfee"))
-
-
 # ---------------------------------------------------------------- disputes
 
 
@@ -140,18 +123,6 @@ def _gbk(raw: Column, start: int, end: int) -> Column:
     return jtrim(F.decode(slice_bytes(raw, start, end), "GBK"))
 
 
-def dispute_field(raw: Column, name: str) -> Column:
-    """One decoded dispute field: a byte slice decoded as GBK, so no offset depends on the text before it."""
-    for fname, start, end, kind, layout in L.DISPUTE_FIELDS:
-        if fname == name:
-            text = _gbk(raw, start, end)
-            value = text if kind == "text" else amount(text, kind)
-            if layout == "extended":
-                value = F.when(F.octet_length(raw) == L.DISPUTE_EXTENDED_WIDTH, value).otherwise(F.lit(""))
-            return value
-    raise KeyError(name)
-
-
 def dispute_record_id(raw: Column) -> Column:
     """``aerr_<flag>_<acquirer>_<trace>_<time>_<card>_<raw amount>``; extended records use ``aerrn``
     and add the merchant id."""

@@ -14,9 +14,6 @@ from clearwing.functions.money import AMOUNT_TYPE, TOTAL_TYPE
 from clearwing.operators.bins import match_card_bins
 from clearwing.operators.dimensions import bounded_broadcast
 from clearwing.operators.lookups import bank_directory
-from clearwing.plans.clearing import load_clearing_rows
-from clearwing.plans.disputes import load_dispute_rows
-from clearwing.sources.tables import Tables
 
 
 def total(col: str) -> F.Column:
@@ -164,15 +161,6 @@ def dispute_rates(matches: DataFrame, clearing: DataFrame) -> DataFrame:
         "card_accptr_id", "txn_count", "disputed", (F.col("disputed") / F.col("txn_count")).cast("double").alias("rate"))
 
 
-def stored_clearing_rows(t: Tables) -> DataFrame:
-    return load_clearing_rows(t)
-
-
-def stored_dispute_rows(t: Tables) -> DataFrame:
-    return load_dispute_rows(t)
-
-
-# DuckDB statements of the analytics above, over a view ``store`` of the stored clearing rows.
 DAILY_CLEARING_TOTALS_SQL_BODY = """
 SELECT day, institution, tran_code, count(*) AS txn_count,
        CAST(sum(amt_trans) AS DECIMAL(25,2)) AS amount_total,

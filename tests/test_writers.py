@@ -12,7 +12,6 @@ from clearwing.plans import audit as AU
 from clearwing.plans import clearing as C
 from clearwing.plans import identities as ID
 from clearwing.plans import prefix as P
-from clearwing.plans import stores as ST
 from clearwing.sinks.keyed_store import export_bulk_ndjson, read_store
 from clearwing.sources.tables import Tables
 
