@@ -18,6 +18,7 @@ from clearwing.plans.settlement import ENRICH_SETTLEMENT_SQL, MASK_ACCOUNTS_SQL
 from clearwing.sources.delivery import PAIR_FEE_FILES_SQL, SELECT_DELIVERY_FILES_SQL
 from clearwing.plans.analytics import (
     DAILY_CLEARING_TOTALS_SQL_BODY,
+    ISSUER_BANK_VOLUME_SQL_BODY,
     LATE_CLEARING_SQL_BODY,
     MERCHANT_DAILY_VOLUME_SQL_BODY,
     TOP_MERCHANTS_SQL_BODY,
@@ -39,6 +40,10 @@ def _over_store(body: str) -> str:
     return f"WITH store AS (\n{clearing_store_sql()}\n)\n{body}"
 
 
+def _with_store(ctes_and_body: str) -> str:
+    return f"WITH store AS (\n{clearing_store_sql()}\n)\n{ctes_and_body}"
+
+
 def oracle_statements() -> dict[str, str]:
     return {
         "load_clearing": clearing_store_sql(),
@@ -46,6 +51,7 @@ def oracle_statements() -> dict[str, str]:
         "merchant_daily_volume": _over_store(MERCHANT_DAILY_VOLUME_SQL_BODY),
         "top_merchants_by_amount": _over_store(TOP_MERCHANTS_SQL_BODY),
         "late_clearing_records": _over_store(LATE_CLEARING_SQL_BODY),
+        "issuer_bank_volume": _with_store(ISSUER_BANK_VOLUME_SQL_BODY),
         "select_delivery_files": SELECT_DELIVERY_FILES_SQL,
         "pair_fee_files": PAIR_FEE_FILES_SQL,
         "count_file_lines": COUNT_FILE_LINES_SQL,

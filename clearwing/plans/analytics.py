@@ -194,3 +194,35 @@ SELECT day, id, lag_days FROM (
         FROM store WHERE regexp_matches(substring(transmsn_date_time, 1, 4), '^[0-9]{4}$'))
 ) WHERE lag_days >= 2
 """
+
+ISSUER_BANK_VOLUME_SQL_BODY = """
+, shapes AS (
+  SELECT TRY_CAST(start_pos AS INTEGER) AS sp, length(the_card_segment) AS sl, count(*) AS n FROM card_bins GROUP BY 1, 2
+),
+ranked AS (SELECT sp, sl, row_number() OVER (ORDER BY n DESC, sl DESC, sp ASC) AS pr FROM shapes WHERE sp IS NOT NULL),
+cards AS (SELECT DISTINCT primary_acct_num AS card FROM store WHERE primary_acct_num <> ''),
+cand AS (
+  SELECT c.card, r.pr, b.bank_code
+  FROM cards c
+  JOIN ranked r ON length(c.card) >= r.sp + r.sl - 1
+  JOIN card_bins b ON TRY_CAST(b.start_pos AS INTEGER) = r.sp AND length(b.the_card_segment) = r.sl
+                  AND substring(c.card, r.sp, r.sl) = b.the_card_segment
+                  AND TRY_CAST(b.card_len AS INTEGER) = length(c.card)
+),
+best AS (
+  SELECT card, min(bank_code) AS bank_code FROM cand
+  WHERE (card, pr) IN (SELECT card, min(pr) FROM cand GROUP BY card)
+  GROUP BY card
+),
+banks AS (SELECT code, arg_max(label, line_no) AS label FROM code_labels WHERE list_name = 'bank_directory' GROUP BY code),
+per_bank AS (
+  SELECT COALESCE(b.bank_code, '') AS bank_code, count(*) AS txn_count,
+         CAST(sum(s.amt_trans) AS DECIMAL(25,2)) AS amount_total,
+         count(DISTINCT s.primary_acct_num) AS distinct_cards
+  FROM store s LEFT JOIN best b ON s.primary_acct_num = b.card
+  GROUP BY 1
+)
+SELECT p.bank_code, COALESCE(k.label, '') AS bank_name, p.txn_count, p.amount_total, p.distinct_cards
+FROM per_bank p LEFT JOIN banks k ON p.bank_code = k.code
+"""
+
