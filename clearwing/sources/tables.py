@@ -48,5 +48,8 @@ class Tables:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in FEED_TABLES:
-            return read_table(self.spark, self.base_dir, name)
+            # Read once per job; later uses share the DataFrame (and its schema lookup).
+            df = read_table(self.spark, self.base_dir, name)
+            self.__dict__[name] = df
+            return df
         raise AttributeError(name)
