@@ -70,4 +70,6 @@ def oracle_statements() -> dict[str, str]:
         "join_txn_code": _sql("join_txn_code"),
         "join_brand_fee": _sql("join_brand_fee"),
         "default_missing_values": _sql("default_missing_values"),
+        "route_rejects": _sql("route_rejects"),
+        "match_disputes_to_clearing": _sql("match_disputes_to_clearing").replace("__STORE__", clearing_store_sql()),
     }
