@@ -71,5 +71,8 @@ def oracle_statements() -> dict[str, str]:
         "join_brand_fee": _sql("join_brand_fee"),
         "default_missing_values": _sql("default_missing_values"),
         "route_rejects": _sql("route_rejects"),
+        "audit_clearing_delivery": _sql("audit_clearing_delivery"),
+        "audit_dispute_delivery": _sql("audit_dispute_delivery"),
+        "reconcile_counts": _sql("reconcile_counts"),
         "match_disputes_to_clearing": _sql("match_disputes_to_clearing").replace("__STORE__", clearing_store_sql()),
     }
