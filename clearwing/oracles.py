@@ -44,6 +44,24 @@ def _with_store(ctes_and_body: str) -> str:
     return f"WITH store AS (\n{clearing_store_sql()}\n)\n{ctes_and_body}"
 
 
+def _dispute_match_sql() -> str:
+    return _sql("match_disputes_to_clearing").replace("__STORE__", clearing_store_sql())
+
+
+def _dispute_rate_sql() -> str:
+    """Per clearing merchant: stored rows, rows matched by a dispute, and their share."""
+    return f"""WITH st AS (
+{clearing_store_sql()}
+), mt AS (
+{_dispute_match_sql()}
+), hit AS (SELECT DISTINCT clearing_day AS day, clearing_id AS id FROM mt WHERE matched)
+SELECT s.card_accptr_id, count(*) AS txn_count, count(h.id) AS disputed,
+       CAST(count(h.id) AS DOUBLE) / count(*) AS rate
+FROM st s LEFT JOIN hit h ON s.day = h.day AND s.id = h.id
+GROUP BY s.card_accptr_id
+"""
+
+
 def oracle_statements() -> dict[str, str]:
     return {
         "load_clearing": clearing_store_sql(),
@@ -74,5 +92,6 @@ def oracle_statements() -> dict[str, str]:
         "audit_clearing_delivery": _sql("audit_clearing_delivery"),
         "audit_dispute_delivery": _sql("audit_dispute_delivery"),
         "reconcile_counts": _sql("reconcile_counts"),
-        "match_disputes_to_clearing": _sql("match_disputes_to_clearing").replace("__STORE__", clearing_store_sql()),
+        "match_disputes_to_clearing": _dispute_match_sql(),
+        "dispute_rate_by_merchant": _dispute_rate_sql(),
     }
