@@ -62,6 +62,10 @@ GROUP BY s.card_accptr_id
 """
 
 
+def _memo_sql(select: str) -> str:
+    return f"WITH ids AS (\n{_sql('memo_identities')}\n)\n{select}"
+
+
 def oracle_statements() -> dict[str, str]:
     return {
         "load_clearing": clearing_store_sql(),
@@ -94,4 +98,15 @@ def oracle_statements() -> dict[str, str]:
         "reconcile_counts": _sql("reconcile_counts"),
         "match_disputes_to_clearing": _dispute_match_sql(),
         "dispute_rate_by_merchant": _dispute_rate_sql(),
+        "extract_memo_identity": _memo_sql("SELECT file_path, line_no, rule, name, license, phone FROM ids"),
+        "clean_identity_fields": _memo_sql(
+            "SELECT file_path, line_no, regexp_replace(name, '[^一-龥]', '', 'g') AS clean_name, "
+            "CASE WHEN length(phone) = 11 THEN phone ELSE '' END AS clean_phone FROM ids"),
+        "stage_identities": _memo_sql(
+            "SELECT file_path AS batch, bank, card, name, license, phone, card_type FROM ids"),
+        "ambiguous_card_identities": _memo_sql(
+            "SELECT 'card' AS side, card AS value, count(DISTINCT license) AS partners FROM ids "
+            "WHERE card <> '' AND license <> '' GROUP BY card HAVING count(DISTINCT license) >= 2 "
+            "UNION ALL SELECT 'license', license, count(DISTINCT card) FROM ids "
+            "WHERE card <> '' AND license <> '' GROUP BY license HAVING count(DISTINCT card) >= 2"),
     }
