@@ -98,6 +98,15 @@ def oracle_statements() -> dict[str, str]:
         "reconcile_counts": _sql("reconcile_counts"),
         "match_disputes_to_clearing": _dispute_match_sql(),
         "dispute_rate_by_merchant": _dispute_rate_sql(),
+        "project_settlement_memo": _sql("project_settlement_memo"),
+        "consolidate_identities": _memo_sql(
+            ", d AS (SELECT DISTINCT bank, card, name, license, phone, card_type FROM ids), "
+            "banks AS (SELECT code, arg_max(label, line_no) AS label FROM code_labels "
+            "WHERE list_name = 'bank_directory' GROUP BY code) "
+            "SELECT CASE WHEN d.card <> '' THEN coalesce(b.label, '') ELSE '' END || '#' || d.card || '#' || d.name "
+            "|| '#' || d.license || '#' || d.phone || '##' || CASE WHEN d.card = '' THEN '' "
+            "WHEN d.card_type = 'credit' THEN '信用卡' WHEN d.card_type = 'debit' THEN '借记卡' ELSE 'None' END AS line, "
+            "d.name FROM d LEFT JOIN banks b ON d.bank = b.code"),
         "extract_memo_identity": _memo_sql("SELECT file_path, line_no, rule, name, license, phone FROM ids"),
         "clean_identity_fields": _memo_sql(
             "SELECT file_path, line_no, regexp_replace(name, '[^一-龥]', '', 'g') AS clean_name, "
