@@ -66,7 +66,60 @@ def _memo_sql(select: str) -> str:
     return f"WITH ids AS (\n{_sql('memo_identities')}\n)\n{select}"
 
 
+def _consolidated_sql() -> str:
+    return oracle_statements_base()["consolidate_identities"]
+
+
+def _card_name_lines_sql() -> str:
+    """Consolidated lines matched to BINs and rendered, before the per-segment top five."""
+    jt = "regexp_replace({}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    return f"""WITH cons AS (
+{_consolidated_sql()}
+), parsed AS (
+  SELECT p[2] AS card, regexp_replace({jt.format('p[3]')}, '[^一-龥]', '', 'g') AS clean_name,
+         p[4] AS license, p[5] AS phone
+  FROM (SELECT CASE WHEN rtrim(line, '#') = '' AND line <> '' THEN []::VARCHAR[]
+                    ELSE string_split(rtrim(line, '#'), '#') END AS p FROM cons)
+  WHERE len(p) = 7 AND length({jt.format('p[2]')}) > 0
+), shapes AS (
+  SELECT TRY_CAST(start_pos AS INTEGER) AS sp, length(the_card_segment) AS sl, count(*) AS n FROM card_bins GROUP BY 1, 2
+), ranked AS (
+  SELECT sp, sl, row_number() OVER (ORDER BY n DESC, sl DESC, sp ASC) AS pr FROM shapes WHERE sp IS NOT NULL
+), cards AS (SELECT DISTINCT card FROM parsed), cand AS (
+  SELECT c.card, r.pr, b.the_card_segment AS segment, b.bank_code, b.card_type, b.card_len, b.start_pos
+  FROM cards c JOIN ranked r ON length(c.card) >= r.sp + r.sl - 1
+  JOIN card_bins b ON TRY_CAST(b.start_pos AS INTEGER) = r.sp AND length(b.the_card_segment) = r.sl
+                  AND substring(c.card, r.sp, r.sl) = b.the_card_segment
+                  AND TRY_CAST(b.card_len AS INTEGER) = length(c.card)
+), best AS (
+  SELECT * FROM cand
+  QUALIFY row_number() OVER (PARTITION BY card ORDER BY pr, segment, bank_code, card_type, card_len, start_pos) = 1
+)
+SELECT b.segment, p.card, p.clean_name,
+       '[' || rpad(b.segment, CAST(greatest(12, length(b.segment)) AS INTEGER), ' ') || '|' || rpad(b.bank_code, CAST(greatest(8, length(b.bank_code)) AS INTEGER), ' ')
+       || '|' || rpad(b.card_type, CAST(greatest(10, length(b.card_type)) AS INTEGER), ' ') || '|' || rpad(b.card_len, CAST(greatest(12, length(b.card_len)) AS INTEGER), ' ')
+       || ']:' || rpad(p.card, CAST(greatest(20, length(p.card)) AS INTEGER), ' ') || '#' || p.clean_name
+       || repeat(' ', greatest(20 - 2 * length(p.clean_name), 0)) || '#'
+       || rpad(CASE WHEN length(p.phone) = 11 THEN p.phone ELSE '' END, CAST(greatest(15, length(CASE WHEN length(p.phone) = 11 THEN p.phone ELSE '' END)) AS INTEGER), ' ')
+       || '#' || rpad(p.license, CAST(greatest(20, length(p.license)) AS INTEGER), ' ') || '#' || rpad(b.bank_code, CAST(greatest(8, length(b.bank_code)) AS INTEGER), ' ')
+       || '#' || rpad(b.card_type, CAST(greatest(10, length(b.card_type)) AS INTEGER), ' ') AS line
+FROM parsed p JOIN best b ON p.card = b.card
+WHERE length(p.clean_name) >= 2
+"""
+
+
 def oracle_statements() -> dict[str, str]:
+    statements = oracle_statements_base()
+    lines = _card_name_lines_sql()
+    statements["render_report_lines"] = f"SELECT segment, card, line FROM ({lines})"
+    top = f"""SELECT segment, CAST(row_number() OVER (PARTITION BY segment ORDER BY line DESC) AS INTEGER) AS rank, line
+              FROM ({lines}) QUALIFY rank <= 5"""
+    statements["top_k_per_bin"] = top
+    statements["report_card_name"] = f"SELECT segment, line, rank FROM ({top})"
+    return statements
+
+
+def oracle_statements_base() -> dict[str, str]:
     return {
         "load_clearing": clearing_store_sql(),
         "daily_clearing_totals": _over_store(DAILY_CLEARING_TOTALS_SQL_BODY),
