@@ -116,6 +116,30 @@ def oracle_statements() -> dict[str, str]:
               FROM ({lines}) QUALIFY rank <= 5"""
     statements["top_k_per_bin"] = top
     statements["report_card_name"] = f"SELECT segment, line, rank FROM ({top})"
+    cons = _consolidated_sql()
+    statements["resolve_card_id_pairs"] = f"""WITH cons AS (
+{cons}
+), ids AS (
+  SELECT p[2] AS card, p[4] AS license, p[3] AS name, p[5] AS phone
+  FROM (SELECT CASE WHEN rtrim(line, '#') = '' AND line <> '' THEN []::VARCHAR[]
+                    ELSE string_split(rtrim(line, '#'), '#') END AS p FROM cons)
+  WHERE len(p) = 7 AND length(p[2]) > 0 AND length(p[4]) >= 15
+), by_card AS (
+  SELECT * FROM ids WHERE card IN (
+    SELECT card FROM ids GROUP BY card HAVING count(DISTINCT (license, name, phone)) = 1)
+)
+SELECT card, license, name, phone FROM by_card WHERE license IN (
+  SELECT license FROM by_card GROUP BY license HAVING count(DISTINCT (card, name, phone)) = 1)
+"""
+    statements["exclude_reported_cards"] = f"""WITH cons AS (
+{cons}
+), reported AS (
+  SELECT DISTINCT regexp_replace(split_part(substring(line, position(':' IN line) + 1), '#', 1),
+                                 '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS card
+  FROM ({top}) WHERE position(':' IN line) > 0
+)
+SELECT line FROM cons WHERE string_split(line, '#')[2] NOT IN (SELECT card FROM reported)
+"""
     return statements
 
 
