@@ -70,6 +70,67 @@ def _consolidated_sql() -> str:
     return oracle_statements_base()["consolidate_identities"]
 
 
+def _render_sql(source: str, show_phone: bool) -> str:
+    """BIN-matched report lines for rows (card, clean_name, license, phone) of ``source``."""
+    phone = "CASE WHEN length(p.phone) = 11 THEN p.phone ELSE '' END" if show_phone else "''"
+    return f"""WITH parsed AS (
+{source}
+), shapes AS (
+  SELECT TRY_CAST(start_pos AS INTEGER) AS sp, length(the_card_segment) AS sl, count(*) AS n FROM card_bins GROUP BY 1, 2
+), ranked AS (
+  SELECT sp, sl, row_number() OVER (ORDER BY n DESC, sl DESC, sp ASC) AS pr FROM shapes WHERE sp IS NOT NULL
+), cards AS (SELECT DISTINCT card FROM parsed), cand AS (
+  SELECT c.card, r.pr, b.the_card_segment AS segment, b.bank_code, b.card_type, b.card_len, b.start_pos
+  FROM cards c JOIN ranked r ON length(c.card) >= r.sp + r.sl - 1
+  JOIN card_bins b ON TRY_CAST(b.start_pos AS INTEGER) = r.sp AND length(b.the_card_segment) = r.sl
+                  AND substring(c.card, r.sp, r.sl) = b.the_card_segment
+                  AND TRY_CAST(b.card_len AS INTEGER) = length(c.card)
+), best AS (
+  SELECT * FROM cand
+  QUALIFY row_number() OVER (PARTITION BY card ORDER BY pr, segment, bank_code, card_type, card_len, start_pos) = 1
+)
+SELECT b.segment, p.card, p.clean_name,
+       '[' || rpad(b.segment, CAST(greatest(12, length(b.segment)) AS INTEGER), ' ')
+       || '|' || rpad(b.bank_code, CAST(greatest(8, length(b.bank_code)) AS INTEGER), ' ')
+       || '|' || rpad(b.card_type, CAST(greatest(10, length(b.card_type)) AS INTEGER), ' ')
+       || '|' || rpad(b.card_len, CAST(greatest(12, length(b.card_len)) AS INTEGER), ' ')
+       || ']:' || rpad(p.card, CAST(greatest(20, length(p.card)) AS INTEGER), ' ') || '#' || p.clean_name
+       || repeat(' ', greatest(20 - 2 * length(p.clean_name), 0)) || '#'
+       || rpad({phone}, CAST(greatest(15, length({phone})) AS INTEGER), ' ')
+       || '#' || rpad(p.license, CAST(greatest(20, length(p.license)) AS INTEGER), ' ')
+       || '#' || rpad(b.bank_code, CAST(greatest(8, length(b.bank_code)) AS INTEGER), ' ')
+       || '#' || rpad(b.card_type, CAST(greatest(10, length(b.card_type)) AS INTEGER), ' ') AS line
+FROM parsed p JOIN best b ON p.card = b.card
+"""
+
+
+def _id_report_sql(cons: str, exclusion_top: str, card_values: str, id_values: str, show_phone: bool,
+                   min_name: int) -> str:
+    """A one-to-one report: exclusion, card pass, ID pass, BIN match, distinct lines, top five."""
+    jt = "regexp_replace({}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    source = f"""  WITH cons AS (
+{cons}
+  ), reported AS (
+    SELECT DISTINCT {jt.format("split_part(substring(line, position(':' IN line) + 1), '#', 1)")} AS card
+    FROM ({exclusion_top}) WHERE position(':' IN line) > 0
+  ), ids AS (
+    SELECT p[2] AS card, p[4] AS license, p[3] AS name, p[5] AS phone
+    FROM (SELECT CASE WHEN rtrim(line, '#') = '' AND line <> '' THEN []::VARCHAR[]
+                      ELSE string_split(rtrim(line, '#'), '#') END AS p FROM cons)
+    WHERE len(p) = 7 AND length(p[2]) > 0 AND length(p[4]) >= 15 AND p[2] NOT IN (SELECT card FROM reported)
+  ), by_card AS (
+    SELECT * FROM ids WHERE card IN (SELECT card FROM ids GROUP BY card HAVING count(DISTINCT ({card_values})) = 1)
+  ), pairs AS (
+    SELECT * FROM by_card WHERE license IN (
+      SELECT license FROM by_card GROUP BY license HAVING count(DISTINCT ({id_values})) = 1)
+  )
+  SELECT card, regexp_replace({jt.format('name')}, '[^一-龥]', '', 'g') AS clean_name, license, phone FROM pairs"""
+    lines = f"SELECT DISTINCT segment, line FROM ({_render_sql(source, show_phone)}) WHERE length(clean_name) >= {min_name}"
+    return f"""SELECT segment, line, rank FROM (
+  SELECT segment, line, CAST(row_number() OVER (PARTITION BY segment ORDER BY line DESC) AS INTEGER) AS rank
+  FROM ({lines}) QUALIFY rank <= 5)"""
+
+
 def _card_name_lines_sql() -> str:
     """Consolidated lines matched to BINs and rendered, before the per-segment top five."""
     jt = "regexp_replace({}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
@@ -131,6 +192,9 @@ def oracle_statements() -> dict[str, str]:
 SELECT card, license, name, phone FROM by_card WHERE license IN (
   SELECT license FROM by_card GROUP BY license HAVING count(DISTINCT (card, name, phone)) = 1)
 """
+    by_id = _id_report_sql(cons, top, "license, name, phone", "card, name, phone", True, 0)
+    statements["report_card_id"] = by_id
+    statements["report_card_name_id"] = _id_report_sql(cons, by_id, "name, license", "card, name", False, 2)
     statements["exclude_reported_cards"] = f"""WITH cons AS (
 {cons}
 ), reported AS (
