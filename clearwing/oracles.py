@@ -242,6 +242,7 @@ def oracle_statements_base() -> dict[str, str]:
         "project_settlement_memo": _sql("project_settlement_memo"),
         "normalize_times": _sql("normalize_times"),
         "join_card_bin": (Path(__file__).parent / "operators" / "join_card_bin.sql").read_text(encoding="utf-8"),
+        "describe_card_bin": (Path(__file__).parent / "operators" / "describe_card_bin.sql").read_text(encoding="utf-8"),
         "consolidate_identities": _memo_sql(
             ", d AS (SELECT DISTINCT bank, card, name, license, phone, card_type FROM ids), "
             "banks AS (SELECT code, arg_max(label, line_no) AS label FROM code_labels "
