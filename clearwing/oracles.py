@@ -13,7 +13,7 @@ from clearwing.operators.bins import RANK_BIN_SHAPES_SQL
 from clearwing.operators.dimensions import DEDUPE_DIMENSION_SQL
 from clearwing.plans.audit import COUNT_FILE_LINES_SQL
 from clearwing.plans.clearing import DECODE_BRAND_FEE_SQL, DUPLICATE_CLEARING_IDS_SQL, UNMATCHED_BRAND_FEES_SQL
-from clearwing.plans.prefix import JOIN_CODE_LABELS_SQL, STAGE_PREFIX_COUNTS_SQL
+from clearwing.plans.prefix import BUILD_PREFIX_PROFILES_SQL, JOIN_CODE_LABELS_SQL, STAGE_PREFIX_COUNTS_SQL
 from clearwing.plans.settlement import ENRICH_SETTLEMENT_SQL, MASK_ACCOUNTS_SQL
 from clearwing.sources.delivery import PAIR_FEE_FILES_SQL, SELECT_DELIVERY_FILES_SQL
 from clearwing.plans.analytics import (
@@ -220,6 +220,7 @@ def oracle_statements_base() -> dict[str, str]:
         "count_file_lines": COUNT_FILE_LINES_SQL,
         "stage_prefix_counts": STAGE_PREFIX_COUNTS_SQL,
         "join_code_labels": JOIN_CODE_LABELS_SQL,
+        "build_prefix_profiles": BUILD_PREFIX_PROFILES_SQL,
         "rank_bin_shapes": RANK_BIN_SHAPES_SQL,
         "dedupe_dimension": DEDUPE_DIMENSION_SQL,
         "mask_accounts": MASK_ACCOUNTS_SQL,

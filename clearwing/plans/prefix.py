@@ -120,3 +120,23 @@ FROM counts c
 LEFT JOIN labels a ON a.list_name = 'area' AND a.code = c.area
 LEFT JOIN labels b ON b.list_name = 'bank_label' AND b.code = c.bank
 """
+
+BUILD_PREFIX_PROFILES_SQL = r"""
+WITH counts AS (""" + JOIN_CODE_LABELS_SQL + r"""),
+per_label AS (SELECT prefix, area_label, max(count) AS n FROM counts GROUP BY 1, 2),
+banks AS (
+  SELECT prefix, map_from_entries(list({'k': bank, 'v': bank_label} ORDER BY bank)) AS bank_desc
+  FROM (SELECT DISTINCT prefix, bank, bank_label FROM counts) GROUP BY prefix
+),
+areas AS (
+  SELECT prefix, map_from_entries(list({'k': area, 'v': area_label} ORDER BY area)) AS area_desc
+  FROM (SELECT DISTINCT prefix, area, area_label FROM counts) GROUP BY prefix
+),
+cnt AS (
+  SELECT prefix, map_from_entries(list({'k': area_label, 'v': n} ORDER BY area_label)) AS count
+  FROM per_label GROUP BY prefix
+)
+SELECT b.prefix AS cardbin, b.bank_desc, a.area_desc, c.count
+FROM banks b JOIN areas a ON a.prefix = b.prefix JOIN cnt c ON c.prefix = b.prefix
+"""
+
