@@ -17,6 +17,7 @@ from clearwing.plans.prefix import BUILD_PREFIX_PROFILES_SQL, JOIN_CODE_LABELS_S
 from clearwing.plans.settlement import ENRICH_SETTLEMENT_SQL, MASK_ACCOUNTS_SQL
 from clearwing.sources.delivery import PAIR_FEE_FILES_SQL, SELECT_DELIVERY_FILES_SQL
 from clearwing.plans.analytics import (
+    CARD_VELOCITY_SQL_BODY,
     DAILY_CLEARING_TOTALS_SQL_BODY,
     ISSUER_BANK_VOLUME_SQL_BODY,
     LATE_CLEARING_SQL_BODY,
@@ -215,6 +216,7 @@ def oracle_statements_base() -> dict[str, str]:
         "top_merchants_by_amount": _over_store(TOP_MERCHANTS_SQL_BODY),
         "late_clearing_records": _over_store(LATE_CLEARING_SQL_BODY),
         "issuer_bank_volume": _with_store(ISSUER_BANK_VOLUME_SQL_BODY),
+        "card_velocity_alerts": _with_store(CARD_VELOCITY_SQL_BODY),
         "select_delivery_files": SELECT_DELIVERY_FILES_SQL,
         "pair_fee_files": PAIR_FEE_FILES_SQL,
         "count_file_lines": COUNT_FILE_LINES_SQL,

@@ -226,3 +226,17 @@ SELECT p.bank_code, COALESCE(k.label, '') AS bank_name, p.txn_count, p.amount_to
 FROM per_bank p LEFT JOIN banks k ON p.bank_code = k.code
 """
 
+CARD_VELOCITY_SQL_BODY = """
+, timed AS (
+  SELECT primary_acct_num, transmsn_date_time,
+         try_strptime('2000' || transmsn_date_time, '%Y%m%d%H%M%S') AS ts
+  FROM store WHERE regexp_matches(transmsn_date_time, '^[0-9]{10}$')
+), counted AS (
+  SELECT primary_acct_num, transmsn_date_time,
+         count(*) OVER (PARTITION BY primary_acct_num ORDER BY ts
+                        RANGE BETWEEN CURRENT ROW AND INTERVAL 599 SECONDS FOLLOWING) AS n
+  FROM timed WHERE ts IS NOT NULL
+)
+SELECT DISTINCT primary_acct_num, transmsn_date_time AS window_start, n AS txn_count FROM counted WHERE n >= 5
+"""
+
