@@ -1,19 +1,11 @@
-"""Connected components of the identity graph (cards, ID numbers, phones) by min-label propagation.
-
-Each record links its nodes; every node repeatedly takes the smallest label among itself
-and its neighbours until nothing changes. Each round is two joins and one aggregate, and
-its result is checkpointed to the shared folder so the lineage stays one round long. The
-number of rounds follows the graph's diameter, not its size.
-"""
+"""Clusters of the identity graph: cards, ID numbers and phones that records tie together."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clearwing.session import work_dir
-
-MAX_ROUNDS = 200
+from clearwing.operators.components import connected_components
 
 
 def _rank_key(node_type, value):
@@ -42,34 +34,14 @@ def identity_edges(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     # Link every node of a row to the row's first node: a star per row keeps the edge count linear.
     star = nodes_per_row.filter(F.size("ns") > 1).select(F.col("ns")[0].alias("a"), F.explode(F.slice("ns", 2, 3)).alias("b"))
     edges = star.select(F.col("a.t").alias("t1"), F.col("a.v").alias("v1"), F.col("b.t").alias("t2"), F.col("b.v").alias("v2"))
-    both = edges.unionByName(edges.select(F.col("t2").alias("t1"), F.col("v2").alias("v1"),
-                                          F.col("t1").alias("t2"), F.col("v1").alias("v2"))).distinct()
-    return nodes, both
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label every node ``(t, v)`` with the smallest rank key of its component.
-
-    Returns node_type, value and the label struct ``lab`` (fields r, v, t).
-    """
-    spark = nodes.sparkSession
-    work_dir(spark)
-    edges = edges.checkpoint()
-    labels = nodes.select("t", "v", _rank_key(F.col("t"), F.col("v")).alias("lab")).checkpoint()
-    for _ in range(max_rounds):
-        offered = edges.join(labels.select(F.col("t").alias("t1"), F.col("v").alias("v1"), "lab"), ["t1", "v1"]).select(
-            F.col("t2").alias("t"), F.col("v2").alias("v"), "lab")
-        best = offered.unionByName(labels).groupBy("t", "v").agg(F.min("lab").alias("lab")).checkpoint()
-        changed = best.join(labels.withColumnRenamed("lab", "old"), ["t", "v"]).filter(F.col("lab") < F.col("old"))
-        if changed.limit(1).count() == 0:
-            labels = best
-            break
-        labels = best
-    return labels
+    return nodes, edges.distinct()
 
 
 def identity_clusters(rows: DataFrame) -> DataFrame:
     """node_type, value and cluster: the smallest card of the node's component, else its smallest value."""
     nodes, edges = identity_edges(rows)
-    labels = connected_components(nodes, edges)
-    return labels.select(F.col("t").alias("node_type"), F.col("v").alias("value"), F.col("lab.v").alias("cluster"))
+    labels = connected_components(edges.select(_rank_key(F.col("t1"), F.col("v1")).alias("a"),
+                                               _rank_key(F.col("t2"), F.col("v2")).alias("b")))
+    keyed = nodes.withColumn("node", _rank_key(F.col("t"), F.col("v"))).join(labels, "node", "left")
+    return keyed.select(F.col("t").alias("node_type"), F.col("v").alias("value"),
+                        F.coalesce("component", "node")["v"].alias("cluster"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,21 +42,16 @@ def enable_legacy_charsets(spark: SparkSession) -> None:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, staging and stores: ``spark.checkpoint.dir``.
 
-    On a local master with no folder configured, a fresh scratch folder is created and
-    registered; on a cluster the setting is required, since a machine-local folder would
-    not survive the loss of an executor.
+    It must be set, on a local master too: a machine-local folder chosen here would not
+    survive the loss of an executor.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured[len("file:"):] if configured.startswith("file:") else configured
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
         raise ValueError("set spark.checkpoint.dir to a shared folder before running this job")
-    path = tempfile.mkdtemp(prefix="clearwing-")
-    spark.sparkContext.setCheckpointDir(path)
-    return spark.sparkContext.getCheckpointDir() or path
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
