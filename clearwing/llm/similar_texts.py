@@ -18,15 +18,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearwing.llm.bytes import CODES, mixed, portions, stored, text_bytes
 from clearwing.operators.components import connected_components
 
 RANK_BITS = 18  # shingles are counted in 2**18 classes
-SPREAD = 32  # classes of the last filter
-CHOSEN = (1, 6)  # texts chosen for each shared shingle, by round
+SPREAD = 128  # classes of the last filter
+TILE, FEW = 1024, 64  # sets compared at once; sets of a shingle that are compared without the last filter at first
+CHOSEN = (2, 8)  # texts chosen for each shared shingle, by round
 
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
@@ -80,8 +81,15 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mixed(np.array([total])).view(np.int64)[0])
 
 
+def _spread(shingles: np.ndarray) -> list[int]:
+    return np.bincount((shingles & np.uint64(SPREAD - 1)).astype(np.int64), minlength=SPREAD).tolist()
+
+
 def _profiles(docs: DataFrame, words: int) -> DataFrame:
-    """``(doc_id, text_set, size)`` for each document, and rows with a slice of each task's shingle counts."""
+    """``(doc_id, text_set, size, spread)`` for each document, and rows with a slice of each task's shingle counts.
+
+    spread has how many shingles of the set are in each of some classes.
+    """
     slices = 1 << 6
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,17 +99,18 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
             sets = shingle_sets(batch.column("text"), words)
             counts += np.bincount((np.concatenate(sets) >> np.uint64(64 - RANK_BITS)).astype(np.int64), minlength=len(counts))
             rows = [batch.column("doc_id"), pa.array([set_key(s) for s in sets], pa.int64()),
-                    pa.array([len(s) for s in sets], pa.int64()), pa.nulls(len(sets), pa.int32()),
+                    pa.array([len(s) for s in sets], pa.int64()), pa.array([_spread(s) for s in sets], pa.list_(pa.int32())),
+                    pa.nulls(len(sets), pa.int32()),
                     pa.nulls(len(sets), pa.list_(pa.int64()))]
-            schema = pa.schema(list(zip(("doc_id", "text_set", "size", "part", "counts"), [r.type for r in rows])))
+            schema = pa.schema(list(zip(("doc_id", "text_set", "size", "spread", "part", "counts"), [r.type for r in rows])))
             yield pa.RecordBatch.from_arrays(rows, schema=schema)
         if schema:
-            none = [pa.nulls(slices, schema.field(i).type) for i in range(3)]
+            none = [pa.nulls(slices, schema.field(i).type) for i in range(4)]
             yield pa.RecordBatch.from_arrays([*none, pa.array(range(slices), pa.int32()),
                                               pa.array(counts.reshape(slices, -1).tolist(), pa.list_(pa.int64()))], schema=schema)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(profile, f"doc_id {kind}, text_set bigint, size bigint, part int, counts array<bigint>")
+    return docs.mapInArrow(profile, f"doc_id {kind}, text_set bigint, size bigint, spread array<int>, part int, counts array<bigint>")
 
 
 def _rare_first(profiles: DataFrame) -> np.ndarray:
@@ -144,7 +153,9 @@ def similar_texts(docs: DataFrame, percent: int = 75, words: int = 5, id_column:
     own = profiles.filter("part is null").select("doc_id", "text_set", F.col("size").alias("n_shingles"))
 
     postings = _shared_postings(docs, words, percent, ranks)
-    links = _links(docs, postings, words, percent)
+    spreads = stored(profiles.filter("part is null and size > 0").select("text_set", "spread").dropDuplicates(["text_set"]),
+                     "shingle-spreads")
+    links = _links(docs, postings, spreads, words, percent)
     groups = connected_components(links).select(F.col("node").alias("text_set"), F.col("component").alias("group"))
 
     grouped = own.join(groups, "text_set", "left").withColumn("group", F.coalesce("group", "text_set"))
@@ -167,58 +178,130 @@ def _shared_postings(docs: DataFrame, words: int, percent: int, ranks) -> DataFr
                 pa.array(np.concatenate([np.zeros(0, np.int32), *[np.arange(n, dtype=np.int32) for n in taken]]))],
                 ["shingle", "text_set", "size", "place"])
 
-    rows = docs.mapInArrow(prefixes, "shingle bigint, text_set bigint, size int, place int").repartition("shingle")
-    shared = rows.groupBy("shingle").agg(F.min("text_set").alias("a"), F.max("text_set").alias("b")).filter("a < b")
-    kept = rows.join(shared.select("shingle"), "shingle", "left_semi")
+    rows = docs.mapInArrow(prefixes, "shingle bigint, text_set bigint, size int, place int")
+    same = Window.partitionBy("shingle")
+    shared = rows.withColumn("low", F.min("text_set").over(same)).withColumn("high", F.max("text_set").over(same))
+    kept = shared.filter("low < high").select(rows.columns)
     return stored(kept.dropDuplicates(["shingle", "text_set"]), "shingle-postings")
 
 
-def _links(docs: DataFrame, postings: DataFrame, words: int, percent: int) -> DataFrame:
+def _links(docs: DataFrame, postings: DataFrame, spreads: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs ``(a, b)`` of similar sets that connect all similar sets."""
-    sets = _candidate_sets(docs, postings, words)
-    spreads = sets.select("text_set", "spread")
     links = tried = None
     for chosen in (*CHOSEN, None):
         members = postings.withColumn("group", F.col("text_set"))
         if links is not None:
             groups = connected_components(links).select(F.col("node").alias("text_set"), F.col("component").alias("found"))
             members = postings.join(groups, "text_set", "left").withColumn("group", F.coalesce("found", "text_set")).drop("found")
-        pairs = _meetings(members, chosen, percent)
+        pairs = _chosen_pairs(members, spreads, chosen, percent) if chosen else _other_pairs(members, spreads, percent)
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = stored(pairs, "candidate-pairs")
         tried = pairs.select("a", "b") if tried is None else tried.unionByName(pairs.select("a", "b"))
-        similar = stored(_verified(pairs, sets, spreads), "similar-pairs")
+        similar = stored(_verified(pairs, _candidate_sets(docs, pairs, words)), "similar-pairs")
         links = similar if links is None else links.unionByName(similar)
     return links
 
 
-def _meetings(members: DataFrame, chosen: int | None, percent: int) -> DataFrame:
-    """Distinct pairs in different groups that share a prefix shingle and pass the filters on size and place."""
-    if chosen is None:
-        # Every member against those outside one group, which is likely the largest there.
-        one = members.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min_by(
-            "group", F.xxhash64("text_set")).alias("one")).filter("low < high").select("shingle", "one")
-        ends = members.join(one, "shingle").filter("group != one").drop("one")
-    else:
-        kept = F.struct("text_set", "size", "place", "group")
-        ends = members.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"), *[
-            F.min_by(kept, F.xxhash64("text_set", F.lit(chosen + k))).alias(f"c{k}") for k in range(chosen)])
-        ends = ends.filter("low < high").select(
-            "shingle", F.explode(F.array_distinct(F.array(*[f"c{k}" for k in range(chosen)]))).alias("c")).select("shingle", "c.*")
-    x, y = members.alias("x"), ends.alias("y")
-    need = F.ceil(F.lit(percent) * (F.col("x.size") + F.col("y.size")) / (100 + percent) - F.lit(1e-6))
-    fits = ((F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group"))
+def _need(percent: int):
+    """Shingles that sets of sizes x.size and y.size must share."""
+    return F.ceil(F.lit(percent) * (F.col("x.size") + F.col("y.size")) / (100 + percent) - F.lit(1e-6))
+
+
+def _fits(percent: int):
+    """Whether two sets that meet in a shingle can be similar, by their sizes and the places where they meet."""
+    return ((F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group"))
             & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
             & (F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
-               + F.least("x.place", "y.place") >= need))
-    return x.join(y, fits).select(F.least("x.text_set", "y.text_set").alias("a"), F.greatest("x.text_set", "y.text_set").alias("b"),
-                                  need.alias("need")).distinct()
+               + F.least("x.place", "y.place") >= _need(percent)))
+
+
+def _pair(percent: int):
+    return [F.least("x.text_set", "y.text_set").alias("a"), F.greatest("x.text_set", "y.text_set").alias("b"),
+            _need(percent).alias("need")]
+
+
+def _chosen_pairs(members: DataFrame, spreads: DataFrame, chosen: int, percent: int) -> DataFrame:
+    """Candidates ``(a, b, need)`` between each shingle's sets and up to ``chosen`` of them, picked by hashes."""
+    kept = F.struct("text_set", "size", "place", "group")
+    picked = members.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"), *[
+        F.min_by(kept, F.xxhash64("text_set", F.lit(chosen + k))).alias(f"c{k}") for k in range(chosen)])
+    ends = picked.filter("low < high").select(
+        "shingle", F.explode(F.array_distinct(F.array(*[f"c{k}" for k in range(chosen)]))).alias("c")).select("shingle", "c.*")
+    pairs = members.alias("x").join(ends.alias("y"), _fits(percent)).select(*_pair(percent)).distinct()
+    return _near(pairs, spreads)
 
 
-def _candidate_sets(docs: DataFrame, postings: DataFrame, words: int) -> DataFrame:
-    """``(text_set, shingles, spread)`` of the sets that occur in postings; spread counts the shingles by class."""
-    needed = postings.select("text_set").distinct()
+def _other_pairs(members: DataFrame, spreads: DataFrame, percent: int) -> DataFrame:
+    """All candidates whose groups differ: each shingle's sets against those outside one group, likely its largest.
+
+    A shingle with many sets is dealt out as tiles of at most about ``TILE`` by ``TILE`` sets, and there
+    the class filter is applied at once.
+    """
+    one = members.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"), F.min_by(
+        "group", F.xxhash64("text_set")).alias("one")).filter("low < high")
+    mixed = members.join(one.select("shingle", "one", "n"), "shingle").withColumn("tiles", F.ceil(F.col("n") / TILE))
+    large = mixed.filter(F.col("n") > FEW).join(spreads, "text_set")
+    rows = mixed.filter(F.col("n") <= FEW).withColumn("spread", F.lit(None).cast("array<int>")).unionByName(large)
+    own = F.pmod(F.xxhash64("text_set"), "tiles").alias("own")
+    rows = rows.select("*", own, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1)).alias("other"))
+    columns = ["shingle", "text_set", "size", "place", "group", "spread"]
+    x = rows.filter("group != one").select(*columns, F.col("own").alias("i"), F.col("other").alias("j"), F.lit(True).alias("first"))
+    y = rows.select(*columns, F.col("other").alias("i"), F.col("own").alias("j"), F.lit(False).alias("first"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        left = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch]) if left is None else pa.concat_tables([left, pa.Table.from_batches([batch])])
+            key = [rows[c].to_numpy() for c in ("shingle", "i", "j")]
+            starts = np.flatnonzero(np.concatenate([[True], np.any([k[1:] != k[:-1] for k in key], 0)]))
+            left = rows.slice(starts[-1])
+            yield from _tile_pairs(rows.slice(0, starts[-1]), starts, percent)
+        if left is not None:
+            yield from _tile_pairs(left, np.array([0, len(left)]), percent)
+
+    tiles = x.unionByName(y).repartition("shingle", "i", "j").sortWithinPartitions("shingle", "i", "j")
+    pairs = tiles.mapInArrow(compare, "a bigint, b bigint, need bigint").distinct()
+    return _near(pairs, spreads)
+
+
+def _tile_pairs(rows: pa.Table, starts: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
+    """Candidates within each run of rows from one of ``starts`` to the next."""
+    size, place, group, text_set, first = (rows[c].to_numpy() for c in ("size", "place", "group", "text_set", "first"))
+    found = []
+    for begin, end in zip(starts[:-1].tolist(), starts[1:].tolist()):
+        side = first[begin:end]
+        xs, ys = begin + np.flatnonzero(side), begin + np.flatnonzero(~side)
+        spread = None
+        if len(ys) and rows["spread"][begin].is_valid:
+            spread = rows["spread"].slice(begin, end - begin).combine_chunks().flatten().to_numpy().reshape(-1, SPREAD).astype(np.int32)
+        for x in xs.tolist():
+            need = -(-percent * (size[x].astype(np.int64) + size[ys]) // (100 + percent))
+            fits = ((group[ys] != group[x]) & (100 * np.minimum(size[x], size[ys]) >= percent * np.maximum(size[x], size[ys]))
+                    & (np.minimum(size[x] - place[x], size[ys] - place[ys]) + np.minimum(place[x], place[ys]) >= need))
+            if spread is not None and fits.any():
+                near = np.flatnonzero(fits)
+                fits[near] = np.minimum(spread[ys[near] - begin], spread[x - begin]).sum(1) >= need[near]
+            if fits.any():
+                other = text_set[ys[fits]]
+                found.append((np.minimum(other, text_set[x]), np.maximum(other, text_set[x]), need[fits]))
+    if found:
+        # Sets meet in several shingles; what repeats within this batch is left out here.
+        pairs = np.unique(np.concatenate([np.stack(f) for f in found], 1), axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs], ["a", "b", "need"])
+
+
+def _near(pairs: DataFrame, spreads: DataFrame) -> DataFrame:
+    """The pairs that can share enough shingles, given how many each has in every class."""
+    both = pairs.join(spreads.select(F.col("text_set").alias("a"), F.col("spread").alias("sa")), "a").join(
+        spreads.select(F.col("text_set").alias("b"), F.col("spread").alias("sb")), "b")
+    most = F.aggregate(F.zip_with("sa", "sb", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
+    return both.filter(most >= F.col("need")).select("a", "b", "need")
+
+
+def _candidate_sets(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
+    """``(text_set, shingles)`` of the sets that occur in pairs."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("text_set")).distinct()
     bits = 1 << 24
     flags = np.zeros(bits, bool)
     marks = needed.select((F.col("text_set").bitwiseAND(bits - 1)).cast("int").alias("m")).distinct()
@@ -230,21 +313,16 @@ def _candidate_sets(docs: DataFrame, postings: DataFrame, words: int) -> DataFra
         wanted = np.unpackbits(marked.value).view(bool)
         for batch in portions(batches, "text"):
             found = {k: s for s in shingle_sets(batch.column("text"), words) if wanted[(k := set_key(s)) & bits - 1]}
-            spread = [np.bincount((s & np.uint64(SPREAD - 1)).astype(np.int64), minlength=SPREAD).tolist() for s in found.values()]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(list(found), pa.int64()), pa.array([s.view(np.int64) for s in found.values()], pa.list_(pa.int64())),
-                pa.array(spread, pa.list_(pa.int32()))], ["text_set", "shingles", "spread"])
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(
+                [s.view(np.int64) for s in found.values()], pa.list_(pa.int64()))], ["text_set", "shingles"])
 
-    rows = docs.mapInArrow(sets, "text_set bigint, shingles array<bigint>, spread array<int>")
-    return stored(rows.join(needed, "text_set", "left_semi").dropDuplicates(["text_set"]), "candidate-sets")
+    rows = docs.mapInArrow(sets, "text_set bigint, shingles array<bigint>")
+    return rows.join(needed, "text_set", "left_semi").dropDuplicates(["text_set"])
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, spreads: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose sets share at least ``need`` shingles."""
-    near = pairs.join(spreads.select(F.col("text_set").alias("a"), F.col("spread").alias("sa")), "a").join(
-        spreads.select(F.col("text_set").alias("b"), F.col("spread").alias("sb")), "b")
-    most = F.aggregate(F.zip_with("sa", "sb", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
-    near = near.filter(most >= F.col("need")).select("a", "b", "need")
-    both = near.join(sets.select(F.col("text_set").alias("a"), F.col("shingles").alias("xs")), "a").join(
+    sets = stored(sets, "candidate-sets")
+    both = pairs.join(sets.select(F.col("text_set").alias("a"), F.col("shingles").alias("xs")), "a").join(
         sets.select(F.col("text_set").alias("b"), F.col("shingles").alias("ys")), "b")
     return both.filter(F.size(F.array_intersect("xs", "ys")) >= F.col("need")).select("a", "b")
