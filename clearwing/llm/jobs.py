@@ -6,6 +6,7 @@ texts and token lists, their lengths, positions and checksums.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearwing.llm import packing, quality, similar_texts
+from clearwing.llm import byte_bpe, packing, quality, similar_texts
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +62,17 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     net = quality.fit_quality(docs, table(spark, folder, "labels").filter(~held_out()))
     scored = docs.select("doc_id", held_out().alias("held_out"), quality.quality_score(net).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def encode_byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as byte-level BPE ids and back: their number and the checksums of both directions."""
+    ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    encoded = byte_bpe.encode_texts(table(spark, folder, "documents"), ranks)
+    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), ids_sha256("ids").alias("ids_sha256"),
+                          F.sha2(byte_bpe.decode_ids(ranks), 256).alias("decoded_sha256"))
+
+
+@F.arrow_udf("string")
+def ids_sha256(ids: pa.Array) -> pa.Array:
+    """Checksum of each list of ids, written as little-endian 32-bit integers."""
+    return pa.array([hashlib.sha256(x.values.to_numpy().astype("<u4")).hexdigest() for x in ids], pa.string())
