@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearwing.llm import byte_bpe, packing, quality, similar_texts
+from clearwing.llm import byte_bpe, packing, quality, similar_texts, token_counts
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +76,13 @@ def encode_byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
 def ids_sha256(ids: pa.Array) -> pa.Array:
     """Checksum of each list of ids, written as little-endian 32-bit integers."""
     return pa.array([hashlib.sha256(x.values.to_numpy().astype("<u4")).hexdigest() for x in ids], pa.string())
+
+
+def recount_edited_texts(docs: DataFrame) -> DataFrame:
+    """Token counts of texts before and after their ``edits``, encoding only what the edits touch."""
+    ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    counted = docs.select("doc_id", "text", "edits", token_counts.count_tree(F.col("text"), ranks, byte_bpe.PATTERN).alias("tree"))
+    after = token_counts.edited(F.col("text"), F.col("tree"), F.col("edits"), ranks, byte_bpe.PATTERN)
+    return counted.select("doc_id", F.col("tree.tokens")[1].alias("tokens_before"), after.alias("after")).select(
+        "doc_id", "tokens_before", F.col("after.tree.tokens")[1].alias("n_tokens"), "after.encoded",
+        F.sha2("after.text", 256).alias("text_sha256"))
