@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearwing.llm import byte_bpe, packing, quality, similar_texts, token_counts
+from clearwing.llm import byte_bpe, language, packing, quality, similar_texts, token_counts
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -86,3 +86,11 @@ def recount_edited_texts(docs: DataFrame) -> DataFrame:
     return counted.select("doc_id", F.col("tree.tokens")[1].alias("tokens_before"), after.alias("after")).select(
         "doc_id", "tokens_before", F.col("after.tree.tokens")[1].alias("n_tokens"), "after.encoded",
         F.sha2("after.text", 256).alias("text_sha256"))
+
+
+def predict_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learnt from documents of known language outside the held-out part."""
+    docs = table(spark, folder, "documents")
+    chain = language.fit_language(docs.filter(~held_out()))
+    found = docs.select("doc_id", held_out().alias("held_out"), language.text_language(docs, chain, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
