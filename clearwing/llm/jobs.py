@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearwing.llm import byte_bpe, language, packing, quality, similar_texts, token_counts
+from clearwing.llm import byte_bpe, language, nearest_vectors, packing, quality, similar_texts, token_counts
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -94,3 +94,8 @@ def predict_language(spark: SparkSession, folder: str) -> DataFrame:
     chain = language.fit_language(docs.filter(~held_out()))
     found = docs.select("doc_id", held_out().alias("held_out"), language.text_language(docs, chain, F.col("text")).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, among all others."""
+    return nearest_vectors.nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
