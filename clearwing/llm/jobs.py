@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearwing.llm import byte_bpe, language, nearest_vectors, packing, quality, similar_texts, token_counts
+from clearwing.llm import byte_bpe, language, nearest_vectors, packing, quality, similar_texts, similar_vectors, token_counts
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -99,3 +99,9 @@ def predict_language(spark: SparkSession, folder: str) -> DataFrame:
 def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one, among all others."""
     return nearest_vectors.nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def group_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's near-duplicate group: links at a cosine of 0.95 or more, whatever the labels."""
+    found = similar_vectors.similar_vectors(table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
