@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearwing.llm import byte_bpe, language, nearest_vectors, packing, quality, similar_texts, similar_vectors, token_counts
+from clearwing.llm import byte_bpe, language, nearest_vectors, packing, personal_data, quality, similar_texts, similar_vectors, token_counts
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -105,3 +105,19 @@ def group_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's near-duplicate group: links at a cosine of 0.95 or more, whatever the labels."""
     found = similar_vectors.similar_vectors(table(spark, folder, "embeddings"))
     return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: how many spans of each strict kind, and where all spans lie."""
+    docs = table(spark, folder, "documents")
+    found = docs.select("doc_id", personal_data.personal_data(docs).alias("found"))
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["strict"] & (s["kind"] == kind))).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", *[count(kind) for kind in personal_data.STRICT],
+                        F.sha2(places(F.filter("found", lambda s: s["strict"])), 256).alias("base_sha256"),
+                        places(F.col("found")).alias("spans"))
