@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearwing.llm import byte_bpe, language, nearest_vectors, packing, personal_data, quality, similar_texts, similar_vectors, token_counts
+from clearwing.llm import byte_bpe, language, nearest_vectors, packing, personal_data, quality, repeated_passages, similar_texts, similar_vectors, token_counts
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -121,3 +121,12 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *[count(kind) for kind in personal_data.STRICT],
                         F.sha2(places(F.filter("found", lambda s: s["strict"])), 256).alias("base_sha256"),
                         places(F.col("found")).alias("spans"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 50 bytes and more that documents before it have."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_passages.without_repeats(docs).select(
+        "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_bytes"),
+        F.col("repeats.removed").alias("n_removed"), F.col("repeats.spans").alias("n_spans"),
+        F.sha2("repeats.kept", 256).alias("kept_sha256"))

@@ -326,3 +326,15 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     both = pairs.join(sets.select(F.col("text_set").alias("a"), F.col("shingles").alias("xs")), "a").join(
         sets.select(F.col("text_set").alias("b"), F.col("shingles").alias("ys")), "b")
     return both.filter(F.size(F.array_intersect("xs", "ys")) >= F.col("need")).select("a", "b")
+
+
+def one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **how) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each group the document with the smallest id stays.
+
+    Of rows that repeat both id and text one stays. Rows without an id can't be told apart and all stay.
+    """
+    groups = similar_texts(docs, id_column=id_column, text_column=text_column, **how)
+    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("kept id")).distinct()
+    again = Window.partitionBy("kept id", F.xxhash64(text_column)).orderBy("kept id")
+    first = docs.join(kept, docs[id_column] == F.col("kept id")).withColumn("kept n", F.row_number().over(again))
+    return first.filter(F.col("kept n") == 1).drop("kept id", "kept n").unionByName(docs.filter(F.col(id_column).isNull()))
