@@ -37,10 +37,13 @@ def group_similar_texts(spark: SparkSession, folder: str) -> DataFrame:
     return similar_texts.similar_texts(table(spark, folder, "documents"))
 
 
-@F.arrow_udf("bigint")
-def ids_crc32(ids: pa.Array) -> pa.Array:
-    """Checksum of each list of ids, written as little-endian 32-bit integers."""
-    return pa.array([zlib.crc32(x.values.to_numpy().astype("<u4")) for x in ids], pa.int64())
+def ids_crc32(ids: Column) -> Column:
+    """Column: checksum of each list of ids, written as little-endian 32-bit integers."""
+    @F.arrow_udf("bigint")
+    def checksum(ids: pa.Array) -> pa.Array:
+        return pa.array([zlib.crc32(x.values.to_numpy().astype("<u4")) for x in ids], pa.int64())
+
+    return checksum(ids)
 
 
 def pack_training_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +55,7 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
     tokenizer = tokenizer_file("word_bpe_49k.json").decode()
     packed = packing.pack_documents(docs.select("doc_id", "text"), tokenizer, end_id=2, longest=4096)
     return packed.select("doc_id", "piece.start", F.size("piece.ids").cast("bigint").alias("length"),
-                         ids_crc32("piece.ids").alias("ids_crc32"), "piece.doc_tokens", "piece.sequence_id",
+                         ids_crc32(F.col("piece.ids")).alias("ids_crc32"), "piece.doc_tokens", "piece.sequence_id",
                          F.lit(0).cast("bigint").alias("offset"), "piece.bucket")
 
 
@@ -68,14 +71,17 @@ def encode_byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as byte-level BPE ids and back: their number and the checksums of both directions."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     encoded = byte_bpe.encode_texts(table(spark, folder, "documents"), ranks)
-    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), ids_sha256("ids").alias("ids_sha256"),
+    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), ids_sha256(F.col("ids")).alias("ids_sha256"),
                           F.sha2(byte_bpe.decode_ids(ranks), 256).alias("decoded_sha256"))
 
 
-@F.arrow_udf("string")
-def ids_sha256(ids: pa.Array) -> pa.Array:
-    """Checksum of each list of ids, written as little-endian 32-bit integers."""
-    return pa.array([hashlib.sha256(x.values.to_numpy().astype("<u4")).hexdigest() for x in ids], pa.string())
+def ids_sha256(ids: Column) -> Column:
+    """Column: checksum of each list of ids, written as little-endian 32-bit integers."""
+    @F.arrow_udf("string")
+    def checksum(ids: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(x.values.to_numpy().astype("<u4")).hexdigest() for x in ids], pa.string())
+
+    return checksum(ids)
 
 
 def recount_edited_texts(docs: DataFrame) -> DataFrame:

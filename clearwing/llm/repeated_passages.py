@@ -272,7 +272,10 @@ def _cut(text: Column, runs: Column) -> Column:
     return cut(text, runs)
 
 
-@F.arrow_udf("string")
-def readable(kept: pa.Array) -> pa.Array:
-    """The bytes left of a text as text again, without characters of which a part was removed."""
-    return pa.array([None if k is None else k.decode(errors="ignore") for k in kept.to_pylist()], pa.string())
+def readable(kept: Column) -> Column:
+    """Column: the bytes left of a text as text again, without characters of which a part was removed."""
+    @F.arrow_udf("string")
+    def text(kept: pa.Array) -> pa.Array:
+        return pa.array([None if k is None else k.decode(errors="ignore") for k in kept.to_pylist()], pa.string())
+
+    return text(kept)
