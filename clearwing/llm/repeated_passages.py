@@ -59,7 +59,8 @@ def anchored_pieces(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
     begin = np.flatnonzero(new)
     run = np.arange(len(at)) - np.repeat(begin, np.diff(begin, append=len(at)))
     begin = np.flatnonzero(run % 64 == 0)
-    return data, anchors[begin], at[begin], np.diff(begin, append=len(at)), row[begin], bounds
+    # The least of several hashes is small; scrambled again, anchors spread evenly.
+    return data, mixed(anchors[begin]), at[begin], np.diff(begin, append=len(at)), row[begin], bounds
 
 
 def _repeated_anchors(docs: DataFrame, length: int) -> np.ndarray:
