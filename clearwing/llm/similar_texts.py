@@ -7,9 +7,9 @@ on the places where they meet, and on how their shingles spread over classes, be
 compared, once per pair.
 
 Texts with equal sets are compared once for all of them. Within a large group of near copies most
-pairs need no comparison, since other links already connect them: each round links the texts that
-share a shingle with a few chosen ones of them, finds the groups, and the last round compares every
-pair left whose groups still differ. So no link that could join two groups is missed.
+pairs need no comparison, since other links already connect them: at first the texts that share a shingle
+are compared with two of them only, and then every pair whose groups still differ. So no link that could
+join two groups is missed.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from clearwing.operators.components import connected_components
 RANK_BITS = 18  # shingles are counted in 2**18 classes
 SPREAD = 128  # classes of the last filter
 TILE, FEW = 1024, 64  # sets compared at once; sets of a shingle that are compared without the last filter at first
-CHOSEN = (2, 8)  # texts chosen for each shared shingle, by round
 
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
@@ -165,7 +164,10 @@ def similar_texts(docs: DataFrame, percent: int = 75, words: int = 5, id_column:
 
 
 def _shared_postings(docs: DataFrame, words: int, percent: int, ranks) -> DataFrame:
-    """``(shingle, text_set, size, place)`` of the prefix shingles that several different sets have."""
+    """``(shingle, text_set, size, place)`` of the prefix shingles that several different sets have.
+
+    low and high are such rows of two sets that have the shingle, the same for all that share it.
+    """
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "text"):
             found = {set_key(s): s for s in shingle_sets(batch.column("text"), words) if len(s)}
@@ -180,27 +182,19 @@ def _shared_postings(docs: DataFrame, words: int, percent: int, ranks) -> DataFr
 
     rows = docs.mapInArrow(prefixes, "shingle bigint, text_set bigint, size int, place int")
     same = Window.partitionBy("shingle")
-    shared = rows.withColumn("low", F.min("text_set").over(same)).withColumn("high", F.max("text_set").over(same))
-    kept = shared.filter("low < high").select(rows.columns)
-    return stored(kept.dropDuplicates(["shingle", "text_set"]), "shingle-postings")
+    row = F.struct("text_set", "size", "place")
+    shared = rows.withColumn("low", F.min(row).over(same)).withColumn("high", F.max(row).over(same))
+    return stored(shared.filter("low.text_set < high.text_set").dropDuplicates(["shingle", "text_set"]), "shingle-postings")
 
 
 def _links(docs: DataFrame, postings: DataFrame, spreads: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs ``(a, b)`` of similar sets that connect all similar sets."""
-    links = tried = None
-    for chosen in (*CHOSEN, None):
-        members = postings.withColumn("group", F.col("text_set"))
-        if links is not None:
-            groups = connected_components(links).select(F.col("node").alias("text_set"), F.col("component").alias("found"))
-            members = postings.join(groups, "text_set", "left").withColumn("group", F.coalesce("found", "text_set")).drop("found")
-        pairs = _chosen_pairs(members, spreads, chosen, percent) if chosen else _other_pairs(members, spreads, percent)
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "candidate-pairs")
-        tried = pairs.select("a", "b") if tried is None else tried.unionByName(pairs.select("a", "b"))
-        similar = stored(_verified(pairs, _candidate_sets(docs, pairs, words)), "similar-pairs")
-        links = similar if links is None else links.unionByName(similar)
-    return links
+    pairs = stored(_first_pairs(postings, spreads, percent), "candidate-pairs")
+    links = stored(_verified(pairs, _candidate_sets(docs, pairs, words)), "similar-pairs")
+    groups = connected_components(links).select(F.col("node").alias("text_set"), F.col("component").alias("group"))
+    members = postings.drop("low", "high").join(groups, "text_set", "left").withColumn("group", F.coalesce("group", "text_set"))
+    others = stored(_other_pairs(members, spreads, percent).join(pairs, ["a", "b"], "left_anti"), "candidate-pairs")
+    return links.unionByName(stored(_verified(others, _candidate_sets(docs, others, words)), "similar-pairs"))
 
 
 def _need(percent: int):
@@ -210,7 +204,7 @@ def _need(percent: int):
 
 def _fits(percent: int):
     """Whether two sets that meet in a shingle can be similar, by their sizes and the places where they meet."""
-    return ((F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group"))
+    return ((F.col("x.text_set") != F.col("y.text_set"))
             & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
             & (F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
                + F.least("x.place", "y.place") >= _need(percent)))
@@ -221,15 +215,11 @@ def _pair(percent: int):
             _need(percent).alias("need")]
 
 
-def _chosen_pairs(members: DataFrame, spreads: DataFrame, chosen: int, percent: int) -> DataFrame:
-    """Candidates ``(a, b, need)`` between each shingle's sets and up to ``chosen`` of them, picked by hashes."""
-    kept = F.struct("text_set", "size", "place", "group")
-    picked = members.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"), *[
-        F.min_by(kept, F.xxhash64("text_set", F.lit(chosen + k))).alias(f"c{k}") for k in range(chosen)])
-    ends = picked.filter("low < high").select(
-        "shingle", F.explode(F.array_distinct(F.array(*[f"c{k}" for k in range(chosen)]))).alias("c")).select("shingle", "c.*")
-    pairs = members.alias("x").join(ends.alias("y"), _fits(percent)).select(*_pair(percent)).distinct()
-    return _near(pairs, spreads)
+def _first_pairs(postings: DataFrame, spreads: DataFrame, percent: int) -> DataFrame:
+    """Candidates ``(a, b, need)`` between each shingle's sets and two of them."""
+    x = F.struct("text_set", "size", "place").alias("x")
+    met = postings.select(x, F.explode(F.array("low", "high")).alias("y")).filter(_fits(percent))
+    return _near(met.select(*_pair(percent)).distinct(), spreads)
 
 
 def _other_pairs(members: DataFrame, spreads: DataFrame, percent: int) -> DataFrame:
@@ -238,9 +228,10 @@ def _other_pairs(members: DataFrame, spreads: DataFrame, percent: int) -> DataFr
     A shingle with many sets is dealt out as tiles of at most about ``TILE`` by ``TILE`` sets, and there
     the class filter is applied at once.
     """
-    one = members.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"), F.min_by(
-        "group", F.xxhash64("text_set")).alias("one")).filter("low < high")
-    mixed = members.join(one.select("shingle", "one", "n"), "shingle").withColumn("tiles", F.ceil(F.col("n") / TILE))
+    same = Window.partitionBy("shingle")
+    mixed = members.withColumn("low", F.min("group").over(same)).withColumn("high", F.max("group").over(same)).withColumn(
+        "n", F.count("*").over(same)).withColumn("one", F.min(F.struct("text_set", "group")).over(same)["group"])
+    mixed = mixed.filter("low < high").withColumn("tiles", F.ceil(F.col("n") / TILE))
     large = mixed.filter(F.col("n") > FEW).join(spreads, "text_set")
     rows = mixed.filter(F.col("n") <= FEW).withColumn("spread", F.lit(None).cast("array<int>")).unionByName(large)
     own = F.pmod(F.xxhash64("text_set"), "tiles").alias("own")
@@ -322,7 +313,6 @@ def _candidate_sets(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose sets share at least ``need`` shingles."""
-    sets = stored(sets, "candidate-sets")
     both = pairs.join(sets.select(F.col("text_set").alias("a"), F.col("shingles").alias("xs")), "a").join(
         sets.select(F.col("text_set").alias("b"), F.col("shingles").alias("ys")), "b")
     return both.filter(F.size(F.array_intersect("xs", "ys")) >= F.col("need")).select("a", "b")
