@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MASK = "*****"
@@ -33,37 +31,34 @@ def compat_key_bytes(key: str) -> bytes:
     return raw + b"\x00" * (16 - len(raw))
 
 
-def redact_key(spark: SparkSession, key: str) -> None:
-    """Keep the key out of query plans, explain output and event logs.
+def with_cipher_key(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with the key in a column ``cipher_key``.
 
-    The key appears in a plan as text and as a hex byte literal; both forms are added to
-    the session's redaction pattern.
+    The key travels as data of a one-row table, so plans, explain output, settings and event
+    logs show the column's name only.
     """
-    forms = {key, compat_key_bytes(key).hex(), compat_key_bytes(key).hex().upper()}
-    pattern = "|".join(re.escape(f) for f in sorted(forms, key=len, reverse=True))
-    current = spark.conf.get("spark.sql.redaction.string.regex", None)
-    if current and pattern not in current:
-        pattern = f"{current}|{pattern}"
-    elif current:
-        pattern = current
-    spark.conf.set("spark.sql.redaction.string.regex", pattern)
+    row = df.sparkSession.createDataFrame([(bytearray(compat_key_bytes(key)),)], "cipher_key binary")
+    return df.crossJoin(F.broadcast(row))
+
+
+def _key_column(key: str | Column) -> Column:
+    return key if isinstance(key, Column) else F.lit(compat_key_bytes(key))
 
 
-def encrypt_compat(col: Column, key: str) -> Column:
+def encrypt_compat(col: Column, key: str | Column) -> Column:
     """AES-128-CBC with PKCS#7 padding over UTF-8 text, as upper-case hex of the ciphertext alone.
 
     The IV is fixed, so equal inputs give equal outputs: a compatibility mode for stores that
     join on encrypted values, not a general-purpose cipher. Spark prepends the IV to its
-    output; those 16 bytes are cut off.
+    output; those 16 bytes are cut off. A key given as text shows in plans: use the column of
+    :func:`with_cipher_key` for real ones.
     """
-    key_lit = F.lit(compat_key_bytes(key))
     iv = F.unhex(F.lit(COMPAT_IV_HEX))
-    sealed = F.aes_encrypt(F.encode(col, "UTF-8"), key_lit, F.lit("CBC"), F.lit("PKCS"), iv)
+    sealed = F.aes_encrypt(F.encode(col, "UTF-8"), _key_column(key), F.lit("CBC"), F.lit("PKCS"), iv)
     return F.upper(F.hex(F.substring(sealed, 17, 1 << 30)))
 
 
-def decrypt_compat(col: Column, key: str) -> Column:
+def decrypt_compat(col: Column, key: str | Column) -> Column:
     """Inverse of :func:`encrypt_compat`."""
-    key_lit = F.lit(compat_key_bytes(key))
     sealed = F.concat(F.unhex(F.lit(COMPAT_IV_HEX)), F.unhex(col))
-    return F.decode(F.aes_decrypt(sealed, key_lit, F.lit("CBC"), F.lit("PKCS")), "UTF-8")
+    return F.decode(F.aes_decrypt(sealed, _key_column(key), F.lit("CBC"), F.lit("PKCS")), "UTF-8")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearwing.functions.text import jtrim
-from clearwing.operators.dimensions import BROADCAST_ROW_LIMIT, bounded_broadcast, label_list
+from clearwing.operators.dimensions import label_list
 from clearwing.operators.identity import south_card_label
 from clearwing.operators.lookups import bank_directory
 
@@ -35,13 +35,10 @@ def match_card_bins(cards: DataFrame, card_bins: DataFrame, card_col: str = "car
 
     A card matches a BIN row of a shape when its characters from the one-based start, as long
     as the segment, equal the segment and its length equals the row's card length. The shape
-    list is tiny and fixed by the BIN table (its size is checked), so every card is expanded
-    to one candidate slice per shape and equi-joined to the broadcast BIN rows.
+    list is short, so every card is expanded to one candidate slice per shape and joined to the
+    BIN rows by equality.
     Returns card, segment, bank_code, card_type, card_len, start_pos (all text).
     """
-    bins_rows = card_bins.count()
-    if bins_rows > BROADCAST_ROW_LIMIT:
-        raise ValueError(f"BIN table of {bins_rows} rows is larger than a lookup dimension may be")
     shapes = rank_bin_shapes(card_bins).collect()
     shape_array = F.array(*[
         F.struct(F.lit(s["start_pos"]).alias("sp"), F.lit(s["seg_len"]).alias("sl"), F.lit(s["priority"]).alias("pr"))
@@ -55,7 +52,7 @@ def match_card_bins(cards: DataFrame, card_bins: DataFrame, card_col: str = "car
         .withColumn("slice", F.substring(F.col("card"), F.col("sp"), F.col("sl")))
         .withColumn("clen", F.length("card"))
     )
-    bins = bounded_broadcast(
+    bins = (
         card_bins.select(
             F.col("start_pos").try_cast("int").alias("b_sp"),
             F.length("the_card_segment").alias("b_sl"),
@@ -87,7 +84,7 @@ def describe_card_bins(card_bins: DataFrame, code_labels: DataFrame) -> DataFram
     ordered = card_bins.withColumn("_mid", F.monotonically_increasing_id())
     # The BIN table is a fixed-size dimension, so numbering its rows in one partition is bounded.
     numbered = ordered.withColumn("row_no", F.row_number().over(Window.orderBy("_mid")).cast("bigint")).drop("_mid")
-    labels = bounded_broadcast(label_list(code_labels, "choose_item").select(
+    labels = (label_list(code_labels, "choose_item").select(
         F.col("code").alias("_code"), jtrim("label").alias("_label")))
     stacked = numbered.select(
         "row_no",
@@ -106,7 +103,7 @@ def describe_card_bins(card_bins: DataFrame, code_labels: DataFrame) -> DataFram
     wide = rendered.groupBy("row_no").agg(
         *[F.max(F.when(F.col("list") == c, F.col("text"))).alias(c) for c in CODE_LIST_COLUMNS]
     )
-    banks = bounded_broadcast(bank_directory(code_labels).select(F.col("code").alias("_bc"), F.col("label").alias("_bn")))
+    banks = bank_directory(code_labels).select(F.col("code").alias("_bc"), F.col("label").alias("_bn"))
     base = numbered.select("row_no", "the_card_segment", "bank_code", "south_card")
     base = base.join(banks, base["bank_code"] == banks["_bc"], "left")
     return base.join(wide, "row_no", "left").select(

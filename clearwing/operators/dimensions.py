@@ -9,33 +9,6 @@ from pyspark.sql import functions as F
 
 from clearwing.functions.text import jtrim
 
-# Largest row count a lookup side may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-# Row counts of lookup sides already checked in this process, by plan and input files.
-_CHECKED_ROWS: dict[tuple, int] = {}
-
-
-def _size_key(df: DataFrame) -> tuple:
-    plan_hash = df._jdf.queryExecution().analyzed().semanticHash()
-    return plan_hash, tuple(sorted(df.inputFiles()))
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    The count is taken on the lookup side itself, so the size bound is proven at run
-    time; a larger side is joined by shuffle instead. A count is reused for the same plan
-    over the same input files, so repeated jobs do not recount an unchanged dimension.
-    """
-    key = _size_key(df)
-    rows = _CHECKED_ROWS.get(key)
-    if rows is None:
-        rows = df.count()
-        _CHECKED_ROWS[key] = rows
-    return F.broadcast(df) if rows <= max_rows else df
-
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str, values: Sequence[str]) -> DataFrame:
     """One row per key: the values of the row with the greatest ``order`` (the later line wins)."""

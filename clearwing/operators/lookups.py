@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clearwing.functions.money import AMOUNT_TYPE
 from clearwing.functions.text import jtrim
-from clearwing.operators.dimensions import bounded_broadcast, label_list, latest_per_key, txn_code_dimension
+from clearwing.operators.dimensions import label_list, latest_per_key, txn_code_dimension
 
 
 def join_txn_code(clearing: DataFrame, txn_codes: DataFrame, amount_col: str = "amt_trans",
@@ -18,7 +18,7 @@ def join_txn_code(clearing: DataFrame, txn_codes: DataFrame, amount_col: str = "
     compared with the stored code table as is. An unknown code zeroes the amount and leaves
     the labels empty; ``tran_code_matched`` makes that loss visible.
     """
-    codes = bounded_broadcast(
+    codes = (
         txn_code_dimension(txn_codes).select(
             F.col("message_type").alias("_mt"),
             F.col("proc_prefix").alias("_pp"),
@@ -67,7 +67,7 @@ def join_brand_fee(clearing: DataFrame, folder_fees: DataFrame, folder_cols) ->
 
 def join_label(df: DataFrame, code_col: str, labels: DataFrame, out_col: str, fallback_to_code: bool) -> DataFrame:
     """Left-join a ``(code, label)`` list on ``code_col``; a miss gives the code itself or ``""``."""
-    dim = bounded_broadcast(labels.select(F.col("code").alias("_lc"), F.col("label").alias("_ll")))
+    dim = labels.select(F.col("code").alias("_lc"), F.col("label").alias("_ll"))
     joined = df.join(dim, df[code_col] == dim["_lc"], "left")
     fallback = F.col(code_col) if fallback_to_code else F.lit("")
     return joined.withColumn(out_col, F.coalesce(F.col("_ll"), fallback)).drop("_lc", "_ll")

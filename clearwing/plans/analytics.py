@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from clearwing.functions.money import AMOUNT_TYPE, TOTAL_TYPE
 from clearwing.operators.bins import match_card_bins
-from clearwing.operators.dimensions import bounded_broadcast
 from clearwing.operators.lookups import bank_directory
 
 
@@ -62,7 +61,7 @@ def issuer_volume(stored: DataFrame, card_bins: DataFrame, code_labels: DataFram
         F.count(F.lit(1)).alias("n"), F.sum("amt_trans").alias("amt"))
     bins = match_card_bins(per_card.select("card"), card_bins).select("card", "bank_code")
     joined = per_card.join(bins, "card", "left").withColumn("bank_code", F.coalesce("bank_code", F.lit("")))
-    banks = bounded_broadcast(bank_directory(code_labels).select(F.col("code").alias("_bc"), F.col("label").alias("_bn")))
+    banks = bank_directory(code_labels).select(F.col("code").alias("_bc"), F.col("label").alias("_bn"))
     per_bank = joined.groupBy("bank_code").agg(
         F.sum("n").cast("bigint").alias("txn_count"),
         F.sum("amt").cast(TOTAL_TYPE).alias("amount_total"),
@@ -118,7 +117,7 @@ def velocity_alerts(stored: DataFrame, span_seconds: int = VELOCITY_SPAN_SECONDS
     as look-ahead data, so a window partition is one (card, bucket) pair. A card that
     carries a third of all rows is thereby split by time and never lands in one task.
     """
-    ts = F.unix_timestamp(F.concat(F.lit("2000"), F.col("transmsn_date_time")), "yyyyMMddHHmmss")
+    ts = F.unix_timestamp(F.try_to_timestamp(F.concat(F.lit("2000"), F.col("transmsn_date_time")), F.lit("yyyyMMddHHmmss")))
     rows = stored.select(F.col("primary_acct_num").alias("card"), F.col("transmsn_date_time").alias("t_text"),
                          ts.alias("t")).filter(F.col("t").isNotNull() & F.col("t_text").rlike(r"^\d{10}$"))
     bucket = F.floor(F.col("t") / span_seconds)

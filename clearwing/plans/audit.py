@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearwing.operators.dimensions import bounded_broadcast
 from clearwing.plans.clearing import clearing_records
 from clearwing.plans.disputes import dispute_records
 from clearwing.sources import delivery as D
@@ -55,11 +54,11 @@ def audit_delivery(t: Tables, kind: str) -> DataFrame:
     """Per delivery day with a chosen file: source, stored, rejected and duplicate counts, and status."""
     files = D.chosen_files(t.delivery_files, kind)
     lines = t.clearing_lines if kind == "clearing" else t.dispute_lines
-    source = lines.join(bounded_broadcast(files), "file_path").groupBy("day").agg(
+    source = lines.join(files, "file_path").groupBy("day").agg(
         F.count(F.lit(1)).alias("source_count"))
     result = clearing_records(t) if kind == "clearing" else dispute_records(t)
     stored = result.accepted.groupBy("day").agg(F.count(F.lit(1)).alias("stored_count"))
-    rejected = result.rejected.join(bounded_broadcast(files.select("file_path", "day")), "file_path").groupBy("day").agg(
+    rejected = result.rejected.join(files.select("file_path", "day"), "file_path").groupBy("day").agg(
         F.count(F.lit(1)).alias("rejected_count"))
     days = files.select("day").distinct()
     out = days.join(source, "day", "left").join(stored, "day", "left").join(rejected, "day", "left")

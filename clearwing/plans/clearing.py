@@ -21,7 +21,6 @@ from clearwing.operators.decode import (
     decode_brand_fee,
     decode_clearing,
 )
-from clearwing.operators.dimensions import bounded_broadcast
 from clearwing.operators.lookups import join_brand_fee, join_txn_code, latest_fee_per_folder
 from clearwing.sinks.keyed_store import keep_latest, upsert_keyed
 from clearwing.sources import delivery as D
@@ -36,7 +35,7 @@ STORE_COLUMNS = [
 
 def selected_journal_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Lines of the chosen files, tagged with their delivery day and institution."""
-    return lines.join(bounded_broadcast(files), "file_path", "inner")
+    return lines.join(files, "file_path", "inner")
 
 
 def folder_fees(fee_lines: DataFrame, delivery_files: DataFrame, day: str | None = None) -> DataFrame:
@@ -44,8 +43,8 @@ def folder_fees(fee_lines: DataFrame, delivery_files: DataFrame, day: str | None
     files = D.fee_files(delivery_files)
     if day is not None:
         files = files.filter(F.col("day") == day)
-    fees = decode_brand_fee(fee_lines.join(bounded_broadcast(files), "file_path", "inner")).accepted
-    fees = fees.join(bounded_broadcast(files.select("file_path", "day", "institution")), "file_path")
+    fees = decode_brand_fee(fee_lines.join(files, "file_path", "inner")).accepted
+    fees = fees.join(files.select("file_path", "day", "institution"), "file_path")
     return latest_fee_per_folder(fees, ["day", "institution"])
 
 
@@ -164,7 +163,7 @@ def duplicate_ids(t: Tables) -> DataFrame:
 def unmatched_fees(t: Tables) -> DataFrame:
     """Brand-fee records of non-empty fee files whose id matches no chosen clearing line of the same folder."""
     files = D.fee_files(t.delivery_files)
-    fees = decode_brand_fee(t.fee_lines.join(bounded_broadcast(files.select("file_path")), "file_path")).accepted
+    fees = decode_brand_fee(t.fee_lines.join(files.select("file_path"), "file_path")).accepted
     fees = fees.groupBy("file_path", "id").agg(F.max_by("alfee", "line_no").alias("alfee"))
     fees = fees.withColumn("folder", D.path_folder(F.col("file_path")))
     chosen = D.chosen_files(t.delivery_files, "clearing").select("file_path")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from clearwing.functions.text import jtrim
 from clearwing.operators.bins import match_card_bins
-from clearwing.operators.dimensions import bounded_broadcast
 from clearwing.operators.identity import (
     card_type_label,
     clean_name,
@@ -62,7 +61,7 @@ def consolidated_identities(staged: DataFrame, code_labels: DataFrame, sort: boo
     Distinct runs before the bank lookup, so equal rendered lines may repeat.
     """
     distinct = staged.select("bank", "card", "name", "license", "phone", "card_type").distinct()
-    banks = bounded_broadcast(bank_directory(code_labels).select(F.col("code").alias("_bc"), F.col("label").alias("_bn")))
+    banks = bank_directory(code_labels).select(F.col("code").alias("_bc"), F.col("label").alias("_bn"))
     named = distinct.join(banks, distinct["bank"] == banks["_bc"], "left")
     line = render_identity_line(
         F.coalesce(F.col("_bn"), F.lit("")), F.col("card"), F.col("name"), F.col("license"), F.col("phone"),

@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearwing.functions import layouts as L
-from clearwing.functions.protect import encrypt_compat, mask_account, redact_key
+from clearwing.functions.protect import encrypt_compat, mask_account, with_cipher_key
 from clearwing.functions.times import date_time_to_epoch_ms, date_to_epoch_ms
 from clearwing.operators.decode import Decoded, decode_settlement
-from clearwing.operators.dimensions import bounded_broadcast
 from clearwing.operators.lookups import settlement_dimension
 from clearwing.sinks.keyed_store import keep_latest, upsert_keyed
 from clearwing.sources.tables import Tables
@@ -67,10 +66,9 @@ def masked_accounts(decoded: DataFrame) -> DataFrame:
 
 
 def encrypted_columns(decoded: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
-    redact_key(decoded.sparkSession, key)
-    return decoded.select(
+    return with_cipher_key(decoded, key).select(
         "file_path", "line_no",
-        *[encrypt_compat(F.col(src), key).alias(out) for out, src in L.SETTLEMENT_ENCRYPTED_FIELDS.items()],
+        *[encrypt_compat(F.col(src), F.col("cipher_key")).alias(out) for out, src in L.SETTLEMENT_ENCRYPTED_FIELDS.items()],
     )
 
 
@@ -86,7 +84,7 @@ def enrich(decoded: DataFrame, settle_dims: DataFrame) -> DataFrame:
     """Add district, bank, merchant, settlement-institution and department names; ``""`` on any miss."""
     out = decoded
     for i, (col_name, key_field, dim, value_col) in enumerate(SETTLEMENT_LOOKUPS):
-        dim_df = bounded_broadcast(
+        dim_df = (
             settlement_dimension(settle_dims, dim, value_col).select(
                 F.col("code").alias(f"_k{i}"), F.col("value").alias(f"_v{i}")
             )
@@ -108,7 +106,7 @@ def settlement_id(decoded: DataFrame) -> Column:
 
 def term_id(col: Column) -> Column:
     """First 8 characters of the terminal id, ``""`` when missing."""
-    return F.when(col.isNull(), F.lit("")).otherwise(F.substring(col, 1, 8))
+    return F.when(is_missing(col), F.lit("")).otherwise(F.substring(col, 1, 8))
 
 
 def export_settlement_records(t: Tables, key: str = DEFAULT_KEY, zone: str = "UTC") -> Decoded:
@@ -117,8 +115,6 @@ def export_settlement_records(t: Tables, key: str = DEFAULT_KEY, zone: str = "UT
     Rows whose account date is missing or impossible, or whose numeric fields spell no
     number, are quarantined with a reason.
     """
-    spark = t.spark
-    redact_key(spark, key)
     decoded = decode_settlement(t.settlement_lines)
     dec = decoded.accepted
     esday = F.regexp_replace(F.substring(F.col("tfacctdt"), 1, 10), "-", "")
@@ -143,15 +139,15 @@ def export_settlement_records(t: Tables, key: str = DEFAULT_KEY, zone: str = "UT
         elif n in L.SETTLEMENT_MASKED_FIELDS:
             body.append(mask_account(c).alias(n))
         elif n in encrypted and encrypted[n] == n:
-            body.append(encrypt_compat(c, key).alias(n))
+            body.append(encrypt_compat(c, F.col("cipher_key")).alias(n))
         else:
             body.append(c)
-    accepted = tagged.filter(F.col("_reason").isNull()).select(
+    accepted = with_cipher_key(tagged.filter(F.col("_reason").isNull()), key).select(
         "file_path", "line_no",
         esday.alias("esday"),
         settlement_id(dec).alias("id"),
         *body,
-        encrypt_compat(F.col("tfcardno"), key).alias("encrypt_payer_card_no"),
+        encrypt_compat(F.col("tfcardno"), F.col("cipher_key")).alias("encrypt_payer_card_no"),
         F.lit("sett").alias("comefrom"),
         term_id(F.col("tftermid")).alias("ybs_term_id"),
     )

@@ -49,7 +49,7 @@ def backfill_clearing(spark: SparkSession, base_dir: str, store: str, progress:
             clearing_records(t, batch[0]).accepted
         overwrite_partitions(rows, store)
         written = spark.read.parquet(store).filter(F.col("day").isin(batch)).groupBy("day").count().collect()
-        counts = {r["day"]: r["count"] for r in written}
+        counts = {str(r["day"]): r["count"] for r in written}
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
         spark.createDataFrame([(d, counts.get(d, 0), stamp) for d in batch], PROGRESS_SCHEMA) \
             .write.mode("append").parquet(progress)

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clearwing.functions.text import java_split, jtrim
-from clearwing.operators.dimensions import bounded_broadcast
 
 
 def _numbered(df: DataFrame) -> DataFrame:
@@ -33,7 +32,7 @@ def _numbered(df: DataFrame) -> DataFrame:
     before = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(
         "file_path", "_block", "_first", "_offset")
-    joined = rows.join(bounded_broadcast(offsets), ["file_path", "_block"])
+    joined = rows.join(offsets, ["file_path", "_block"])
     return joined.withColumn("line_no", (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("bigint")).drop(
         "_block", "_mid", "_first", "_offset")
 
@@ -80,7 +79,7 @@ def read_manifest_inputs(spark: SparkSession, manifest_path: str) -> DataFrame:
     pairs = read_manifest(spark, manifest_path)
     inputs = [r[0] for r in pairs.select("input_path").distinct().collect()]
     lines = read_text_lines(spark, inputs)
-    labels = bounded_broadcast(pairs.select(bare_path(F.col("input_path")).alias("_path"),
+    labels = (pairs.select(bare_path(F.col("input_path")).alias("_path"),
                                             F.col("output_path").alias("batch")))
     return lines.withColumn("_path", bare_path(F.col("file_path"))).join(labels, "_path").drop("_path")
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from clearwing.functions.money import digits_amount, plain_amount
-from clearwing.functions.protect import decrypt_compat, encrypt_compat, mask_account, redact_key
+from clearwing.functions.protect import decrypt_compat, encrypt_compat, mask_account, with_cipher_key
 from clearwing.functions.text import java_split, jtrim
 from clearwing.functions.times import date_time_to_epoch_ms, date_to_epoch_ms
 
@@ -43,9 +43,11 @@ def test_cipher_vectors_and_round_trip(spark):
     assert back == vals
 
 
-def test_key_is_redacted_from_plans(spark):
-    redact_key(spark, KEY)
-    df = spark.createDataFrame([("x",)], "v string").select(encrypt_compat(F.col("v"), KEY).alias("c"))
+def test_key_is_kept_out_of_plans(spark):
+    df = with_cipher_key(spark.createDataFrame([("x",)], "v string"), KEY).select(
+        encrypt_compat(F.col("v"), F.col("cipher_key")).alias("c"), encrypt_compat(F.col("v"), KEY).alias("same"))
+    assert df.filter("c = same").count() == 1
+    df = df.select("c")
     plan = df._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     assert KEY not in plan
