@@ -3,8 +3,8 @@
 A text is the set of its n-word shingles. Two sets of similarity t or more share a shingle among the
 first ``n - ceil(t n) + 1`` of each, in any order of shingles that is common to all sets; taking rare
 ones first makes such meetings rare. Candidates that meet there must also pass filters on their sizes,
-on the places where they meet, and on how their shingles spread over classes, before the sets are
-compared, once per pair.
+on the places where they meet, and on how many classes hold an odd number of shingles in one of them only
+(each such class has a shingle that they don't share), before the sets are compared, once per pair.
 
 Texts with equal sets are compared once for all of them. Within a large group of near copies most
 pairs need no comparison, since other links already connect them: at first the texts that share a shingle
@@ -25,7 +25,7 @@ from clearwing.llm.bytes import CODES, mixed, portions, stored, text_bytes
 from clearwing.operators.components import connected_components
 
 RANK_BITS = 18  # shingles are counted in 2**18 classes
-SPREAD = 128  # classes of the last filter
+SPREAD = 2048  # classes of the last filter, a bit for each
 TILE, FEW = 1024, 64  # sets compared at once; sets of a shingle that are compared without the last filter at first
 
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -81,13 +81,15 @@ def set_key(shingles: np.ndarray) -> int:
 
 
 def _spread(shingles: np.ndarray) -> list[int]:
-    return np.bincount((shingles & np.uint64(SPREAD - 1)).astype(np.int64), minlength=SPREAD).tolist()
+    """For each class whether it has an odd number of shingles, as bits of 64-bit integers."""
+    counts = np.bincount((shingles & np.uint64(SPREAD - 1)).astype(np.int64), minlength=SPREAD)
+    return np.packbits(counts.astype(np.uint8) & 1).view(np.int64).tolist()
 
 
 def _profiles(docs: DataFrame, words: int) -> DataFrame:
     """``(doc_id, text_set, size, spread)`` for each document, and rows with a slice of each task's shingle counts.
 
-    spread has how many shingles of the set are in each of some classes.
+    spread tells for each of some classes whether it has an odd number of the set's shingles.
     """
     slices = 1 << 6
 
@@ -98,7 +100,7 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
             sets = shingle_sets(batch.column("text"), words)
             counts += np.bincount((np.concatenate(sets) >> np.uint64(64 - RANK_BITS)).astype(np.int64), minlength=len(counts))
             rows = [batch.column("doc_id"), pa.array([set_key(s) for s in sets], pa.int64()),
-                    pa.array([len(s) for s in sets], pa.int64()), pa.array([_spread(s) for s in sets], pa.list_(pa.int32())),
+                    pa.array([len(s) for s in sets], pa.int64()), pa.array([_spread(s) for s in sets], pa.list_(pa.int64())),
                     pa.nulls(len(sets), pa.int32()),
                     pa.nulls(len(sets), pa.list_(pa.int64()))]
             schema = pa.schema(list(zip(("doc_id", "text_set", "size", "spread", "part", "counts"), [r.type for r in rows])))
@@ -109,7 +111,7 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
                                               pa.array(counts.reshape(slices, -1).tolist(), pa.list_(pa.int64()))], schema=schema)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(profile, f"doc_id {kind}, text_set bigint, size bigint, spread array<int>, part int, counts array<bigint>")
+    return docs.mapInArrow(profile, f"doc_id {kind}, text_set bigint, size bigint, spread array<bigint>, part int, counts array<bigint>")
 
 
 def _rare_first(profiles: DataFrame) -> np.ndarray:
@@ -152,7 +154,7 @@ def similar_texts(docs: DataFrame, percent: int = 75, words: int = 5, id_column:
     own = profiles.filter("part is null").select("doc_id", "text_set", F.col("size").alias("n_shingles"))
 
     postings = _shared_postings(docs, words, percent, ranks)
-    spreads = stored(profiles.filter("part is null and size > 0").select("text_set", "spread").dropDuplicates(["text_set"]),
+    spreads = stored(profiles.filter("part is null and size > 0").select("text_set", "size", "spread").dropDuplicates(["text_set"]),
                      "shingle-spreads")
     links = _links(docs, postings, spreads, words, percent)
     groups = connected_components(links).select(F.col("node").alias("text_set"), F.col("component").alias("group"))
@@ -232,8 +234,8 @@ def _other_pairs(members: DataFrame, spreads: DataFrame, percent: int) -> DataFr
     mixed = members.withColumn("low", F.min("group").over(same)).withColumn("high", F.max("group").over(same)).withColumn(
         "n", F.count("*").over(same)).withColumn("one", F.min(F.struct("text_set", "group")).over(same)["group"])
     mixed = mixed.filter("low < high").withColumn("tiles", F.ceil(F.col("n") / TILE))
-    large = mixed.filter(F.col("n") > FEW).join(spreads, "text_set")
-    rows = mixed.filter(F.col("n") <= FEW).withColumn("spread", F.lit(None).cast("array<int>")).unionByName(large)
+    large = mixed.filter(F.col("n") > FEW).join(spreads.drop("size"), "text_set")
+    rows = mixed.filter(F.col("n") <= FEW).withColumn("spread", F.lit(None).cast("array<bigint>")).unionByName(large)
     own = F.pmod(F.xxhash64("text_set"), "tiles").alias("own")
     rows = rows.select("*", own, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1)).alias("other"))
     columns = ["shingle", "text_set", "size", "place", "group", "spread"]
@@ -265,14 +267,15 @@ def _tile_pairs(rows: pa.Table, starts: np.ndarray, percent: int) -> Iterator[pa
         xs, ys = begin + np.flatnonzero(side), begin + np.flatnonzero(~side)
         spread = None
         if len(ys) and rows["spread"][begin].is_valid:
-            spread = rows["spread"].slice(begin, end - begin).combine_chunks().flatten().to_numpy().reshape(-1, SPREAD).astype(np.int32)
+            spread = rows["spread"].slice(begin, end - begin).combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, SPREAD // 64)
         for x in xs.tolist():
             need = -(-percent * (size[x].astype(np.int64) + size[ys]) // (100 + percent))
             fits = ((group[ys] != group[x]) & (100 * np.minimum(size[x], size[ys]) >= percent * np.maximum(size[x], size[ys]))
                     & (np.minimum(size[x] - place[x], size[ys] - place[ys]) + np.minimum(place[x], place[ys]) >= need))
             if spread is not None and fits.any():
                 near = np.flatnonzero(fits)
-                fits[near] = np.minimum(spread[ys[near] - begin], spread[x - begin]).sum(1) >= need[near]
+                apart = np.bitwise_count(spread[ys[near] - begin] ^ spread[x - begin]).sum(1, dtype=np.int64)
+                fits[near] = size[x].astype(np.int64) + size[ys[near]] - apart >= 2 * need[near]
             if fits.any():
                 other = text_set[ys[fits]]
                 found.append((np.minimum(other, text_set[x]), np.maximum(other, text_set[x]), need[fits]))
@@ -283,11 +286,14 @@ def _tile_pairs(rows: pa.Table, starts: np.ndarray, percent: int) -> Iterator[pa
 
 
 def _near(pairs: DataFrame, spreads: DataFrame) -> DataFrame:
-    """The pairs that can share enough shingles, given how many each has in every class."""
-    both = pairs.join(spreads.select(F.col("text_set").alias("a"), F.col("spread").alias("sa")), "a").join(
-        spreads.select(F.col("text_set").alias("b"), F.col("spread").alias("sb")), "b")
-    most = F.aggregate(F.zip_with("sa", "sb", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
-    return both.filter(most >= F.col("need")).select("a", "b", "need")
+    """The pairs that can share enough shingles, given the classes in which they differ."""
+    def side(name: str) -> DataFrame:
+        return spreads.select(F.col("text_set").alias(name), F.struct("size", "spread").alias("of " + name))
+
+    apart = F.aggregate(F.zip_with("of a.spread", "of b.spread", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
+                        lambda total, n: total + n)
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    return both.filter(F.col("of a.size") + F.col("of b.size") - apart >= 2 * F.col("need")).select("a", "b", "need")
 
 
 def _candidate_sets(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:

@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,9 +36,22 @@ def shingles(text):
     return frozenset(tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))) if words else frozenset()
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_similar_texts_match_all_pairs(spark, seed):
-    rows = near_copies(seed) + ODD
+def drifting_copies(seed):
+    """Copies that change a little each time, so that only some pairs of the group are similar."""
+    rng = random.Random(seed)
+    words = [str(rng.random()) for _ in range(150)]
+    rows = []
+    for number in range(40):
+        words[rng.randrange(150)] = words[rng.randrange(150)] = str(rng.random())
+        rows.append((100 + rng.randrange(10**6), " ".join(words)))
+    return rows
+
+
+@pytest.mark.parametrize("make, seed, few, tile", [(near_copies, 1, 64, 1024), (near_copies, 2, 64, 1024), (drifting_copies, 5, 1, 7)])
+def test_similar_texts_match_all_pairs(spark, monkeypatch, make, seed, few, tile):
+    monkeypatch.setattr(similar_texts, "FEW", few)
+    monkeypatch.setattr(similar_texts, "TILE", tile)
+    rows = make(seed) + ODD
     sets = [shingles(t) for _, t in rows]
     group = list(range(len(rows)))
     for a in range(len(rows)):
@@ -48,6 +63,21 @@ def test_similar_texts_match_all_pairs(spark, seed):
     assert sorted(map(tuple, similar_texts.similar_texts(documents(spark, rows)).collect()), key=str) == want
 
 
+def test_class_filter_keeps_all_similar_sets():
+    rng = np.random.default_rng(6)
+    common = rng.integers(0, 1 << 63, 300, np.uint64)
+    sets = [np.unique(np.concatenate([common[:rng.integers(200, 300)], rng.integers(0, 1 << 63, 30, np.uint64)])) for _ in range(60)]
+    n = len(sets)
+    columns = {"text_set": range(n), "size": [len(s) for s in sets], "place": [0] * n, "group": range(n),
+               "spread": [similar_texts._spread(s) for s in sets]}
+    sides = [pa.table(columns | {"first": [first] * n}) for first in (True, False)]
+    found = similar_texts._tile_pairs(pa.concat_tables(sides), np.array([0, 2 * n]), 75)
+    pairs = {(r["a"], r["b"]) for batch in found for r in batch.to_pylist()}
+    similar = {(a, b) for b in range(n) for a in range(b)
+               if 100 * len(np.intersect1d(sets[a], sets[b])) >= 75 * len(np.union1d(sets[a], sets[b]))}
+    assert similar and similar <= pairs and len(pairs) < n * (n - 1) / 2
+
+
 def test_one_of_each_keeps_columns_and_rows_without_id(spark):
     docs = documents(spark, [(3, "a b c d e f"), (1, "A b c d e f"), (1, "A b c d e f"), (None, "a b c d e f"), (7, None)])
     kept = similar_texts.one_of_each(docs)
