@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clearwing.operators.decode import DISPUTE_COLUMNS, Decoded, decode_dispute
 from clearwing.plans.clearing import selected_journal_lines
-from clearwing.sinks.keyed_store import keep_latest, upsert_keyed
+from clearwing.sinks.keyed_store import keep_latest, overwrite_partitions, upsert_keyed
 from clearwing.sources import delivery as D
 from clearwing.sources.tables import Tables
 
@@ -41,6 +41,12 @@ def load_dispute_rows(t: Tables) -> DataFrame:
     return dispute_records(t).accepted.select(*STORE_COLUMNS)
 
 
-def load_dispute_day(spark: SparkSession, base_dir: str, store: str, day: str) -> list[str]:
-    """Load one delivery day of disputes into the store; reloading a day changes nothing."""
-    return upsert_keyed(spark, dispute_records(Tables(spark, base_dir), day).accepted, store)
+def load_dispute_day(spark: SparkSession, base_dir: str, store: str, day: str, quarantine: str | None = None) -> list[str]:
+    """Load one delivery day of disputes into the store; reloading a day changes nothing.
+
+    Rejected records go to the folder ``quarantine``, by day, with the reason and their length in bytes.
+    """
+    result = dispute_records(Tables(spark, base_dir), day)
+    if quarantine:
+        overwrite_partitions(result.rejected.withColumn("day", F.lit(day)), quarantine, ["day"])
+    return upsert_keyed(spark, result.accepted, store)

@@ -55,6 +55,19 @@ def test_one_day_dispute_load_is_idempotent(spark, sf0001, scratch):
     assert len(first) == rows.filter(F.col("day") == day).count()
 
 
+def test_one_day_dispute_load_keeps_rejected_records(spark, sf001, scratch):
+    t = Tables(spark, sf001)
+    files = DS.D.chosen_files(t.delivery_files, "dispute")
+    per_day = DS.dispute_records(t).rejected.join(files, "file_path").groupBy("day").count()
+    day, number = per_day.orderBy(F.desc("count"), "day").first()
+    quarantine = os.path.join(scratch, "rejected disputes")
+    for _ in range(2):
+        DS.load_dispute_day(spark, sf001, os.path.join(scratch, "disputes"), day, quarantine)
+        rejected = spark.read.parquet(quarantine)
+        assert rejected.count() == number
+        assert rejected.filter("reason is null or length is null").count() == 0
+
+
 def test_identity_list_is_sorted_by_name(spark, sf0001, scratch):
     t = Tables(spark, sf0001)
     out = os.path.join(scratch, "list")
