@@ -48,15 +48,16 @@ def ids_crc32(ids: Column) -> Column:
 
 def pack_training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as training sequences of at most 4096 tokens, none of them padded."""
-    return packed_pieces(table(spark, folder, "documents"))
+    packed = packed_pieces(table(spark, folder, "documents"))
+    return packed.select("doc_id", "start", F.size("ids").cast("bigint").alias("length"), ids_crc32(F.col("ids")).alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", F.lit(0).cast("bigint").alias("offset"), "bucket")
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
+    """The training sequences themselves: one row per piece, with its token ids."""
     tokenizer = tokenizer_file("word_bpe_49k.json").decode()
     packed = packing.pack_documents(docs.select("doc_id", "text"), tokenizer, end_id=2, longest=4096)
-    return packed.select("doc_id", "piece.start", F.size("piece.ids").cast("bigint").alias("length"),
-                         ids_crc32(F.col("piece.ids")).alias("ids_crc32"), "piece.doc_tokens", "piece.sequence_id",
-                         F.lit(0).cast("bigint").alias("offset"), "piece.bucket")
+    return packed.select("doc_id", "piece.*")
 
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from clearwing.llm import byte_bpe, jobs, nearest_vectors, packing, similar_vectors, token_counts
 
 PARTS = ["the", " ", "  ", "\n", " a", "'s", "é", "12", "!", "\x1c", "\x85", "中文", "œuvre", "🎉", " Word", "ß", "½", "é"]
@@ -45,6 +46,15 @@ def test_packed_pieces_cover_each_text_once(spark):
         assert all(ids[r["start"]] == r["ids"][0] for r in own)
 
 
+def test_pipeline_ends_with_all_token_ids(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = [*made_up(4, 5, 300), None]
+    rows = corpus_pipeline.pack(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), "").collect()
+    for i, text in enumerate(texts):
+        ids = [n for r in sorted(rows, key=lambda r: r["start"]) if r["doc_id"] == i for n in r["ids"]]
+        assert ids == tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
+
+
 def test_counts_follow_edits():
     encoding = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, special_tokens={}, mergeable_ranks=byte_bpe.read_ranks(
         jobs.tokenizer_file("byte_bpe_multi_50k.tiktoken")))
