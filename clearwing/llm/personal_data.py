@@ -107,8 +107,8 @@ def _matches(text: Column, kind: str, pattern: str, strict: bool) -> Column:
 
 
 def _apart(wide: Column, strict: Column) -> Column:
-    """The wide spans that overlap no strict one."""
-    return F.filter(wide, lambda w: ~F.exists(strict, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
+    """The wide spans that reach beyond every strict one."""
+    return F.filter(wide, lambda w: ~F.exists(strict, lambda s: (s["start"] <= w["start"]) & (w["end"] <= s["end"])))
 
 
 def reliabilities(counts: list[tuple[tuple, int]], rounds: int = 50) -> dict[tuple, float]:
@@ -187,13 +187,17 @@ def personal_data(docs: DataFrame, text_column: str = "text") -> Column:
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in angle brackets; of overlapping spans the first counts."""
-    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    """The text with its spans replaced by their kinds in angle brackets.
+
+    Spans that overlap are replaced as one, named after the first and, of those that start together, the longest.
+    """
+    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("before"), s["end"].alias("end"), s["kind"].alias("kind"))))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def add(done: Column, s: Column) -> Column:
         part = F.concat(done["text"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit("<"), s["kind"], F.lit(">"))
-        return F.when(s["start"] < done["at"], done).otherwise(F.struct(s["end"].alias("at"), part.alias("text")))
+        return F.struct(F.greatest(done["at"], s["end"]).alias("at"),
+                        F.when(s["start"] < done["at"], done["text"]).otherwise(part).alias("text"))
 
     return F.when(F.size(spans) > 0, F.aggregate(ordered, start, add, lambda done: F.concat(
         done["text"], F.substring(text, done["at"] + 1, F.length(text))))).otherwise(text)

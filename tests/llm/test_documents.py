@@ -157,6 +157,14 @@ def test_masking(spark):
         "Write to <email> or <phone>.", "Nothing 12 here", None]
 
 
+def test_masking_covers_overlapping_spans(spark):
+    # Made up for the test, as are the credentials.
+    docs = documents(spark, [(1, "Call +1 555 123 4567john@x.com now"), (2, "Log in: password=1.2.3.4:tail99!x then"), (3, "1.2.3.4@x.com")])
+    masked = personal_data.masked(F.col("text"), personal_data._proposed(F.col("text"))).alias("masked")
+    assert [r["masked"] for r in docs.select("doc_id", masked).sort("doc_id").collect()] == [
+        "Call <phone> now", "Log in: <secret> then", "<email>"]
+
+
 def test_language_and_quality_on_held_out_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
