@@ -30,7 +30,7 @@ STRICT = {
 #: Wider patterns.
 WIDE = {
     "phone": r"(?<![0-9+().-])(?<![0-9+().-] )\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9.-])",
-    "secret": r"(?i)\b(?:password|passwd|token|secret|api_?key)\b ?[=:] ?\"?[^\s\"]{6,200}|\bAKIA[0-9A-Z]{16}\b",
+    "secret": r"(?i)\b(?:password|passwd|token|secret|api_?key)\b ?[=:] ?\"?[^\s\"]{6,}+|\bAKIA[0-9A-Z]{16}\b",
 }
 KINDS = ["email", "ip", "card", "phone", "secret"]
 

@@ -165,6 +165,13 @@ def test_masking_covers_overlapping_spans(spark):
         "Call <phone> now", "Log in: <secret> then", "<email>"]
 
 
+def test_long_credentials_are_found_whole(spark):
+    # The credential is made up for the test.
+    docs = documents(spark, [(1, f"see token={'eyJ0Zb7.' * 5000} end")])
+    spans = docs.select(personal_data._proposed(F.col("text"))).first()[0]
+    assert [(s["kind"], s["start"], s["end"]) for s in spans] == [("secret", 4, 40010)]
+
+
 def test_language_and_quality_on_held_out_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
