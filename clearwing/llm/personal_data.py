@@ -2,10 +2,11 @@
 
 Patterns propose spans. Those of the four strict kinds (e-mail address, IP address, payment card, phone
 number with country code) are always reported. Wider patterns propose more: phone numbers without
-country code, and credentials. Labelers vote on every proposed span by its form, by word lists and by the
-words before it, or abstain. Expectation-maximisation over the counts of all vote patterns estimates how
-reliable each labeler is, without any labelled data; the resulting probabilities train a naive Bayes
-classifier on the spans' own features, and it decides which of the wider spans are reported.
+country code, and credentials. Labelers vote on every proposed span by its form, by lists of what is in use
+and by the words before it, or abstain; so they do on strict matches that turn out invalid, which are never
+reported but show what false spans look like. Expectation-maximisation over the counts of all vote patterns
+estimates how reliable each labeler is, without any labelled data; the resulting probabilities train a
+classifier on each span's features and evidence, and it decides which of the wider spans are reported.
 
 Everything is DataFrame expressions. What reaches the driver is one row for each combination of votes and
 for each feature value, whatever the number of texts.
@@ -13,9 +14,9 @@ for each feature value, whatever the number of texts.
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,13 +35,58 @@ WIDE = {
 }
 KINDS = ["email", "ip", "card", "phone", "secret"]
 
-CUES = r"(?i)\b(?:call|phone|tel|mobile|fax|mail|contact|card|visa|login|user|address|server|host)\b[^\n]*$"
-OTHER_CUES = r"(?i)\b(?:version|isbn|page|figure|table|section|chapter|part no|model|example)\b[^\n]*$"
-LISTED = r"(?i)\.(?:com|org|net|edu|gov|de|fr|es|uk|io)$|^password|^passwd|^token|^AKIA|^secret|^api|^\+|^4|^5[1-5]|^3[47]"
+_OTHER = r"\b(?:version|isbn|page|figure|table|section|chapter|part|model|example|serial|sku|order|invoice|tracking|ticket)\b"
+#: Words before a span, on its line, that speak for personal data; the nearest one counts.
+CUES = r"(?i)\b(?:call|phone|tel|mobile|fax|mail|contact|card|visa|login|user|address|server|host)\b(?!.*" + _OTHER + r")[^\n]*$"
+OTHER_CUES = f"(?i){_OTHER}[^\\n]*$"
+
+_DOMAINS = """com org net edu gov mil int info biz name pro app dev online site shop xyz tech cloud ac ad ae af ag ai al am ao aq ar
+as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz ca cc cd cf cg ch ci ck cl cm cn co cr cu cv cw cx cy
+cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gd ge gf gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr
+ht hu id ie il im in io iq ir is it je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc li lk lr ls lt lu lv ly ma mc md me
+mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne nf ng ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps
+pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sk sl sm sn so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr
+tt tv tw tz ua ug uk us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw"""
+_AREAS = """201-210 212-220 223-229 231 234-236 239 240 242 246 248-254 256 257 260 262-264 267-270 272 274 276 279 281 283 284 289
+301-310 312-321 323-327 329-332 334 336 337 339-341 343 345-347 350-354 357 360 361 363-365 367-369 380 382 385 386 401-410
+412-419 423-425 428 430-432 434-438 440-443 445 447 448 450 457 458 463 464 468-470 472-475 478-480 484 501-510 512-520 530
+531 534 539-541 548 551 557 559 561-564 567 570-575 579-582 584-587 601-610 612-621 623 624 626 628-631 636 639-641 645-647
+649-651 656-662 664 667 669-672 678-684 686 689 701-709 712-721 724-728 730-732 734 737 738 740 742 743 747 753 754 757 758
+760 762 763 765 767 769-775 778-782 784-787 800-810 812-821 825 826 828-833 835 837-840 843-845 847-850 854-870 872 873
+876-879 888 901-910 912-920 925 928-931 934 936-943 945 947-949 951 952 954 956 959 970-973 975 978-980 983-986 989"""
+_COUNTRIES = (r"1|7|2(?:[07]|1[1-368]|[2-6]|9[01789])|3(?:[0-469]|5|7[0-8]|8[0-35-79])|4(?:[013-9]|2[013])|5|6(?:[0-6]|7[02-9]|8[0-35-9]|9[0-2])"
+              r"|8(?:[1246]|5[02356]|8[06]|[07]0)|9(?:[0-58]|6[0-8]|7[0-79]|9[2-68])")
+
+
+def _numbers(ranges: str) -> str:
+    """All numbers of a list of numbers and ranges, as alternatives of a pattern."""
+    ends = [(part.split("-")[0], part.split("-")[-1]) for part in ranges.split()]
+    return "|".join(str(n) for first, last in ends for n in range(int(first), int(last) + 1))
+
+
+#: By source of a span, what speaks for it and against it: domains, issuers, country and area codes in use, addresses
+#: in public or private networks, and the marks of known credentials and of placeholders.
+LISTED = {
+    "email": (rf"(?i)\.(?:{'|'.join(_DOMAINS.split())})$", ""),
+    "ip": (r"^0*(?!127\.)(?:[1-9][0-9]?|1[0-9][0-9]|2[01][0-9]|22[0-3])\.", ""),
+    "card": (r"^(?:4|5[1-5]|2[2-7]|3[04-9]|6[0245])", ""),
+    "phone": (rf"^\+(?:{_COUNTRIES})", ""),
+    "wide phone": (rf"^\(?(?:{_numbers(_AREAS)})", ""),
+    "wide secret": (r"AKIA[0-9A-Z]{16}|gh[opsu]_|\bsk-|\bxox[abp]-|\bAIza|\beyJ",
+                    r"(?i)[=:] ?\"?(?:[<$%{\[]|your|example|change|placeholder|required|invalid|incorrect|expired|string|none\b|null\b|x{4}|\*{4})"),
+}
+#: What wide spans look like when they are well formed: numbers that can be dialled, and values unlike a plain word.
+FORMS = {
+    "wide phone": r"^\(?[2-9][0-8][0-9]\)?[ .-][2-9](?!11)[0-9]{2}",
+    "wide secret": r"[=:] ?+\"?+(?:.*[0-9]|.*[^\p{L}0-9/'-].*\p{L}|.*\p{Ll}\p{Lu})|^AKIA",
+}
 VOTES = ["form", "list", "context", "mix"]
-FEATURES = ["kind", "size", "digits", "before"]
+FEATURES = ["size", "digits", "before", "form", "list", "context"]
+#: For each labeler, the chance of a vote for personal data on such data and on anything else, before any is counted.
+#: Plain words seldom look like a credential, but many numbers look like one that can be dialled.
+EXPECTED = {"form": (0.97, 0.6), "list": (0.95, 0.4), "context": (0.97, 0.1), "mix": (0.97, 0.9), "form of wide secret": (0.97, 0.15)}
 
-_SPAN = ("array<struct<kind:string,start:int,end:int,strict:boolean,form:int,list:int,context:int,mix:int,"
+_SPAN = ("array<struct<kind:string,start:int,end:int,strict:boolean,source:string,form:int,list:int,context:int,mix:int,"
          "size:string,digits:string,before:string>>")
 
 
@@ -74,17 +120,25 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _matches(text: Column, kind: str, pattern: str, strict: bool) -> Column:
-    """All matches as spans, with votes and features. Offsets count characters."""
+    """All matches as spans, with votes and features. Offsets count characters.
+
+    Numbers with too few or too many digits for a payment card, as most are, are left out.
+    """
+    source = kind if strict else f"wide {kind}"
+    known, other = LISTED[source]
+
     def span(gap: Column, value: Column, start: Column) -> Column:
         before = F.right(gap, F.lit(60))
         size, digits = F.length(value), F.length(_digits(value))
         return F.struct(
             F.lit(kind).alias("kind"), start.cast("int").alias("start"), (start + size).cast("int").alias("end"),
             (_valid(kind, value) if strict else F.lit(False)).alias("strict"),
-            (_valid(kind, value).cast("int") if strict else F.lit(None).cast("int")).alias("form"),
-            F.when(value.rlike(LISTED), 1).alias("list"),
+            F.lit(source).alias("source"),
+            F.when(digits.between(13, 19) if kind == "card" else F.lit(True),
+                   (_valid(kind, value) if strict else value.rlike(FORMS[source])).cast("int")).alias("form"),
+            F.when(value.rlike(known), 1).when(value.rlike(other) if other else F.lit(True), 0).alias("list"),
             F.when(before.rlike(CUES), 1).when(before.rlike(OTHER_CUES), 0).alias("context"),
-            F.when(digits == 0, 0).when(F.length(F.regexp_replace(value, "(.)\\1{3,}", "")) < size / 2, 0).otherwise(1).alias("mix"),
+            F.when(F.length(F.regexp_replace(value, "(.)\\1{3,}", "")) < size / 2, 0).otherwise(1).alias("mix"),
             F.floor(F.least(size, F.lit(64)) / 4).cast("string").alias("size"),
             F.floor(4 * digits / size).cast("string").alias("digits"),
             F.when(F.length(before) == 0, "start").when(before.rlike(r"\s$"), "blank").otherwise("other").alias("before"))
@@ -103,55 +157,68 @@ def _matches(text: Column, kind: str, pattern: str, strict: bool) -> Column:
             F.array().cast(_SPAN))
 
     spans = _with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), located)
-    return F.filter(spans, lambda s: s["strict"]) if strict else spans
+    return F.filter(spans, lambda s: s["form"].isNotNull()) if kind == "card" else spans
 
 
 def _apart(wide: Column, strict: Column) -> Column:
-    """The wide spans that reach beyond every strict one."""
-    return F.filter(wide, lambda w: ~F.exists(strict, lambda s: (s["start"] <= w["start"]) & (w["end"] <= s["end"])))
+    """The wide spans that reach beyond every valid strict one."""
+    return F.filter(wide, lambda w: ~F.exists(strict, lambda s: s["strict"] & (s["start"] <= w["start"]) & (w["end"] <= s["end"])))
 
 
 def reliabilities(counts: list[tuple[tuple, int]], rounds: int = 50) -> dict[tuple, float]:
-    """Probability that a span is personal data, for each combination of kind and votes.
+    """Probability that a span is personal data, for each combination of source and votes.
 
     Two-class expectation-maximisation: a labeler has one chance to vote 1 on personal data and another on
-    anything else, and each kind of span its own share of personal data. Null votes say nothing.
+    anything else, and each source of spans its own share of personal data. Form and list are judged by source,
+    as each has its own patterns; context and mix over all sources. Null votes say nothing. What is expected of
+    a labeler weighs as much as all its votes, so that the classes keep their meaning.
     """
-    hit, false, share = defaultdict(lambda: 0.8), defaultdict(lambda: 0.3), defaultdict(lambda: 0.5)
-    chance: dict[tuple, float] = {}
+    cast = defaultdict(list)
+    for key, n in counts:
+        for name, vote in zip(VOTES, key[1:]):
+            if vote is not None:
+                cast[f"{name} of {key[0]}" if name in ("form", "list") else name].append((key, vote, n))
+    right = {labeler: EXPECTED.get(labeler, EXPECTED[labeler.split()[0]]) for labeler in cast}
+    expected, share, chance = dict(right), defaultdict(lambda: 0.5), {}
     for _ in range(rounds):
-        for (kind, *votes), _n in counts:
-            yes, no = share[kind], 1 - share[kind]
-            for labeler, vote in enumerate(votes):
-                if vote is not None:
-                    yes *= hit[labeler] if vote else 1 - hit[labeler]
-                    no *= false[labeler] if vote else 1 - false[labeler]
-            chance[kind, *votes] = yes / (yes + no)
-        for labeler in range(len(VOTES)):
-            voted = [(chance[key], key[1 + labeler], n) for key, n in counts if key[1 + labeler] is not None]
-            # One added vote on either side keeps the estimates away from 0 and 1.
-            hit[labeler] = (sum(p * v * n for p, v, n in voted) + 4) / (sum(p * n for p, _, n in voted) + 5)
-            false[labeler] = (sum((1 - p) * v * n for p, v, n in voted) + 1.5) / (sum((1 - p) * n for p, _, n in voted) + 5)
-        for kind in {key[0] for key, _ in counts}:
-            own = [(chance[key], n) for key, n in counts if key[0] == kind]
-            share[kind] = (sum(p * n for p, n in own) + 1) / (sum(n for _, n in own) + 2)
+        odds = {key: share[key[0]] / (1 - share[key[0]]) for key, _ in counts}
+        for labeler, votes in cast.items():
+            hit, false = right[labeler]
+            for key, vote, _ in votes:
+                odds[key] *= hit / false if vote else (1 - hit) / (1 - false)
+        chance = {key: x / (1 + x) for key, x in odds.items()}
+        for labeler, votes in cast.items():
+            weight, yes = sum(n for *_, n in votes) + 1, sum(chance[key] * n for key, _, n in votes)
+            hits = sum(chance[key] * vote * n for key, vote, n in votes)
+            right[labeler] = ((hits + weight * expected[labeler][0]) / (yes + weight),
+                              (sum(vote * n for _, vote, n in votes) - hits + weight * expected[labeler][1]) / (2 * weight - 1 - yes))
+        for source in {key[0] for key, _ in counts}:
+            own = [(chance[key], n) for key, n in counts if key[0] == source]
+            total = sum(n for _, n in own) + 1
+            share[source] = (sum(p * n for p, n in own) + total / 2) / (2 * total - 1)
     return chance
 
 
 def train_classifier(counts: list[dict]) -> dict[str, float]:
-    """Log odds by feature value, from the numbers of spans by votes and features and what their votes say."""
+    """Log odds by source and feature value, from the numbers of spans by votes and features and what their votes say.
+
+    Logistic regression, since much of the evidence comes together and would else count twice.
+    """
     votes: dict[tuple, int] = defaultdict(int)
     for r in counts:
-        votes[r["kind"], *[r[c] for c in VOTES]] += r["count"]
+        votes[r["source"], *[r[c] for c in VOTES]] += r["count"]
     chance = reliabilities(sorted(votes.items(), key=str))
-    yes, no = defaultdict(lambda: 0.5), defaultdict(lambda: 0.5)
-    for r in counts:
-        p = chance[r["kind"], *[r[c] for c in VOTES]]
-        for key in ["", *[f"{f}={r[f]}" for f in FEATURES]]:
-            yes[key] += p * r["count"]
-            no[key] += (1 - p) * r["count"]
-    base = math.log(yes[""] / no[""])
-    return {key: math.log(yes[key] / no[key]) - (base if key else 0) for key in list(yes) or [""]}
+    wanted = np.array([chance[r["source"], *[r[c] for c in VOTES]] for r in counts])
+    number = np.array([r["count"] for r in counts], float)
+    keys = [[r["source"], *[f"{r['source']} {f}={r[f]}" for f in FEATURES]] for r in counts]
+    names = sorted({"", *[key for own in keys for key in own]})
+    has = np.array([np.isin(names, own) for own in keys], float).reshape(-1, len(names))
+    # The curvature is never greater than this, so each step improves the fit.
+    step = np.linalg.inv(has.T @ (has * number[:, None]) / 4 + 0.1 * np.eye(len(names)))
+    odds = np.zeros(len(names))
+    for _ in range(300):
+        odds += step @ (has.T @ (number * (wanted - 1 / (1 + np.exp(-has @ odds)))) - 0.1 * odds)
+    return dict(zip(names, odds.tolist()))
 
 
 def _proposed(text: Column) -> Column:
@@ -170,14 +237,15 @@ def personal_data(docs: DataFrame, text_column: str = "text") -> Column:
     """
     spans = _proposed(F.coalesce(F.col(text_column), F.lit("")))
     each = docs.select(F.explode(spans).alias("s")).select("s.*")
-    odds = train_classifier([r.asDict() for r in each.groupBy("kind", *VOTES, *FEATURES[1:]).count().collect()])
+    odds = train_classifier([r.asDict() for r in each.groupBy("source", "size", "digits", "before", *VOTES).count().collect()])
     learnt = F.create_map(*[F.lit(x) for pair in odds.items() for x in pair])
 
     def reported(span: Column) -> Column:
-        score = F.lit(odds[""])
+        score = F.coalesce(learnt[span["source"]], F.lit(0.0))
         for feature in FEATURES:
-            score = score + F.coalesce(learnt[F.concat(F.lit(f"{feature}="), span[feature])], F.lit(0.0))
-        return span["strict"] | (score > 0)
+            value = F.coalesce(span[feature].cast("string"), F.lit("None"))
+            score = score + F.coalesce(learnt[F.concat(span["source"], F.lit(f" {feature}="), value)], F.lit(0.0))
+        return span["strict"] | (span["source"].startswith("wide") & (score > 0))
 
     order = F.create_map(*[F.lit(x) for pair in zip(KINDS, range(len(KINDS))) for x in pair])
     sortable = F.transform(F.filter(spans, reported), lambda s: F.struct(

@@ -160,7 +160,7 @@ def test_masking(spark):
 def test_masking_covers_overlapping_spans(spark):
     # Made up for the test, as are the credentials.
     docs = documents(spark, [(1, "Call +1 555 123 4567john@x.com now"), (2, "Log in: password=1.2.3.4:tail99!x then"), (3, "1.2.3.4@x.com")])
-    masked = personal_data.masked(F.col("text"), personal_data._proposed(F.col("text"))).alias("masked")
+    masked = personal_data.masked(F.col("text"), personal_data.personal_data(docs)).alias("masked")
     assert [r["masked"] for r in docs.select("doc_id", masked).sort("doc_id").collect()] == [
         "Call <phone> now", "Log in: <secret> then", "<email>"]
 
@@ -168,10 +168,19 @@ def test_masking_covers_overlapping_spans(spark):
 def test_long_credentials_are_found_whole(spark):
     # The credential is made up for the test.
     docs = documents(spark, [(1, f"see token={'eyJ0Zb7.' * 5000} end")])
-    spans = docs.select(personal_data._proposed(F.col("text"))).first()[0]
+    spans = docs.select(personal_data.personal_data(docs)).first()[0]
     assert [(s["kind"], s["start"], s["end"]) for s in spans] == [("secret", 4, 40010)]
 
 
+def test_same_number_is_judged_by_its_context(spark):
+    # All numbers and credentials are made up for the test.
+    texts = {"call 212 555 0100": 1, "part no 212 555 0100": 0, "call for part no 212 555 0100": 0, "see 212 555 0100": 1,
+             "see 000 111 0100": 0, "password: required": 0, "password=k9#Lm27xQ": 1, "card 4111 1111 1111 1112": 0, "+1 212 555 0100": 1}
+    docs = documents(spark, list(enumerate([*texts] * 5)))
+    found = docs.select("text", F.size(personal_data.personal_data(docs)).alias("n")).distinct().collect()
+    assert {r["text"]: r["n"] for r in found} == texts
+
+
 def test_language_and_quality_on_held_out_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
