@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,22 @@ BITS = 18  # features share 2**18 rows of weights
 STRETCH = 64
 PORTION = 1 << 21  # bytes of text handled at once
 
-_LETTER = np.array([chr(c).isalpha() or c >= 128 for c in range(256)])
+
+@cache
+def _letters() -> np.ndarray:
+    """Whether each Unicode character is a letter."""
+    return np.array([chr(c).isalpha() for c in range(0x110000)])
+
+
+def letters(data: np.ndarray) -> np.ndarray:
+    """Whether a letter starts at each byte of UTF-8 text."""
+    found = _letters()[:256][data] & (data < 128)
+    first = np.flatnonzero(data >= 0xC0)
+    a, b, c, d = np.concatenate([data, np.zeros(3, np.uint8)]).astype(np.int32)[first + np.arange(4)[:, None]]
+    b, c, d = b & 63, c & 63, d & 63
+    code = np.where(a < 0xE0, (a & 31) << 6 | b, np.where(a < 0xF0, (a & 15) << 12 | b << 6 | c, (a & 7) << 18 | b << 12 | c << 6 | d))
+    found[first] = _letters()[np.minimum(code, 0x10FFFF)]
+    return found
 
 
 @dataclass
@@ -189,5 +205,5 @@ def _shares(texts: pa.Array, chain: Chain) -> np.ndarray:
     likely, text, starts = word_languages(spaced, bounds + np.arange(len(bounds)), chain)
     if not len(starts):
         return np.zeros((len(texts), len(chain.languages)))
-    lettered = np.logical_or.reduceat(_LETTER[spaced], starts)
+    lettered = np.logical_or.reduceat(letters(spaced), starts)
     return np.stack([np.bincount(text, p * lettered, len(texts)) for p in likely.T], 1)

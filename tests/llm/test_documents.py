@@ -188,7 +188,7 @@ def test_language_and_quality_on_held_out_texts(spark, data_root):
     chain = language.fit_language(docs.filter(~held), sample=300)
     found = docs.filter(held).select("lang", language.text_language(docs, chain, F.col("text")).alias("found")).collect()
     assert sum(r["lang"] == r["found"]["language"] for r in found) > 0.98 * len(found)
-    odd = documents(spark, [(1, None), (2, "12 !?"), (3, "")])
+    odd = documents(spark, list(enumerate([None, "12 !?", "", "12 €", "…", "★★★", "🎉 👍🏽", "\u00a0", "½ ٣"])))
     assert {tuple(r[0]) for r in odd.select(language.text_language(odd, chain, F.col("text"))).collect()} == {("und", 0.0)}
 
     net = quality.fit_quality(docs, labels.filter(~held))
@@ -198,6 +198,13 @@ def test_language_and_quality_on_held_out_texts(spark, data_root):
     assert all(0 <= r[0] <= 1 for r in odd.select(quality.quality_score(net)).collect())
 
 
+def test_letters_of_all_scripts():
+    text = "aé€ ßΩ½日\u0301𝒳🎉٣ª_"
+    found = language.letters(np.frombuffer(text.encode(), np.uint8))
+    at = np.cumsum([0, *[len(c.encode()) for c in text[:-1]]])
+    assert found[at].tolist() == [c.isalpha() for c in text] and found.sum() == found[at].sum()
+
+
 def test_checksum_of_set_does_not_depend_on_order():
     import numpy as np
 
