@@ -14,7 +14,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearwing.llm import byte_bpe, language, nearest_vectors, packing, personal_data, quality, repeated_passages, similar_texts, similar_vectors, token_counts
+from clearwing.llm import (
+    byte_bpe,
+    language,
+    middle_filling,
+    nearest_vectors,
+    packing,
+    personal_data,
+    quality,
+    ranked_search,
+    repeated_passages,
+    similar_texts,
+    similar_vectors,
+    token_counts,
+    token_records,
+)
+from clearwing.session import scratch_path
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -137,3 +152,23 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_bytes"),
         F.col("repeats.removed").alias("n_removed"), F.col("repeats.spans").alias("n_spans"),
         F.sha2("repeats.kept", 256).alias("kept_sha256"))
+
+
+def store_token_records(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token ids in record files under the shared folder: what a read of these files gives back."""
+    index = token_records.write_token_records(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json").decode(), end_id=2,
+                                              folder=scratch_path(spark, "token-records"))
+    read = token_records.read_token_records(token_records.in_file_order(index))
+    return read.select("doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"), ids_crc32(F.col("ids")).alias("ids_crc32"))
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: its form, its parts' lengths, and checksums of the example and of the text restored from it."""
+    made = middle_filling.fill_in_middle(table(spark, folder, "documents"))
+    return made.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(middle_filling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return ranked_search.ranked_search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=50)

@@ -12,6 +12,8 @@ from array import array
 
 import numpy as np
 import regex
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 _WHITE = "\t-\r\x20\x85\xa0"
 _LATIN = [(c, unicodedata.category(chr(c))[0]) for c in range(256)]
@@ -88,6 +90,12 @@ class WordIds(dict):
                          ends[numbers], ends[numbers + 1])
 
 
+def model_ids(tokenizer: Tokenizer):
+    """A function that gives the ids of one word of a byte-level tokenizer, whose normalizing and splitting are done."""
+    spelled, model = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str, tokenizer.model
+    return lambda word: [token.id for part, _ in spelled(word) for token in model.tokenize(part)]
+
+
 def take_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """``values[starts[0]:ends[0]]``, then ``values[starts[1]:ends[1]]`` and so on, as one array."""
     lengths = ends - starts
