@@ -15,11 +15,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from clearwing.llm.wordpieces import Splitter, WordIds, is_latin
+from clearwing.llm.bytes import portions
+from clearwing.llm.wordpieces import Splitter, WordIds, is_latin, model_ids
 
-PIECES = "array<struct<start:bigint,ids:array<int>>>"
+PIECE = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("start", T.LongType()),
+                      T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("doc_tokens", T.LongType())])
+PORTION = 1 << 20  # bytes of text whose pieces are held at once
 
 
 def binary_lengths(tokens: int, longest: int) -> list[int]:
@@ -42,7 +46,7 @@ class LowercaseWords:
         if split["type"] != "Split" or not split["invert"]:
             raise ValueError("the tokenizer must keep the matches of one split pattern")
         self._words = Splitter(split["pattern"]["Regex"]).words
-        self._ids = WordIds(lambda word: self._tokenizer.encode(word, add_special_tokens=False).ids)
+        self._ids = WordIds(model_ids(self._tokenizer))
 
     def encode(self, text: str) -> np.ndarray:
         # Below U+0100 composing changes nothing and lower case is the same for any library.
@@ -57,34 +61,26 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, longest: int =
     ``piece`` is a struct: ``sequence_id`` (unique), ``bucket`` (base-two logarithm of the length),
     ``start`` (the document's tokens before it), ``ids``, and ``doc_tokens`` (the document's length).
     ``tokenizer`` is the content of a tokenizer file; every text is followed by ``end_id``. A null
-    or empty text gives one piece that holds only ``end_id``. Repeated rows are packed separately.
+    or empty text gives one piece that holds only ``end_id``. Repeated rows are packed separately. A
+    column of ``docs`` that is itself named ``piece`` is left out.
     """
     if longest & (longest - 1) or longest < 1:
         raise ValueError("longest must be a power of two")
+    kept = [c for c in docs.columns if c not in (text_column, "piece")]
 
-    @F.arrow_udf(PIECES)
-    def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = LowercaseWords(tokenizer)
-        for texts in batches:
-            ids, starts, lengths, rows = [], [], [], [0]
-            for text in texts:
-                ids += [words.encode(text.as_py() or ""), [end_id]]
-                own = binary_lengths(len(ids[-2]) + 1, longest)
-                lengths += own
-                starts += [0, *np.cumsum(own[:-1]).tolist()]
-                rows.append(len(lengths))
-            flat = np.concatenate([np.zeros(0, np.int32), *ids]).astype(np.int32)
-            each = pa.ListArray.from_arrays(np.cumsum([0, *lengths]).astype(np.int32), pa.array(flat))
-            yield pa.ListArray.from_arrays(np.array(rows, np.int32), pa.StructArray.from_arrays(
-                [pa.array(starts, pa.int64()), each], ["start", "ids"]))
-
-    kept = [F.col(f"`{c}`") for c in docs.columns if c != text_column]
-    cut = docs.select(*kept, pieces(F.col(text_column)).alias("piece"))
-    last = F.element_at("piece", -1)
-    total = (last["start"] + F.size(last["ids"])).alias("total")
-    each = cut.select(*kept, total, F.explode("piece").alias("piece"))
-    return each.select(*kept, F.struct(
-        F.monotonically_increasing_id().alias("sequence_id"),
-        F.log2(F.size("piece.ids")).cast("int").alias("bucket"),
-        F.col("piece.start").alias("start"), F.col("piece.ids").alias("ids"),
-        F.col("total").alias("doc_tokens")).alias("piece"))
+        for batch in portions(batches, text_column, PORTION):
+            found = [np.append(words.encode(text.as_py() or ""), end_id).astype(np.int32) for text in batch.column(text_column)]
+            own = [np.array(binary_lengths(len(ids), longest)) for ids in found]
+            row, lengths = np.repeat(np.arange(len(own)), [len(o) for o in own]), np.concatenate(own)
+            piece = pa.StructArray.from_arrays([
+                pa.array(np.log2(lengths).astype(np.int32)), pa.array(np.concatenate([np.cumsum(o) - o for o in own])),
+                pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(np.concatenate(found))),
+                pa.array(np.array([len(ids) for ids in found])[row])], PIECE.names)
+            yield pa.RecordBatch.from_arrays([*batch.select(kept).take(pa.array(row)).columns, piece], [*kept, "piece"])
+
+    # An Arrow map and not a column function: Spark runs it once, whatever is done with its result.
+    schema = T.StructType([docs.schema[c] for c in kept] + [T.StructField("piece", PIECE)])
+    cut = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text_column}`")).mapInArrow(pieces, schema)
+    return cut.withColumn("piece", F.struct(F.monotonically_increasing_id().alias("sequence_id"), "piece.*"))

@@ -13,7 +13,6 @@ from array import array
 import numpy as np
 import regex
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 _WHITE = "\t-\r\x20\x85\xa0"
 _LATIN = [(c, unicodedata.category(chr(c))[0]) for c in range(256)]
@@ -90,10 +89,15 @@ class WordIds(dict):
                          ends[numbers], ends[numbers + 1])
 
 
+#: Characters that stand for bytes in byte-level vocabularies: printable ones for themselves, U+0100 and up for the others in turn.
+_SPELLED = {b: b for b in (*range(33, 127), *range(161, 173), *range(174, 256))}
+_SPELLED |= {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _SPELLED)}
+
+
 def model_ids(tokenizer: Tokenizer):
     """A function that gives the ids of one word of a byte-level tokenizer, whose normalizing and splitting are done."""
-    spelled, model = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str, tokenizer.model
-    return lambda word: [token.id for part, _ in spelled(word) for token in model.tokenize(part)]
+    model = tokenizer.model
+    return lambda word: [token.id for token in model.tokenize(word.encode().decode("latin-1").translate(_SPELLED))]
 
 
 def take_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

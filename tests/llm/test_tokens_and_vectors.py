@@ -46,6 +46,14 @@ def test_packed_pieces_cover_each_text_once(spark):
         assert all(ids[r["start"]] == r["ids"][0] for r in own)
 
 
+def test_packing_tokenizes_once(spark):
+    docs = spark.createDataFrame([(1, "a b", 5)], "doc_id bigint, text string, piece int")
+    packed = packing.pack_documents(docs, jobs.tokenizer_file("word_bpe_49k.json").decode(), end_id=2)
+    assert packed.columns == ["doc_id", "piece"]
+    plan = packed.filter("piece.start = 0").select(jobs.ids_crc32(F.col("piece.ids")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and plan.count("pieces(") == 1
+
+
 def test_pipeline_ends_with_all_token_ids(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = [*made_up(4, 5, 300), None]
