@@ -9,8 +9,11 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,11 +55,18 @@ def group_similar_texts(spark: SparkSession, folder: str) -> DataFrame:
     return similar_texts.similar_texts(table(spark, folder, "documents"))
 
 
+def _written(ids: pa.Array) -> Iterator[memoryview]:
+    """Each list of ids as little-endian 32-bit integers."""
+    data = memoryview(np.ascontiguousarray(ids.flatten().to_numpy().astype("<u4")).view(np.uint8))
+    ends = 4 * np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_numpy()])
+    return (data[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()))
+
+
 def ids_crc32(ids: Column) -> Column:
     """Column: checksum of each list of ids, written as little-endian 32-bit integers."""
     @F.arrow_udf("bigint")
     def checksum(ids: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(x.values.to_numpy().astype("<u4")) for x in ids], pa.int64())
+        return pa.array(map(zlib.crc32, _written(ids)), pa.int64())
 
     return checksum(ids)
 
@@ -95,7 +105,7 @@ def ids_sha256(ids: Column) -> Column:
     """Column: checksum of each list of ids, written as little-endian 32-bit integers."""
     @F.arrow_udf("string")
     def checksum(ids: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(x.values.to_numpy().astype("<u4")).hexdigest() for x in ids], pa.string())
+        return pa.array([hashlib.sha256(x).hexdigest() for x in _written(ids)], pa.string())
 
     return checksum(ids)
 
