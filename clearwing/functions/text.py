@@ -52,12 +52,6 @@ def token(arr: Column, index: int) -> Column:
     return F.get(arr, index)
 
 
-def after_first(col: Column, sep: str) -> Column:
-    """Text after the first ``sep``; null when ``sep`` does not occur."""
-    pos = F.instr(col, sep)
-    return F.when(pos > 0, col.substr(pos + F.lit(len(sep)), F.length(col) + F.lit(1)))
-
-
 def cjk_only(col: Column) -> Column:
     """Keep only characters U+4E00 to U+9FA5, in order."""
     return F.regexp_replace(col, "[^一-龥]", "")

@@ -35,6 +35,7 @@ from clearwing.operators.reporting import top_k_per_segment
 from clearwing.plans import analytics as A
 from clearwing.plans import audit as AU
 from clearwing.plans import clearing as C
+from clearwing.plans import day_loads as DL
 from clearwing.plans import disputes as DS
 from clearwing.plans import identities as ID
 from clearwing.plans import lineage as LN
@@ -42,6 +43,7 @@ from clearwing.plans import prefix as P
 from clearwing.plans import settlement as S
 from clearwing.plans import stores as ST
 from clearwing.session import scratch_path
+from clearwing.sinks.day_store import DayStore
 from clearwing.sources import delivery as D
 from clearwing.sources.tables import Tables
 from clearwing.streaming import loads as SL
@@ -336,11 +338,10 @@ def sink_keyed_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def resume_clearing_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Backfill every delivery day with a progress table, then summarize the store per day."""
-    root = scratch_path(spark, "clearing-backfill")
-    store, progress = os.path.join(root, "store"), os.path.join(root, "progress")
-    ST.backfill_clearing(spark, base_dir, store, progress)
-    return ST.store_day_summary(ST.read_store(spark, store))
+    """Load every delivery day that the store doesn't hold yet, a week at a time, then summarize the store per day."""
+    stores = scratch_path(spark, "clearing-backfill")
+    DL.backfill(Tables(spark, base_dir), "clearing", stores)
+    return ST.store_day_summary(DayStore(spark, f"{stores}/clearing").read())
 
 
 def audit_clearing_delivery(spark: SparkSession, base_dir: str) -> DataFrame:

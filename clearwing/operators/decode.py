@@ -21,10 +21,14 @@ REJECT_COLUMNS = ["file_path", "line_no", "reason", "length", "line"]
 
 @dataclass
 class Decoded:
-    """Accepted rows and rejected rows (``reason``, ``length`` and raw text) of one decode."""
+    """Accepted rows and rejected rows (``reason``, ``length`` and raw text) of one decode.
+
+    ``tagged`` holds both, with the reason of a reject in ``_reason``, for counts in one pass.
+    """
 
     accepted: DataFrame
     rejected: DataFrame
+    tagged: DataFrame | None = None
 
 
 # ---------------------------------------------------------------- clearing
@@ -77,7 +81,7 @@ def decode_clearing(lines: DataFrame, keep=("file_path", "line_no"), require_pro
     rejected = tagged.filter(F.col("_reason").isNotNull()).select(
         "file_path", "line_no", F.col("_reason").alias("reason"), F.length(line).alias("length"), "line"
     )
-    return Decoded(accepted, rejected)
+    return Decoded(accepted, rejected, tagged)
 
 
 # Decoded fields whose trimmed raw text forms the clearing record id, in id order (the amount keeps its zeros).
@@ -174,7 +178,7 @@ def decode_dispute(dispute_lines: DataFrame, keep=("file_path", "line_no"), with
         "file_path", "line_no", F.col("_reason").alias("reason"), F.octet_length(raw).alias("length"),
         F.hex(raw).alias("line"),
     )
-    return Decoded(accepted, rejected)
+    return Decoded(accepted, rejected, tagged)
 
 
 DISPUTE_COLUMNS = [name for name, *_ in L.DISPUTE_FIELDS]

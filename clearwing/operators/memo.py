@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clearwing.functions import layouts as L
-from clearwing.functions.text import after_first, java_split, jtrim, split_regex
+from clearwing.functions.text import java_split, jtrim, split_regex
 
 
 @dataclass(frozen=True)
@@ -17,7 +17,7 @@ class MemoRule:
 
     ``column`` is the memo read, ``separator`` splits it (trailing empty tokens dropped),
     ``min_tokens`` is the guard. Positions are zero-based token indexes; ``*_value`` means
-    the text after the first ``:`` of that token. ``needs_colon`` adds a guard that the name
+    the second of that token's ``:``-separated pieces. ``needs_colon`` adds a guard that the name
     token holds a ``:``. ``contains_guard`` replaces the token guard by "the memo holds the
     separator".
     """
@@ -113,19 +113,19 @@ def apply_memo_rules(memos: DataFrame) -> tuple[DataFrame, DataFrame]:
     nt, lt, pt = F.col("_nt"), F.col("_lt"), F.col("_pt")
     valued = picked.select(
         "*",
-        F.when(F.col("r_nv"), after_first(nt, ":")).otherwise(nt).alias("_nv_text"),
-        F.when(F.col("r_lv"), after_first(lt, ":")).otherwise(lt).alias("_lv_text"),
+        F.when(F.col("r_nv"), F.get(java_split(nt, ":"), F.lit(1))).otherwise(nt).alias("_nv_text"),
+        F.when(F.col("r_lv"), F.get(java_split(lt, ":"), F.lit(1))).otherwise(lt).alias("_lv_text"),
     )
     name_val, lic_val = F.col("_nv_text"), F.col("_lv_text")
     guard = F.when(F.col("r_contains"), F.instr(F.col("_memo"), F.col("r_sep")) > 0).otherwise(
         (F.size(t) >= F.col("r_min")) & (~F.col("r_colon") | (F.coalesce(F.instr(nt, ":"), F.lit(0)) > 0))
     )
-    # A rule cannot apply when a token it reads is absent, or a ":" value it reads is absent or empty.
+    # A rule cannot apply when a token or a ":" value that it reads is absent.
     broken = (
         nt.isNull()
-        | (F.col("r_nv") & (name_val.isNull() | (name_val == "")))
+        | (F.col("r_nv") & name_val.isNull())
         | ((F.col("r_li") >= 0) & lt.isNull())
-        | (F.col("r_lv") & (lic_val.isNull() | (lic_val == "")))
+        | (F.col("r_lv") & lic_val.isNull())
         | ((F.col("r_pi") >= 0) & pt.isNull())
     )
     tagged = valued.select(

@@ -1,8 +1,7 @@
 """Delivery audit: records in the chosen journal files against rows the loads stored, per day.
 
-Record counts come from one grouped count over the delivered lines (an unterminated last
-line counts too); stored counts from the loads' own output. Both are small aggregates, so
-the comparison is a full outer join of two per-day tables.
+Each journal is read and decoded once: one aggregate by day counts its records (an unterminated
+last line counts too), the rejected ones, and the distinct ids, of which the load stores one row each.
 """
 
 from __future__ import annotations
@@ -50,29 +49,21 @@ def missing_folders(t: Tables, kind: str) -> DataFrame:
     return sel.filter(F.col("status") == "missing").select("kind", "day", "institution")
 
 
+def day_counts(t: Tables, kind: str) -> DataFrame:
+    """Per day with a record in a chosen file: all records, rejected ones and distinct ids, which the load stores."""
+    made = clearing_records(t) if kind == "clearing" else dispute_records(t)
+    return made.tagged.groupBy("day").agg(
+        F.count("*").alias("source_count"), F.count("_reason").alias("rejected_count"),
+        F.countDistinct(F.when(F.col("_reason").isNull(), F.col("id"))).alias("stored_count"))
+
+
 def audit_delivery(t: Tables, kind: str) -> DataFrame:
     """Per delivery day with a chosen file: source, stored, rejected and duplicate counts, and status."""
-    files = D.chosen_files(t.delivery_files, kind)
-    lines = t.clearing_lines if kind == "clearing" else t.dispute_lines
-    source = lines.join(files, "file_path").groupBy("day").agg(
-        F.count(F.lit(1)).alias("source_count"))
-    result = clearing_records(t) if kind == "clearing" else dispute_records(t)
-    stored = result.accepted.groupBy("day").agg(F.count(F.lit(1)).alias("stored_count"))
-    rejected = result.rejected.join(files.select("file_path", "day"), "file_path").groupBy("day").agg(
-        F.count(F.lit(1)).alias("rejected_count"))
-    days = files.select("day").distinct()
-    out = days.join(source, "day", "left").join(stored, "day", "left").join(rejected, "day", "left")
-    src = F.coalesce("source_count", F.lit(0)).cast("bigint")
-    sto = F.coalesce("stored_count", F.lit(0)).cast("bigint")
-    rej = F.coalesce("rejected_count", F.lit(0)).cast("bigint")
-    return out.select(
-        "day",
-        src.alias("source_count"),
-        sto.alias("stored_count"),
-        rej.alias("rejected_count"),
-        (src - rej - sto).cast("bigint").alias("duplicate_count"),
-        F.when(src == sto, F.lit("success")).otherwise(F.lit("fail")).alias("status"),
-    )
+    days = D.chosen_files(t.delivery_files, kind).select("day").distinct()
+    out = days.join(day_counts(t, kind), "day", "left").fillna(0)
+    src, sto, rej = F.col("source_count"), F.col("stored_count"), F.col("rejected_count")
+    return out.select("day", "source_count", "stored_count", "rejected_count", (src - rej - sto).alias("duplicate_count"),
+                      F.when(src == sto, F.lit("success")).otherwise(F.lit("fail")).alias("status"))
 
 
 def append_audit_log(audit: DataFrame, log_path: str, kind: str, check_time: dt.datetime | None = None) -> None:
@@ -84,18 +75,13 @@ def append_audit_log(audit: DataFrame, log_path: str, kind: str, check_time: dt.
 
 def reconcile(t: Tables) -> DataFrame:
     """Per (kind, day) on either side: source records against stored rows; ``success`` when equal."""
-    source = count_file_lines(t).groupBy("kind", "day").agg(F.sum("records").cast("bigint").alias("source_count"))
-    stored = clearing_records(t).accepted.groupBy("day").agg(F.count(F.lit(1)).alias("stored_count")).withColumn(
-        "kind", F.lit("clearing")).unionByName(
-        dispute_records(t).accepted.groupBy("day").agg(F.count(F.lit(1)).alias("stored_count")).withColumn(
-            "kind", F.lit("dispute")))
-    out = source.join(stored, ["kind", "day"], "full")
-    src = F.coalesce("source_count", F.lit(0)).cast("bigint")
-    sto = F.coalesce("stored_count", F.lit(0)).cast("bigint")
-    return out.select(
-        "kind", "day", src.alias("source_count"), sto.alias("stored_count"),
-        F.when(src == sto, F.lit("success")).otherwise(F.lit("fail")).alias("status"),
-    )
+    out = day_counts(t, "clearing").withColumn("kind", F.lit("clearing")).unionByName(
+        day_counts(t, "dispute").withColumn("kind", F.lit("dispute")))
+    # Days whose chosen files hold no record at all count too.
+    files = D.select_delivery_files(t.delivery_files).filter("status = 'chosen'").select("kind", "day").distinct()
+    out = files.join(out, ["kind", "day"], "left").fillna(0)
+    return out.select("kind", "day", "source_count", "stored_count",
+                      F.when(F.col("source_count") == F.col("stored_count"), F.lit("success")).otherwise(F.lit("fail")).alias("status"))
 
 
 def run_audit(spark: SparkSession, base_dir: str, log_path: str, kind: str = "clearing",

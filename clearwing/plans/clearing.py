@@ -1,14 +1,13 @@
 """Daily clearing load: chosen journal files to day-keyed records with signed amounts, codes and brand fees.
 
-Plan shape: the chosen-file listing is broadcast (its size is checked) into a semi-join on
-the journal lines; lines are decoded in one projection; the code table is a broadcast left
-join; brand fees are a shuffle left join on (folder, id), since fee files grow with the
-facts; repeated ids are resolved by one shuffle on (day, id).
+Plan shape: journal lines are joined to the listing of chosen files and decoded in one
+projection; transaction codes and brand fees are left joins, the latter on (folder, id), since
+fee files grow with the facts; repeated ids are resolved by one shuffle on (day, id).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clearwing.functions import layouts as L
@@ -22,7 +21,7 @@ from clearwing.operators.decode import (
     decode_clearing,
 )
 from clearwing.operators.lookups import join_brand_fee, join_txn_code, latest_fee_per_folder
-from clearwing.sinks.keyed_store import keep_latest, upsert_keyed
+from clearwing.sinks.keyed_store import keep_latest
 from clearwing.sources import delivery as D
 from clearwing.sources.delivery import DELIVERY_FOLDERS_CTE
 from clearwing.sources.tables import Tables
@@ -38,11 +37,11 @@ def selected_journal_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     return lines.join(files, "file_path", "inner")
 
 
-def folder_fees(fee_lines: DataFrame, delivery_files: DataFrame, day: str | None = None) -> DataFrame:
+def folder_fees(fee_lines: DataFrame, delivery_files: DataFrame, days: list[str] | None = None) -> DataFrame:
     """Per (day, institution, id), the fee of the last same-id line of the folder's non-empty fee files."""
     files = D.fee_files(delivery_files)
-    if day is not None:
-        files = files.filter(F.col("day") == day)
+    if days is not None:
+        files = files.filter(F.col("day").isin(days))
     fees = decode_brand_fee(fee_lines.join(files, "file_path", "inner")).accepted
     fees = fees.join(files.select("file_path", "day", "institution"), "file_path")
     return latest_fee_per_folder(fees, ["day", "institution"])
@@ -58,12 +57,20 @@ def clearing_records(t: Tables, day: str | None = None) -> Decoded:
     if day is not None:
         # Reaches the scan as a pushed filter, so a one-day load skips other days' rows early.
         lines = lines.filter(F.col("file_path").contains(f"/{day}/"))
-    lines = selected_journal_lines(lines, files)
+    return clearing_rows(t, selected_journal_lines(lines, files), None if day is None else [day])
+
+
+def clearing_rows(t: Tables, lines: DataFrame, days: list[str] | None = None) -> Decoded:
+    """Stored rows and rejects of chosen journal lines, which carry their delivery day and institution.
+
+    ``days`` may name the days of all lines, so that only their fee files are read.
+    """
     decoded = decode_clearing(
         lines, keep=("file_path", "line_no", "day", "institution"), require_processing_code=True, with_id=True
     )
-    rows = join_txn_code(decoded.accepted, t.txn_codes)
-    rows = join_brand_fee(rows, folder_fees(t.fee_lines, t.delivery_files, day), ["day", "institution"])
+    # The amount before the transaction code's factor stays, so codes can be corrected later.
+    rows = join_txn_code(decoded.accepted.withColumn("src_amount", F.col("amt_trans")), t.txn_codes)
+    rows = join_brand_fee(rows, folder_fees(t.fee_lines, t.delivery_files, days), ["day", "institution"])
     rows = rows.withColumn("data_source", D.data_source(F.col("file_path")))
     rows = keep_latest(rows, ["day", "id"], ["file_path", "line_no"])
     stored = rows.select(
@@ -71,8 +78,9 @@ def clearing_records(t: Tables, day: str | None = None) -> Decoded:
         F.substring("day", 1, 6).alias("month"),
         F.col("file_path").alias("src_file"),
         F.col("line_no").alias("src_line"),
+        "src_amount",
     )
-    return Decoded(stored, decoded.rejected)
+    return Decoded(stored, decoded.rejected, decoded.tagged)
 
 
 def load_clearing_rows(t: Tables) -> DataFrame:
@@ -80,16 +88,6 @@ def load_clearing_rows(t: Tables) -> DataFrame:
     return clearing_records(t).accepted.select(*STORE_COLUMNS)
 
 
-def load_clearing_day(spark: SparkSession, base_dir: str, store: str, day: str, quarantine: str | None = None) -> list[str]:
-    """Load one delivery day into the store at ``store``; reloading a day replaces that day only."""
-    result = clearing_records(Tables(spark, base_dir), day)
-    if quarantine:
-        result.rejected.withColumn("day", F.lit(day)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("day").parquet(quarantine)
-    return upsert_keyed(spark, result.accepted, store)
-
-
 # ---------------------------------------------------------------- component queries
 
 

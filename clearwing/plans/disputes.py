@@ -6,12 +6,12 @@ shifts the fields after it. There is no lookup; repeated ids resolve on one shuf
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clearwing.operators.decode import DISPUTE_COLUMNS, Decoded, decode_dispute
 from clearwing.plans.clearing import selected_journal_lines
-from clearwing.sinks.keyed_store import keep_latest, overwrite_partitions, upsert_keyed
+from clearwing.sinks.keyed_store import keep_latest
 from clearwing.sources import delivery as D
 from clearwing.sources.tables import Tables
 
@@ -24,7 +24,11 @@ def dispute_records(t: Tables, day: str | None = None) -> Decoded:
     lines = t.dispute_lines
     if day is not None:
         lines = lines.filter(F.col("file_path").contains(f"/{day}/"))
-    lines = selected_journal_lines(lines, files)
+    return dispute_rows(selected_journal_lines(lines, files))
+
+
+def dispute_rows(lines: DataFrame) -> Decoded:
+    """Stored rows and rejects of chosen journal records, which carry their delivery day and institution."""
     decoded = decode_dispute(lines, keep=("file_path", "line_no", "day", "institution"), with_id=True)
     rows = decoded.accepted.withColumn("data_source", D.data_source(F.col("file_path")))
     rows = keep_latest(rows, ["day", "id"], ["file_path", "line_no"])
@@ -34,19 +38,8 @@ def dispute_records(t: Tables, day: str | None = None) -> Decoded:
         F.col("file_path").alias("src_file"),
         F.col("line_no").alias("src_line"),
     )
-    return Decoded(stored, decoded.rejected)
+    return Decoded(stored, decoded.rejected, decoded.tagged)
 
 
 def load_dispute_rows(t: Tables) -> DataFrame:
     return dispute_records(t).accepted.select(*STORE_COLUMNS)
-
-
-def load_dispute_day(spark: SparkSession, base_dir: str, store: str, day: str, quarantine: str | None = None) -> list[str]:
-    """Load one delivery day of disputes into the store; reloading a day changes nothing.
-
-    Rejected records go to the folder ``quarantine``, by day, with the reason and their length in bytes.
-    """
-    result = dispute_records(Tables(spark, base_dir), day)
-    if quarantine:
-        overwrite_partitions(result.rejected.withColumn("day", F.lit(day)), quarantine, ["day"])
-    return upsert_keyed(spark, result.accepted, store)

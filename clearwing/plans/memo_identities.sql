@@ -22,8 +22,8 @@ ruled AS (
   FROM (SELECT *, (CASE WHEN rtrim(tfmemo, '^') = '' AND tfmemo <> '' THEN []::VARCHAR[] ELSE string_split(rtrim(tfmemo, '^'), '^') END) AS t FROM memos WHERE merchant = '020148')
   UNION ALL
   SELECT file_path, line_no, '000505' AS rule, bank, card, card_type,
-         (len(t) >= 7) AS guard, (coalesce((CASE WHEN position(':' IN t[4]) > 0 THEN substring(t[4], position(':' IN t[4]) + 1) END), '') = '' OR coalesce((CASE WHEN position(':' IN t[3]) > 0 THEN substring(t[3], position(':' IN t[3]) + 1) END), '') = '') AS broken,
-         regexp_replace(coalesce((CASE WHEN position(':' IN t[4]) > 0 THEN substring(t[4], position(':' IN t[4]) + 1) END), ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS name_v, regexp_replace(coalesce((CASE WHEN position(':' IN t[3]) > 0 THEN substring(t[3], position(':' IN t[3]) + 1) END), ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS lic_v, regexp_replace(coalesce(NULL, ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS phone_v
+         (len(t) >= 7) AS guard, (string_split(rtrim(t[4], ':'), ':')[2] IS NULL OR string_split(rtrim(t[3], ':'), ':')[2] IS NULL) AS broken,
+         regexp_replace(coalesce(string_split(rtrim(t[4], ':'), ':')[2], ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS name_v, regexp_replace(coalesce(string_split(rtrim(t[3], ':'), ':')[2], ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS lic_v, regexp_replace(coalesce(NULL, ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS phone_v
   FROM (SELECT *, (CASE WHEN rtrim(tfmemo1, '+') = '' AND tfmemo1 <> '' THEN []::VARCHAR[] ELSE string_split(rtrim(tfmemo1, '+'), '+') END) AS t FROM memos WHERE merchant = '000505')
   UNION ALL
   SELECT file_path, line_no, '020058' AS rule, bank, card, card_type,
@@ -32,8 +32,8 @@ ruled AS (
   FROM (SELECT *, (CASE WHEN rtrim(tfmemo1, '^') = '' AND tfmemo1 <> '' THEN []::VARCHAR[] ELSE string_split(rtrim(tfmemo1, '^'), '^') END) AS t FROM memos WHERE merchant = '020058')
   UNION ALL
   SELECT file_path, line_no, '020060' AS rule, bank, card, card_type,
-         (len(t) >= 3 AND position(':' IN coalesce(t[2], '')) > 0) AS guard, (coalesce((CASE WHEN position(':' IN t[2]) > 0 THEN substring(t[2], position(':' IN t[2]) + 1) END), '') = '') AS broken,
-         regexp_replace(coalesce((CASE WHEN position(':' IN t[2]) > 0 THEN substring(t[2], position(':' IN t[2]) + 1) END), ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS name_v, regexp_replace(coalesce(NULL, ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS lic_v, regexp_replace(coalesce(NULL, ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS phone_v
+         (len(t) >= 3 AND position(':' IN coalesce(t[2], '')) > 0) AS guard, (string_split(rtrim(t[2], ':'), ':')[2] IS NULL) AS broken,
+         regexp_replace(coalesce(string_split(rtrim(t[2], ':'), ':')[2], ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS name_v, regexp_replace(coalesce(NULL, ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS lic_v, regexp_replace(coalesce(NULL, ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS phone_v
   FROM (SELECT *, (CASE WHEN rtrim(tfmemo1, '^') = '' AND tfmemo1 <> '' THEN []::VARCHAR[] ELSE string_split(rtrim(tfmemo1, '^'), '^') END) AS t FROM memos WHERE merchant = '020060')
   UNION ALL
   SELECT file_path, line_no, '020068' AS rule, bank, card, card_type,

@@ -1,20 +1,16 @@
-"""Store maintenance jobs: keyed upserts into the day-partitioned clearing store and resumable backfills."""
+"""Keyed upserts into the day-partitioned clearing store, and sums over it."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearwing.functions.money import AMOUNT_TYPE
 from clearwing.plans.clearing import clearing_records
-from clearwing.sinks.keyed_store import overwrite_partitions, read_store, upsert_keyed
+from clearwing.sinks.keyed_store import overwrite_partitions, upsert_keyed
 from clearwing.sources import delivery as D
 from clearwing.sources.tables import Tables
 
-PROGRESS_SCHEMA = "day string, rows long, finished_at string"
-
 
 def delivery_days(t: Tables) -> list[str]:
     """Delivery days that have a chosen clearing journal (a short list of partition names)."""
@@ -22,41 +18,6 @@ def delivery_days(t: Tables) -> list[str]:
     return sorted(r[0] for r in days)
 
 
-def finished_days(spark: SparkSession, progress: str) -> set[str]:
-    done = read_store(spark, progress)
-    return set() if done is None else {r[0] for r in done.select("day").distinct().collect()}
-
-
-def backfill_clearing(spark: SparkSession, base_dir: str, store: str, progress: str, days_per_job: int | None = None,
-                      stop_after_jobs: int | None = None, order: list[str] | None = None) -> list[str]:
-    """Load every delivery day not yet recorded as finished; return the days loaded in this run.
-
-    Days are loaded ``days_per_job`` at a time (all remaining days in one job by default).
-    Each job overwrites exactly its day partitions (a redone day replaces its partition as a
-    whole) and only then records its days in the progress table, so a stop at any point
-    loses nothing and a restart redoes only unrecorded days. ``order`` fixes the day order;
-    ``stop_after_jobs`` ends the run early, as a stop would.
-    """
-    t = Tables(spark, base_dir)
-    todo = [d for d in (order or delivery_days(t)) if d not in finished_days(spark, progress)]
-    size = days_per_job or max(len(todo), 1)
-    loaded: list[str] = []
-    for i, start in enumerate(range(0, len(todo), size)):
-        if stop_after_jobs is not None and i >= stop_after_jobs:
-            break
-        batch = todo[start:start + size]
-        rows = clearing_records(t).accepted.filter(F.col("day").isin(batch)) if len(batch) > 1 else \
-            clearing_records(t, batch[0]).accepted
-        overwrite_partitions(rows, store)
-        written = spark.read.parquet(store).filter(F.col("day").isin(batch)).groupBy("day").count().collect()
-        counts = {str(r["day"]): r["count"] for r in written}
-        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-        spark.createDataFrame([(d, counts.get(d, 0), stamp) for d in batch], PROGRESS_SCHEMA) \
-            .write.mode("append").parquet(progress)
-        loaded.extend(batch)
-    return loaded
-
-
 def store_day_summary(stored: DataFrame) -> DataFrame:
     """Per day: stored rows and the signed amount total."""
     return stored.groupBy("day").agg(F.count(F.lit(1)).alias("rows"),

@@ -14,11 +14,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearwing.operators.decode import decode_clearing, decode_dispute
-from clearwing.operators.lookups import join_brand_fee, join_txn_code
 from clearwing.plans import clearing as C
 from clearwing.plans import disputes as DS
-from clearwing.sinks.keyed_store import keep_latest, upsert_keyed
+from clearwing.sinks.keyed_store import upsert_keyed
 from clearwing.sources import delivery as D
 from clearwing.sources.tables import Tables
 
@@ -35,28 +33,13 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
 
 def clearing_batch_rows(batch: DataFrame, t: Tables) -> tuple[DataFrame, DataFrame]:
     """Stored rows and rejects of one micro-batch of clearing lines, as the daily load makes them."""
-    files = D.chosen_files(t.delivery_files, "clearing")
-    lines = C.selected_journal_lines(batch, files)
-    decoded = decode_clearing(lines, keep=("file_path", "line_no", "day", "institution"),
-                              require_processing_code=True, with_id=True)
-    rows = join_txn_code(decoded.accepted, t.txn_codes)
-    rows = join_brand_fee(rows, C.folder_fees(t.fee_lines, t.delivery_files), ["day", "institution"])
-    rows = rows.withColumn("data_source", D.data_source(F.col("file_path")))
-    rows = keep_latest(rows, ["day", "id"], ["file_path", "line_no"])
-    stored = rows.select(*C.STORE_COLUMNS, F.substring("day", 1, 6).alias("month"),
-                         F.col("file_path").alias("src_file"), F.col("line_no").alias("src_line"))
-    return stored, decoded.rejected
+    made = C.clearing_rows(t, C.selected_journal_lines(batch, D.chosen_files(t.delivery_files, "clearing")))
+    return made.accepted, made.rejected
 
 
 def dispute_batch_rows(batch: DataFrame, t: Tables) -> tuple[DataFrame, DataFrame]:
-    files = D.chosen_files(t.delivery_files, "dispute")
-    lines = C.selected_journal_lines(batch, files)
-    decoded = decode_dispute(lines, keep=("file_path", "line_no", "day", "institution"), with_id=True)
-    rows = decoded.accepted.withColumn("data_source", D.data_source(F.col("file_path")))
-    rows = keep_latest(rows, ["day", "id"], ["file_path", "line_no"])
-    stored = rows.select(*DS.STORE_COLUMNS, F.substring("day", 1, 6).alias("month"),
-                         F.col("file_path").alias("src_file"), F.col("line_no").alias("src_line"))
-    return stored, decoded.rejected
+    made = DS.dispute_rows(C.selected_journal_lines(batch, D.chosen_files(t.delivery_files, "dispute")))
+    return made.accepted, made.rejected
 
 
 def run_stream_load(spark: SparkSession, base_dir: str, kind: str, store: str, checkpoint: str,

@@ -41,6 +41,18 @@ def run_rules(spark, cases):
     return got, rej
 
 
+def test_value_is_the_second_piece(spark):
+    got, rejected = run_rules(spark, [
+        ("020060", "", "a^n:李四:x^c"),          # 0: what follows the second colon is no part of the value
+        ("020060", "", "a^n::李四^c"),           # 1: an empty value, so no name
+        ("020060", "", "a^n:^c"),               # 2: no value -> rejected
+        ("000505", "", "a+b+k::ID1+n:测试+e+f+g"),  # 3: empty ID number
+        ("000505", "", "a+b+k:+n:测试+e+f+g"),  # 4: no value -> rejected
+    ])
+    assert got == {0: ("李四", "", ""), 3: ("测试", "", "")}
+    assert rejected == {2, 4}
+
+
 def test_memo_rules_at_and_below_guard(spark):
     toks17 = ["t%d" % i for i in range(17)]
     toks17[6], toks17[7], toks17[16] = "ID0", "张三", "13800000000"

@@ -42,7 +42,8 @@ def test_delimited_and_manifest(spark, scratch):
     dim = os.path.join(scratch, "codes.txt")
     with open(dim, "w", encoding="utf-8") as f:
         f.write("消费衚S22衚0200衚x衚y衚00衚z衚1衚00衚衚\n退货衚S25衚0200衚x衚y衚00衚z衚-1衚20\n")
-    rows = read_delimited(spark, [dim], "衚", {"description": 0, "tran_code": 1, "multiplier": 7, "tail": 9}).collect()
+    rows = read_delimited(spark, [dim], "衚", {"description": 0, "tran_code": 1, "multiplier": 7, "tail": 9}).sort(
+        "line_no").collect()
     assert [(r["description"], r["tran_code"], r["multiplier"], r["tail"]) for r in rows] == [
         ("消费", "S22", "1", None), ("退货", "S25", "-1", None)]
     inputs = []

@@ -1,5 +1,5 @@
 """Job steps: rejects per memo rule, missing folders and file listings, staged identities with
-quarantine, one-day dispute loads, the sorted identity list and the settlement day store."""
+quarantine, the sorted identity list and the settlement day store."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from clearwing.operators.memo import extract_identities, rejected_per_rule
 from clearwing.plans import audit as AU
-from clearwing.plans import disputes as DS
 from clearwing.plans import identities as ID
 from clearwing.plans import settlement as S
 from clearwing.plans import stores as ST
@@ -43,31 +42,6 @@ def test_file_listing_and_missing_folders(spark, sf001):
     assert missing.join(chosen, ["day", "institution"]).count() == 0
 
 
-def test_one_day_dispute_load_is_idempotent(spark, sf0001, scratch):
-    t = Tables(spark, sf0001)
-    rows = DS.load_dispute_rows(t)
-    day = rows.groupBy("day").count().orderBy(F.desc("count"), "day").first()["day"]
-    store = os.path.join(scratch, "disputes")
-    DS.load_dispute_day(spark, sf0001, store, day)
-    first = sorted(map(tuple, read_store(spark, store).select("day", "id", "amt_trans").collect()))
-    DS.load_dispute_day(spark, sf0001, store, day)
-    assert sorted(map(tuple, read_store(spark, store).select("day", "id", "amt_trans").collect())) == first
-    assert len(first) == rows.filter(F.col("day") == day).count()
-
-
-def test_one_day_dispute_load_keeps_rejected_records(spark, sf001, scratch):
-    t = Tables(spark, sf001)
-    files = DS.D.chosen_files(t.delivery_files, "dispute")
-    per_day = DS.dispute_records(t).rejected.join(files, "file_path").groupBy("day").count()
-    day, number = per_day.orderBy(F.desc("count"), "day").first()
-    quarantine = os.path.join(scratch, "rejected disputes")
-    for _ in range(2):
-        DS.load_dispute_day(spark, sf001, os.path.join(scratch, "disputes"), day, quarantine)
-        rejected = spark.read.parquet(quarantine)
-        assert rejected.count() == number
-        assert rejected.filter("reason is null or length is null").count() == 0
-
-
 def test_identity_list_is_sorted_by_name(spark, sf0001, scratch):
     t = Tables(spark, sf0001)
     out = os.path.join(scratch, "list")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from clearwing.operators.decode import decode_clearing, decode_dispute
 from clearwing.plans import clearing as C
 from clearwing.plans import stores as ST
-from clearwing.plans import stores as ST
 from clearwing.sinks.keyed_store import read_store, upsert_keyed
 from clearwing.sources import delivery as D
 from clearwing.sources.tables import Tables
@@ -51,20 +50,6 @@ def test_reload_changes_nothing_and_other_days_untouched(spark, sf0001, scratch)
     assert {f: os.path.getmtime(os.path.join(other, f)) for f in os.listdir(other)} == stamps
 
 
-def test_backfill_resumes_after_stop(spark, sf0001, scratch):
-    t = Tables(spark, sf0001)
-    expected = _rows(C.load_clearing_rows(t))
-    store, progress = os.path.join(scratch, "store"), os.path.join(scratch, "progress")
-    days = ST.delivery_days(t)
-    first = ST.backfill_clearing(spark, sf0001, store, progress, days_per_job=2, stop_after_jobs=1,
-                                 order=list(reversed(days)))
-    assert len(first) == 2
-    rest = ST.backfill_clearing(spark, sf0001, store, progress, days_per_job=3)
-    assert sorted(first + rest) == days
-    assert ST.backfill_clearing(spark, sf0001, store, progress) == []
-    assert _rows(read_store(spark, store)) == expected
-
-
 def test_stream_load_equals_daily_load(spark, sf0001, scratch):
     t = Tables(spark, sf0001)
     # Split the journal into several files so the stream sees several micro-batches.
