@@ -40,7 +40,9 @@ from clearwing.plans import disputes as DS
 from clearwing.plans import identities as ID
 from clearwing.plans import lineage as LN
 from clearwing.plans import prefix as P
+from clearwing.plans import protection as PR
 from clearwing.plans import settlement as S
+from clearwing.plans import statements as SM
 from clearwing.plans import stores as ST
 from clearwing.session import scratch_path
 from clearwing.sinks.day_store import DayStore
@@ -397,8 +399,7 @@ def match_disputes_to_clearing(spark: SparkSession, base_dir: str) -> DataFrame:
 def dispute_rate_by_merchant(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per merchant, the share of stored clearing rows later disputed."""
     t = Tables(spark, base_dir)
-    clearing = C.load_clearing_rows(t)
-    return A.dispute_rates(A.match_disputes(DS.load_dispute_rows(t), clearing), clearing)
+    return A.dispute_rates(DS.load_dispute_rows(t), C.load_clearing_rows(t))
 
 
 def duplicate_clearing_ids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -434,12 +435,43 @@ def dispute_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clearing_settlement_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Settlement rows against clearing records of the same card, amount and day, with each side's count."""
+    """Settlement lines assigned to the clearing records of the same transactions, with what differs."""
     from clearwing.plans.reconcile import clearing_settlement_reconcile as reconcile
 
     return reconcile(Tables(spark, base_dir))
 
 
+def merchant_statement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily statement of each merchant, with the balance carried from day to day."""
+    t = Tables(spark, base_dir)
+    return SM.merchant_statements(C.load_clearing_rows(t), DS.load_dispute_rows(t))
+
+
+def member_net_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each institution received and paid per delivery day."""
+    t = Tables(spark, base_dir)
+    return SM.net_positions(C.load_clearing_rows(t), DS.load_dispute_rows(t))
+
+
+def find_over_refunded(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clearing records for which disputes and chargebacks together returned more than was cleared."""
+    t = Tables(spark, base_dir)
+    return SM.over_refunded(C.clearing_records(t).accepted, DS.load_dispute_rows(t), DS.chargeback_rows(t))
+
+
+def protect_stored_journals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both journals copied with all card numbers encrypted: ids and cards of the copy, and masked cards."""
+    t, stores = Tables(spark, base_dir), scratch_path(spark, "protected-journals")
+    parts = []
+    for family, rows in (("clearing", C.clearing_records(t).accepted), ("dispute", DS.dispute_records(t).accepted)):
+        copy = DayStore(spark, f"{stores}/{family}")
+        PR.store_protected(rows, copy, S.DEFAULT_KEY)
+        parts.append(copy.read().withColumn("family", F.lit(family)))
+    clearing, disputes = parts
+    columns = ["family", "day", "id", "primary_acct_num", "input_cardno", "output_cardno", "masked_card"]
+    return clearing.withColumn("output_cardno", F.lit(None).cast("string")).select(columns).unionByName(disputes.select(columns))
+
+
 # ---------------------------------------------------------------- streaming
 
 

@@ -131,33 +131,40 @@ def velocity_alerts(stored: DataFrame, span_seconds: int = VELOCITY_SPAN_SECONDS
         F.col("n").cast("bigint").alias("txn_count")).distinct()
 
 
+# A dispute repeats these fields of the clearing record that it is about.
+DISPUTE_KEYS = ["acq_inst_id_code", "sys_trace_audit_num", "transmsn_date_time", "primary_acct_num"]
+
+
+def disputed_records(disputes: DataFrame, clearing: DataFrame, keep: list[str], carry: list[str]) -> DataFrame:
+    """The columns ``keep`` of each dispute, and ``record``: the clearing record it disputes, or null.
+
+    A dispute is about a record with the same acquirer, trace, time and card on a day not after its own; the
+    latest day, then the greatest id, wins. ``record`` has ``day``, ``id`` and the columns ``carry``. ``keep`` must
+    tell disputes apart and hold their ``day``.
+    """
+    asked = disputes.select(*keep, *[F.col(k).alias(f"d_{k}") for k in DISPUTE_KEYS])
+    known = clearing.select(*[F.col(k).alias(f"c_{k}") for k in DISPUTE_KEYS], F.struct("day", "id", *carry).alias("record"))
+    same = [asked[f"d_{k}"] == known[f"c_{k}"] for k in DISPUTE_KEYS] + [known["record"]["day"] <= asked["day"]]
+    return asked.join(known, same, "left").groupBy(*keep).agg(F.max("record").alias("record"))
+
+
 def match_disputes(disputes: DataFrame, clearing: DataFrame) -> DataFrame:
-    """Each stored dispute with the clearing record it disputes: same acquirer, trace, time and card,
-    on a clearing day not after the dispute day; the latest day, then the greatest id, wins."""
-    keys = ["acq_inst_id_code", "sys_trace_audit_num", "transmsn_date_time", "primary_acct_num"]
-    d = disputes.select("day", "id", *keys, F.col("amt_trans").alias("d_amt"))
-    c = clearing.select(*[F.col(k).alias(f"c_{k}") for k in keys], F.col("day").alias("c_day"),
-                        F.col("id").alias("c_id"), F.col("amt_trans").alias("c_amt"))
-    cond = [d[k] == c[f"c_{k}"] for k in keys] + [c["c_day"] <= d["day"]]
-    pairs = d.join(c, cond, "inner")
-    best = pairs.groupBy("day", "id").agg(F.max(F.struct("c_day", "c_id", "c_amt")).alias("m"))
-    out = d.join(best, ["day", "id"], "left")
-    c_amt = F.col("m.c_amt")
-    ratio = F.when(c_amt.isNotNull() & (c_amt != 0), (F.col("d_amt") / F.abs(c_amt)).cast("double"))
-    return out.select(
-        "day", "id", F.col("m").isNotNull().alias("matched"), F.col("m.c_day").alias("clearing_day"),
-        F.col("m.c_id").alias("clearing_id"), ratio.alias("amount_ratio"))
-
-
-def dispute_rates(matches: DataFrame, clearing: DataFrame) -> DataFrame:
+    """Each stored dispute with the clearing record it disputes, and its share of that record's amount."""
+    found = disputed_records(disputes, clearing, ["day", "id", "amt_trans"], ["amt_trans"])
+    amount = F.abs("record.amt_trans")
+    return found.select(
+        "day", "id", F.col("record").isNotNull().alias("matched"), F.col("record.day").alias("clearing_day"),
+        F.col("record.id").alias("clearing_id"), F.when(amount != 0, (F.col("amt_trans") / amount).cast("double")).alias("amount_ratio"))
+
+
+def dispute_rates(disputes: DataFrame, clearing: DataFrame) -> DataFrame:
     """Per clearing merchant: stored rows, rows disputed at least once, and their share."""
-    disputed_keys = matches.filter("matched").select(F.col("clearing_day").alias("day"),
-                                                     F.col("clearing_id").alias("id")).distinct()
-    flagged = clearing.select("day", "id", "card_accptr_id").join(
-        disputed_keys.withColumn("_d", F.lit(1)), ["day", "id"], "left")
-    return flagged.groupBy("card_accptr_id").agg(
-        F.count(F.lit(1)).alias("txn_count"), F.count("_d").alias("disputed")).select(
-        "card_accptr_id", "txn_count", "disputed", (F.col("disputed") / F.col("txn_count")).cast("double").alias("rate"))
+    found = disputed_records(disputes, clearing, ["day", "id"], ["card_accptr_id"]).filter("record is not null")
+    disputed = found.select("record").distinct().groupBy(F.col("record.card_accptr_id").alias("card_accptr_id")).agg(
+        F.count("*").alias("disputed"))
+    return clearing.groupBy("card_accptr_id").agg(F.count("*").alias("txn_count")).join(disputed, "card_accptr_id", "left").select(
+        "card_accptr_id", "txn_count", F.coalesce("disputed", F.lit(0)).cast("bigint").alias("disputed"),
+        (F.coalesce("disputed", F.lit(0)) / F.col("txn_count")).cast("double").alias("rate"))
 
 
 DAILY_CLEARING_TOTALS_SQL_BODY = """

@@ -43,3 +43,8 @@ def dispute_rows(lines: DataFrame) -> Decoded:
 
 def load_dispute_rows(t: Tables) -> DataFrame:
     return dispute_records(t).accepted.select(*STORE_COLUMNS)
+
+
+def chargeback_rows(t: Tables) -> DataFrame:
+    """Records of the chargeback feed, of every file, as the dispute load would store them."""
+    return dispute_rows(D.with_folder_columns(t.chargeback_lines)).accepted.select(*STORE_COLUMNS)

@@ -1,7 +1,7 @@
-"""Dispute propensity: which stored clearing records get disputed, learned from their fields.
+"""Dispute propensity: which stored clearing records cardholders charge back, learned from their fields.
 
-The label is a stored clearing row matched by at least one later dispute. Training uses
-the earlier delivery days and scoring covers every row, so the later days are held out.
+Training uses the earlier delivery days and only chargebacks that had arrived by their end, as a real
+forecast would; scoring covers every row, so the later days are held out.
 Feature encoding and logistic regression are Spark ML estimators fitted on the cluster
 (distributed aggregation), never on one machine.
 """
@@ -15,9 +15,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clearwing.plans.analytics import match_disputes
+from clearwing.plans.analytics import disputed_records
 from clearwing.plans.clearing import load_clearing_rows
-from clearwing.plans.disputes import load_dispute_rows
+from clearwing.plans.disputes import chargeback_rows
+from clearwing.session import scratch_path
 from clearwing.sources.tables import Tables
 
 CATEGORICAL = ["mchnt_type", "pos_entry_mode_code", "pos_cond_code", "message_type", "tran_code", "institution",
@@ -26,17 +27,15 @@ TRAIN_SHARE = 0.7
 
 
 def labelled_clearing(t: Tables) -> DataFrame:
-    """Stored clearing rows with ``disputed`` (1 when a later dispute matches the row)."""
+    """Features of stored clearing rows, and ``disputed_on``: the day of the first chargeback about the row, or null."""
     clearing = load_clearing_rows(t)
-    matched = match_disputes(load_dispute_rows(t), clearing).filter("matched").select(
-        F.col("clearing_day").alias("day"), F.col("clearing_id").alias("id")).distinct().withColumn("_d", F.lit(1.0))
-    rows = clearing.join(matched, ["day", "id"], "left")
+    found = disputed_records(chargeback_rows(t), clearing, ["day", "id"], []).filter("record is not null")
+    first = found.groupBy("record").agg(F.min("day").alias("disputed_on")).select("record.*", "disputed_on")
     # Encoders name features after category values, so blank values get an explicit name.
-    rows = rows.select(*[c for c in rows.columns if c not in CATEGORICAL], *[
-        F.when(F.coalesce(F.col(c), F.lit("")) == "", F.lit("(blank)")).otherwise(F.col(c)).alias(c) for c in CATEGORICAL])
-    return rows.withColumn("disputed", F.coalesce("_d", F.lit(0.0))).drop("_d").withColumn(
-        "log_amount", F.log1p(F.abs(F.col("amt_trans").cast("double")))).withColumn(
-        "negative", (F.col("amt_trans") < 0).cast("double"))
+    named = [F.when(F.coalesce(F.col(c), F.lit("")) == "", F.lit("(blank)")).otherwise(F.col(c)).alias(c) for c in CATEGORICAL]
+    amount = F.col("amt_trans").cast("double")
+    rows = clearing.select("day", "id", *named, F.log1p(F.abs(amount)).alias("log_amount"), (amount < 0).cast("double").alias("negative"))
+    return rows.join(first, ["day", "id"], "left")
 
 
 def split_day(rows: DataFrame, share: float = TRAIN_SHARE) -> str:
@@ -47,7 +46,8 @@ def split_day(rows: DataFrame, share: float = TRAIN_SHARE) -> str:
 
 def fit_and_score(rows: DataFrame, first_holdout_day: str) -> DataFrame:
     """Fit on days before ``first_holdout_day``; score every row with its dispute probability."""
-    train = rows.filter(F.col("day") < first_holdout_day)
+    known = F.coalesce(F.col("disputed_on") < first_holdout_day, F.lit(False)).cast("double")
+    train = rows.filter(F.col("day") < first_holdout_day).withColumn("disputed", known)
     staged, train_staged = rows, train
     encoded_cols = []
     for c in CATEGORICAL:
@@ -65,13 +65,16 @@ def fit_and_score(rows: DataFrame, first_holdout_day: str) -> DataFrame:
     return scored.select(
         "day", "id",
         F.when(F.col("day") < first_holdout_day, F.lit("train")).otherwise(F.lit("holdout")).alias("split"),
-        (F.col("disputed") > 0).alias("disputed"),
+        F.col("disputed_on").isNotNull().alias("disputed"),
         vector_to_array("probability")[1].alias("score"),
     )
 
 
 def dispute_propensity(t: Tables) -> DataFrame:
-    rows = labelled_clearing(t).cache()
+    # Written once: the encoders and the fit read these few columns many times.
+    rows, path = labelled_clearing(t), scratch_path(t.spark, "dispute-features")
+    rows.write.parquet(path)
+    rows = t.spark.read.schema(rows.schema).parquet(path)
     return fit_and_score(rows, split_day(rows))
 
 

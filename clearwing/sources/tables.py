@@ -11,6 +11,8 @@ FEED_TABLES = (
     "fee_lines",
     "dispute_lines",
     "settlement_lines",
+    "chargeback_lines",
+    "acquiring_sett_lines",
     "delivery_files",
     "card_bins",
     "code_labels",
