@@ -4,6 +4,7 @@ Each task splits its texts into words and writes them as blocks: the distinct wo
 the numbers of its words in order. The words of all blocks meet by hash, so that each distinct one is
 encoded a single time; its ids go back to the blocks that hold it, and each text is put together by
 position. Words and numbers travel packed, as one row per word occurrence would outweigh the text itself.
+Between words stands a byte that no text has.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from clearwing.llm.wordpieces import Splitter, take_runs
 #: Contractions, then letters, numbers and other signs with the space before them, then white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BLOCK_WORDS = 400_000  # distinct words after which a task begins another block
+BLOCK_WORDS, BLOCK_BYTES = 300_000, 3 << 23  # distinct words or bytes of text after which a task begins another block
 
 
 def read_ranks(file: bytes) -> dict[bytes, int]:
@@ -83,11 +84,11 @@ def _blocks(docs: DataFrame, pattern: str, buckets: int) -> DataFrame:
     names = ["block", "bucket", "words", "doc_ids", "counts", "numbers"]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find, block, known, kinds = Splitter(pattern).words, None, {}, None
+        find, block, known, kinds, size = Splitter(pattern).words, None, {}, None, 0
 
         def rows(bucket: list[int], words=None, doc_ids=None, counts=None, numbers=None) -> pa.RecordBatch:
             n = len(bucket)
-            values = [pa.array([block] * n), pa.array(bucket, pa.int32()), pa.array(words or [None] * n, pa.list_(pa.string())),
+            values = [pa.array([block] * n), pa.array(bucket, pa.int32()), pa.array(words or [None] * n, pa.binary()),
                       doc_ids or pa.nulls(n, kinds), pa.array(counts or [None] * n, pa.list_(pa.int32())),
                       pa.array(numbers or [None] * n, pa.binary())]
             return pa.RecordBatch.from_arrays(values, names)
@@ -99,13 +100,15 @@ def _blocks(docs: DataFrame, pattern: str, buckets: int) -> DataFrame:
             yield rows([-2], numbers=[_packed(order)])
             cuts = np.flatnonzero(np.diff(place[order], prepend=-1))
             for begin, end in zip(cuts.tolist(), [*cuts[1:].tolist(), len(words)]):
-                yield rows([int(place[order[begin]])], words=[[words[i] for i in order[begin:end]]])
+                joined = b"\xff".join(words[i].encode() for i in order[begin:end])
+                yield rows([int(place[order[begin]])], words=[zstandard.compress(joined, 3)])
 
         for batch in portions(batches, "text"):
-            if block is None or len(known) > BLOCK_WORDS:
+            if block is None or len(known) > BLOCK_WORDS or size > BLOCK_BYTES:
                 if block is not None:
                     yield from finished()
-                block, known = uuid.uuid4().hex, {}
+                block, known, size = uuid.uuid4().hex, {}, 0
+            size += batch.column("text").nbytes
             kinds = pa.list_(batch.column("doc_id").type)
             counts, numbers = [], []
             for text in batch.column("text"):
@@ -117,7 +120,7 @@ def _blocks(docs: DataFrame, pattern: str, buckets: int) -> DataFrame:
         if block is not None:
             yield from finished()
 
-    return docs.mapInArrow(split, f"block string, bucket int, words array<string>, doc_ids array<{id_kind}>, "
+    return docs.mapInArrow(split, f"block string, bucket int, words binary, doc_ids array<{id_kind}>, "
                                   "counts array<int>, numbers binary")
 
 
@@ -138,9 +141,9 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTER
                 if bucket != current:
                     current, known = bucket, {}
                 ids = []
-                for word in words:
+                for word in zstandard.decompress(words).split(b"\xff"):
                     if word not in known:
-                        known[word] = encode_word(word.encode(), shared.value)
+                        known[word] = encode_word(word, shared.value)
                     ids.append(known[word])
                 yield pa.RecordBatch.from_arrays([
                     pa.array([block]), pa.array([bucket], pa.int32()), pa.array([_packed(np.array([len(i) for i in ids]))]),

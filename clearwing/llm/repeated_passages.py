@@ -106,7 +106,7 @@ def _repeated_anchors(docs: DataFrame, length: int) -> np.ndarray:
 def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     """``(doc_id, text_key, first, last)``: bytes of ``docs`` covered by strings that an earlier document has.
 
-    ``docs`` has columns doc_id, text and text_key. A string of ``length`` bytes counts when it also starts
+    ``docs`` has columns doc_id, text and text_key, which tells rows apart that repeat an id. A string of ``length`` bytes counts when it also starts
     in a document with a smaller doc_id. Runs may overlap.
     """
     marks = docs.sparkSession.sparkContext.broadcast(_repeated_anchors(docs, length))
@@ -121,12 +121,13 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
             sizes = np.concatenate([[0], np.cumsum(end - begin)])
             text = pa.Array.from_buffers(pa.binary(), len(kept), [None, pa.py_buffer(sizes.astype(np.int32)),
                                                                   pa.py_buffer(take_runs(data, begin, end))])
+            # Pieces whose anchors agree in 48 bits only are told apart by their text.
             yield pa.RecordBatch.from_arrays([
-                pa.array(anchors[kept].view(np.int64)), text, batch.column("doc_id").take(pa.array(row)),
+                pa.array((anchors[kept] >> np.uint64(16)).view(np.int64)), text, batch.column("doc_id").take(pa.array(row)),
                 batch.column("text_key").take(pa.array(row)), pa.array((begin - bounds[row]).astype(np.int32))],
                 ["anchor", "piece", "doc_id", "text_key", "first"])
 
-    sent = docs.mapInArrow(pieces, f"anchor bigint, piece binary, doc_id {id_type}, text_key bigint, first int")
+    sent = docs.mapInArrow(pieces, f"anchor bigint, piece binary, doc_id {id_type}, text_key int, first int")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left = None
@@ -142,7 +143,7 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
             yield _shared_runs(left, length)
 
     return sent.repartition("anchor").sortWithinPartitions("anchor", "piece", "doc_id").mapInArrow(
-        compare, f"doc_id {id_type}, text_key bigint, first int, last int")
+        compare, f"doc_id {id_type}, text_key int, first int, last int")
 
 
 def _shared_runs(rows: pa.Table, length: int) -> pa.RecordBatch:
@@ -242,11 +243,11 @@ def without_repeats(docs: DataFrame, length: int = 50, id_column: str = "doc_id"
     if length < GRAM + 8:
         raise ValueError(f"length must be at least {GRAM + 8}")
     rows = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    runs = repeated_passages(rows.withColumn("text_key", F.xxhash64("text")).filter("doc_id is not null"), length)
+    runs = repeated_passages(rows.withColumn("text_key", F.hash("text")).filter("doc_id is not null"), length)
     merged = runs.groupBy(F.col("doc_id").alias("run id"), F.col("text_key").alias("run key")).agg(
         F.collect_list(F.struct("first", "last")).alias("runs"))
     text = F.coalesce(docs[text_column], F.lit(""))
-    joined = docs.join(merged, (docs[id_column] == F.col("run id")) & (F.xxhash64(text) == F.col("run key")), "left")
+    joined = docs.join(merged, (docs[id_column] == F.col("run id")) & (F.hash(text) == F.col("run key")), "left")
     return joined.select(*[docs[f"`{c}`"] for c in docs.columns if c != "repeats"], _cut(text, F.col("runs")).alias("repeats"))
 
 
