@@ -37,6 +37,7 @@ from clearwing.plans import audit as AU
 from clearwing.plans import clearing as C
 from clearwing.plans import day_loads as DL
 from clearwing.plans import disputes as DS
+from clearwing.plans import feeds as FE
 from clearwing.plans import identities as ID
 from clearwing.plans import lineage as LN
 from clearwing.plans import prefix as P
@@ -441,6 +442,22 @@ def clearing_settlement_reconcile(spark: SparkSession, base_dir: str) -> DataFra
     return reconcile(Tables(spark, base_dir))
 
 
+def profile_clearing_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each institution fills the text fields of its stored clearing records."""
+    return FE.field_profiles(C.load_clearing_rows(Tables(spark, base_dir)))
+
+
+def find_unstored_clearing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clearing records that were delivered in some file but never stored."""
+    t = Tables(spark, base_dir)
+    return FE.unstored_records(t, C.load_clearing_rows(t))
+
+
+def monitor_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each institution's daily journal volume against its own recent days."""
+    return FE.delivery_volumes(Tables(spark, base_dir))
+
+
 def merchant_statement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily statement of each merchant, with the balance carried from day to day."""
     t = Tables(spark, base_dir)
