@@ -28,7 +28,7 @@ from clearwing.llm.wordpieces import Splitter, take_runs
 #: Contractions, then letters, numbers and other signs with the space before them, then white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BLOCK_WORDS, BLOCK_BYTES = 300_000, 3 << 23  # distinct words or bytes of text after which a task begins another block
+BLOCK_WORDS, BLOCK_BYTES = 150_000, 3 << 22  # distinct words or bytes of text after which a task begins another block
 
 
 def read_ranks(file: bytes) -> dict[bytes, int]:

@@ -54,6 +54,18 @@ def test_packing_tokenizes_once(spark):
     assert plan.count("MapInArrow") == 1 and plan.count("pieces(") == 1
 
 
+def test_pipeline_stages_keep_columns_of_any_name(spark):
+    # The address and all texts are made up for the test.
+    shared = "a passage that is much longer than fifty bytes and stands in both documents"
+    rows = [(1, shared + " first", "f1", "r1", "x1", 5), (2, "Ask a@b.com. " + shared, "f2", "r2", "x2", 6)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, found string, repeats string, row string, n_chars int")
+    for stage in (corpus_pipeline.remove_repeats, corpus_pipeline.mask_personal_data):
+        docs = stage(spark, docs, "")
+        assert docs.schema.simpleString() == "struct<doc_id:bigint,text:string,found:string,repeats:string,row:string,n_chars:int>"
+    texts = [shared + " first", "Ask <email>. "]
+    assert sorted(map(tuple, docs.collect())) == [(i, t, f, r, x, len(t)) for (i, _, f, r, x, _), t in zip(rows, texts)]
+
+
 def test_pipeline_ends_with_all_token_ids(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = [*made_up(4, 5, 300), None]
