@@ -33,12 +33,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that earlier ones have."""
     left = repeated_passages.readable(F.col("repeats.kept"))
-    return _with_text(docs, repeated_passages.without_repeats(docs), left)
+    return _with_text(docs, repeated_passages.without_repeats(_apart(docs)), left)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with the kind of each piece of personal data in its place."""
-    found = docs.withColumn("found", personal_data.personal_data(docs))
+    found = _apart(docs).withColumn("found", personal_data.personal_data(docs))
     return _with_text(docs, found, personal_data.masked(F.col("text"), F.col("found")))
 
 
@@ -47,12 +47,17 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return jobs.packed_pieces(docs)
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """Id and text, with all else in ``row``, so that no column of the documents can clash with an operator's own."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"))
+
+
 def _with_text(docs: DataFrame, changed: DataFrame, text) -> DataFrame:
     """The columns of ``docs`` with another text, and its length where they have one."""
-    changed = changed.withColumn("text", text)
+    new = {"text": F.col("new")}
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(docs.columns)
+        new["n_chars"] = F.length("new").cast(docs.schema["n_chars"].dataType)
+    return changed.select("row", text.alias("new")).select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 STAGES = [
