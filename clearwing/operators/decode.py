@@ -199,9 +199,9 @@ def decode_settlement(settlement_lines: DataFrame, keep=("file_path", "line_no")
     them (reject reasons, dates) cannot be pushed back onto the split and repeat it per field.
     """
     arr = F.col("_f")
-    staged = settlement_lines.select(*[F.col(c) for c in keep], "line", settlement_fields(F.col("line")).alias("_f"))
+    staged = settlement_lines.select(*[F.col(c) for c in keep if c != "line"], "line", settlement_fields(F.col("line")).alias("_f"))
     fields = F.struct(*[F.get(arr, i).alias(n) for i, n in enumerate(L.SETTLEMENT_FIELDS)], F.size(arr).alias("_n"))
-    named = staged.select(*[F.col(c) for c in keep], "line", F.inline(F.array(fields)))
+    named = staged.select(*[F.col(c) for c in keep if c != "line"], "line", F.inline(F.array(fields)))
     ok = F.col("_n") >= L.SETTLEMENT_FIELD_COUNT
     accepted = named.filter(ok).select(*[F.col(c) for c in keep], *L.SETTLEMENT_FIELDS)
     rejected = named.filter(~ok).select(

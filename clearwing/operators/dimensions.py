@@ -1,4 +1,4 @@
-"""Lookup dimensions: one row per key, and broadcast only behind a checked size."""
+"""Lookup dimensions: one row per key, so that joining them never multiplies facts."""
 
 from __future__ import annotations
 

@@ -1,7 +1,6 @@
 """Settlement export: the 109-field dump typed, defaulted, protected, enriched and keyed by day.
 
-All five lookups are left joins to small snapshot tables, broadcast behind a row-count
-check. The wide row is built in a few ``select`` calls rather than chained ``withColumn``.
+All five lookups are left joins to snapshot tables. The wide row is built in a few ``select`` calls rather than chained ``withColumn``.
 """
 
 from __future__ import annotations
@@ -115,7 +114,7 @@ def export_settlement_records(t: Tables, key: str = DEFAULT_KEY, zone: str = "UT
     Rows whose account date is missing or impossible, or whose numeric fields spell no
     number, are quarantined with a reason.
     """
-    decoded = decode_settlement(t.settlement_lines)
+    decoded = decode_settlement(t.settlement_lines, keep=("file_path", "line_no", "line"))
     dec = decoded.accepted
     esday = F.regexp_replace(F.substring(F.col("tfacctdt"), 1, 10), "-", "")
     acct_ms = date_to_epoch_ms(F.col("tfacctdt"), zone)
@@ -157,7 +156,7 @@ def export_settlement_records(t: Tables, key: str = DEFAULT_KEY, zone: str = "UT
     accepted = accepted.withColumn("month", F.substring("esday", 1, 6)).withColumn("day", F.col("esday"))
     rejected = tagged.filter(F.col("_reason").isNotNull()).select(
         "file_path", "line_no", F.col("_reason").alias("reason"), F.lit(None).cast("int").alias("length"),
-        F.lit("").alias("line"),
+        "line",
     )
     return Decoded(accepted, decoded.rejected.unionByName(rejected))
 

@@ -5,12 +5,12 @@ Each reader returns the same shape as the delivered tables (``file_path``, ``lin
 
 Line numbers are assigned without sorting a file in one task: rows are numbered inside each
 input split (ids from ``monotonically_increasing_id`` are consecutive within a split), and each
-split is offset by the line counts of the earlier splits of its file. The per-split count
-table has one row per split, so it is broadcast behind a size check.
+split is offset by the line counts of the earlier splits of its file.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -71,7 +71,7 @@ def read_manifest(spark: SparkSession, manifest_path: str) -> DataFrame:
 
 
 def read_manifest_inputs(spark: SparkSession, manifest_path: str) -> DataFrame:
-    """Every input listed in a manifest, read as lines and labelled with its output path as ``batch``.
+    """Every input listed in a manifest, a file or a folder of files, read as lines and labelled with its output path as ``batch``.
 
     The manifest is a short list of paths, so it is collected to name the files to scan; all
     inputs are read in one multi-path scan and joined back to their batch label.
@@ -79,11 +79,20 @@ def read_manifest_inputs(spark: SparkSession, manifest_path: str) -> DataFrame:
     pairs = read_manifest(spark, manifest_path)
     inputs = [r[0] for r in pairs.select("input_path").distinct().collect()]
     lines = read_text_lines(spark, inputs)
-    labels = (pairs.select(bare_path(F.col("input_path")).alias("_path"),
-                                            F.col("output_path").alias("batch")))
-    return lines.withColumn("_path", bare_path(F.col("file_path"))).join(labels, "_path").drop("_path")
+    labels = pairs.select(F.regexp_replace(bare_path(F.col("input_path")), "/+$", "").alias("_path"), F.col("output_path").alias("batch"))
+    path, listed = bare_path(F.col("file_path")), [bare_text(i) for i in inputs]
+    entry = F.when(path.isin(listed), path).otherwise(F.regexp_extract(path, "^(.*)/", 1))
+    return lines.withColumn("_path", entry).join(labels, "_path").drop("_path")
+
+
+_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
 def bare_path(col):
     """A path without its scheme and authority (``file:///a/b`` and ``/a/b`` both give ``/a/b``)."""
-    return F.regexp_replace(col, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return F.regexp_replace(col, _SCHEME, "")
+
+
+def bare_text(path: str) -> str:
+    """The same for a single path."""
+    return re.sub(_SCHEME, "", path)

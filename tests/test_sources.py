@@ -56,6 +56,6 @@ def test_delimited_and_manifest(spark, scratch):
         inputs.append(p)
     manifest = os.path.join(scratch, "filelist")
     with open(manifest, "w", encoding="utf-8") as f:
-        f.write(f"{inputs[0]}  out1\n{inputs[1]}\tout2\n\n")
+        f.write(f"{inputs[0]}  out1\n{os.path.dirname(inputs[1])}/\tout2\n\n")  # a file and a folder
     got = sorted((r["batch"], r["line"]) for r in read_manifest_inputs(spark, manifest).collect())
     assert got == [("out1", "d1-a"), ("out1", "d1-b"), ("out2", "d2-a"), ("out2", "d2-b")]

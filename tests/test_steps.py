@@ -59,3 +59,13 @@ def test_settlement_day_store(spark, sf0001, scratch):
     assert sorted(r[0] for r in stored.select("day").distinct().collect()) == days
     assert stored.count() == stored.select("day", "id").distinct().count()
     assert ST.store_day_summary(stored.withColumn("amt_trans", F.lit(0))).count() == len(days)
+
+
+def test_settlement_rejects_keep_their_text(spark, sf001):
+    t = Tables(spark, sf001)
+    made = S.export_settlement_records(t)
+    text = {(r["file_path"], r["line_no"]): r["line"] for r in t.settlement_lines.collect()}
+    rejected = made.rejected.collect()
+    assert {"bad_account_date", "bad_number"} <= {r["reason"] for r in rejected}
+    assert all(r["line"] == text[r["file_path"], r["line_no"]] for r in rejected)
+    assert "line" not in made.accepted.columns
