@@ -5,6 +5,9 @@ Equal strings have equal anchors, so they meet in one task, and neighbouring str
 so they travel together as one piece of text. Only anchors that occur in several places travel. A task
 merges equal pieces; where different pieces share an anchor, a suffix array of them shows which strings
 they have in common and which document has each first.
+
+An exact copy of an earlier text needs no comparison: all of it repeats, and what others share with it they
+share with the earlier text too. So of equal texts only the first takes part in all this.
 """
 
 from __future__ import annotations
@@ -17,12 +20,12 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clearwing.llm.bytes import CODES, mixed, portions, text_bytes
+from clearwing.llm.bytes import CODES, mixed, portions, stored, text_bytes
 from clearwing.llm.suffix_order import suffix_orders
 from clearwing.llm.wordpieces import take_runs
 
 GRAM = 18  # bytes of the short strings that serve as anchors
-MARK_BITS = 27  # anchors that occur in several places are marked in 2**27 bits
+MARK_BITS = 27  # anchors that occur in several places, and texts to compare, are marked in 2**27 bits each
 TOGETHER = 64  # pieces in one suffix array
 PORTION = 1 << 19
 
@@ -63,14 +66,33 @@ def anchored_pieces(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
     return data, mixed(anchors[begin]), at[begin], np.diff(begin, append=len(at)), row[begin], bounds
 
 
-def _repeated_anchors(docs: DataFrame, length: int) -> np.ndarray:
-    """Bits, set for each anchor that occurs in several places. Always 2**27 bits."""
+def _marked(marks: np.ndarray, bit: np.ndarray) -> np.ndarray:
+    return (marks[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1).view(bool)
+
+
+def _first_texts(texts: DataFrame) -> np.ndarray:
+    """Bits, set for the row of each text that has its smallest id. Always 2**27 bits; others may share a set bit."""
+    first = texts.groupBy("text_hash", "text_key", "n_bytes").agg(F.min(F.struct("doc_id", "mark"))["mark"].alias("mark"))
+    found = first.groupBy(F.shiftright("mark", 3).alias("at")).agg(
+        F.bit_or(F.expr("shiftright(128, mark % 8)")).alias("bits")).toPandas()
+    marks = np.zeros(1 << MARK_BITS - 3, np.uint8)
+    marks[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy()
+    return marks
+
+
+def _only_marked(batches: Iterator[pa.RecordBatch], marks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(pa.array(_marked(marks, batch.column("mark").to_numpy())))
+
+
+def _repeated_anchors(docs: DataFrame, length: int, compared) -> np.ndarray:
+    """Bits, set for each anchor that occurs in several places of the compared texts. Always 2**27 bits."""
     wanted = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = min(16, max(4, (wanted - 1).bit_length()))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for batch in portions(batches, "text", PORTION):
+        for batch in portions(_only_marked(batches, compared.value), "text", PORTION):
             held.append(anchored_pieces(batch.column("text"), length)[1])
             size += len(held[-1])
             if size > 3_000_000:
@@ -109,14 +131,18 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     ``docs`` has columns doc_id, text and text_key, which tells rows apart that repeat an id. A string of ``length`` bytes counts when it also starts
     in a document with a smaller doc_id. Runs may overlap.
     """
-    marks = docs.sparkSession.sparkContext.broadcast(_repeated_anchors(docs, length))
+    context = docs.sparkSession.sparkContext
+    text_hash = F.xxhash64("text")
+    docs = docs.withColumn("mark", F.pmod(F.xxhash64(text_hash, "doc_id"), F.lit(1 << MARK_BITS)).cast("int"))
+    texts = stored(docs.select("doc_id", "text_key", "mark", text_hash.alias("text_hash"), F.octet_length("text").alias("n_bytes")), "text-hashes")
+    compared = context.broadcast(_first_texts(texts))
+    marks = context.broadcast(_repeated_anchors(docs, length, compared))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, "text", PORTION):
+        for batch in portions(_only_marked(batches, compared.value), "text", PORTION):
             data, anchors, begin, count, row, bounds = anchored_pieces(batch.column("text"), length)
-            bit = (anchors >> np.uint64(64 - MARK_BITS)).astype(np.int64)
-            kept = np.flatnonzero(marks.value[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1)
+            kept = np.flatnonzero(_marked(marks.value, (anchors >> np.uint64(64 - MARK_BITS)).astype(np.int64)))
             begin, end, row = begin[kept], begin[kept] + count[kept] + length - 1, row[kept]
             sizes = np.concatenate([[0], np.cumsum(end - begin)])
             text = pa.Array.from_buffers(pa.binary(), len(kept), [None, pa.py_buffer(sizes.astype(np.int32)),
@@ -142,8 +168,12 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         if left is not None:
             yield _shared_runs(left, length)
 
-    return sent.repartition("anchor").sortWithinPartitions("anchor", "piece", "doc_id").mapInArrow(
+    runs = sent.repartition("anchor").sortWithinPartitions("anchor", "piece", "doc_id").mapInArrow(
         compare, f"doc_id {id_type}, text_key int, first int, last int")
+    same = ["text_hash", "text_key", "n_bytes"]
+    long = texts.filter(F.col("n_bytes") >= length)
+    copies = long.join(long.groupBy(*same).agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).filter("n > 1"), same)
+    return runs.unionByName(copies.filter("doc_id > least").select("doc_id", "text_key", F.lit(0).alias("first"), F.col("n_bytes").alias("last")))
 
 
 def _shared_runs(rows: pa.Table, length: int) -> pa.RecordBatch:

@@ -109,6 +109,7 @@ def test_repeated_passages_match_brute_force(spark):
     noise = lambda: "".join(rng.choice("xyz") for _ in range(rng.randint(0, 60)))
     rows = [(k, noise() + base[(a := rng.randint(0, 250)):a + rng.randint(0, 90)] + noise()) for k in range(200)]
     rows += [(7, base[:100]), (910, "a" * 3000), (911, "a" * 3100 + "b"), *ODD[:6]]
+    rows += [(-k if k % 2 else 1000 + k, rows[k][1]) for k in range(1, 200, 5)] + rows[20:24]
     first = {}
     for i, text in rows:
         data = (text or "").encode()
