@@ -39,16 +39,33 @@ def match_card_bins(cards: DataFrame, card_bins: DataFrame, card_col: str = "car
     BIN rows by equality.
     Returns card, segment, bank_code, card_type, card_len, start_pos (all text).
     """
+    distinct_cards = cards.select(F.col(card_col).alias("card")).filter(F.col("card") != "").distinct()
+    return _best_bins(distinct_cards, card_bins, "inner").select(
+        F.col("card").alias(card_col), "m.segment", "m.bank_code", "m.card_type", "m.card_len", "m.start_pos"
+    )
+
+
+def with_bank_code(per_card: DataFrame, card_bins: DataFrame) -> DataFrame:
+    """``per_card``, which has one row per card, with the bank_code of the card's BIN row, or ``""``.
+
+    The other columns travel through the match, so that what they are computed from is read once.
+    """
+    return _best_bins(per_card, card_bins, "left").select(
+        *per_card.columns, F.coalesce("m.bank_code", F.lit("")).alias("bank_code"))
+
+
+def _best_bins(per_card: DataFrame, card_bins: DataFrame, how: str) -> DataFrame:
+    """Rows that are unique by card with ``m``, their BIN row; with ``how`` "left" also those without one."""
     shapes = rank_bin_shapes(card_bins).collect()
     shape_array = F.array(*[
         F.struct(F.lit(s["start_pos"]).alias("sp"), F.lit(s["seg_len"]).alias("sl"), F.lit(s["priority"]).alias("pr"))
         for s in shapes if s["start_pos"] is not None
     ])
-    distinct_cards = cards.select(F.col(card_col).alias("card")).filter(F.col("card") != "").distinct()
+    carried = [c for c in per_card.columns if c != "card"]
+    fitting = F.filter(shape_array, lambda s: F.length("card") >= s["sp"] + s["sl"] - 1)
     candidates = (
-        distinct_cards.select("card", F.explode(shape_array).alias("s"))
-        .select("card", "s.sp", "s.sl", "s.pr")
-        .filter(F.length("card") >= F.col("sp") + F.col("sl") - 1)
+        per_card.select("card", *carried, F.explode_outer(fitting).alias("s"))
+        .select("card", *carried, "s.sp", "s.sl", "s.pr")
         .withColumn("slice", F.substring(F.col("card"), F.col("sp"), F.col("sl")))
         .withColumn("clen", F.length("card"))
     )
@@ -65,14 +82,11 @@ def match_card_bins(cards: DataFrame, card_bins: DataFrame, card_col: str = "car
         bins,
         (candidates["sp"] == bins["b_sp"]) & (candidates["sl"] == bins["b_sl"])
         & (candidates["slice"] == bins["segment"]) & (candidates["clen"] == bins["b_clen"]),
-        "inner",
-    )
-    best = matched.groupBy("card").agg(
-        F.min(F.struct("pr", "segment", "bank_code", "card_type", "card_len", "start_pos")).alias("m")
-    )
-    return best.select(
-        F.col("card").alias(card_col), "m.segment", "m.bank_code", "m.card_type", "m.card_len", "m.start_pos"
+        how,
     )
+    bin_row = F.struct("pr", "segment", "bank_code", "card_type", "card_len", "start_pos")
+    return matched.groupBy("card").agg(
+        F.min(F.when(F.col("segment").isNotNull(), bin_row)).alias("m"), *[F.first(c).alias(c) for c in carried])
 
 
 def describe_card_bins(card_bins: DataFrame, code_labels: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearwing.functions.money import AMOUNT_TYPE, TOTAL_TYPE
-from clearwing.operators.bins import match_card_bins
+from clearwing.operators.bins import with_bank_code
 from clearwing.operators.lookups import bank_directory
 
 
@@ -54,15 +54,12 @@ def top_merchants(stored: DataFrame, k: int = 20) -> DataFrame:
 def issuer_volume(stored: DataFrame, card_bins: DataFrame, code_labels: DataFrame) -> DataFrame:
     """Clearing volume per issuing bank found by BIN lookup, with bank names.
 
-    Rows are first reduced to one row per card, so the BIN match and the join back touch
-    each card once.
+    Rows are first reduced to one row per card, and the sums travel through the BIN match.
     """
     per_card = stored.groupBy(F.col("primary_acct_num").alias("card")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("amt_trans").alias("amt"))
-    bins = match_card_bins(per_card.select("card"), card_bins).select("card", "bank_code")
-    joined = per_card.join(bins, "card", "left").withColumn("bank_code", F.coalesce("bank_code", F.lit("")))
     banks = bank_directory(code_labels).select(F.col("code").alias("_bc"), F.col("label").alias("_bn"))
-    per_bank = joined.groupBy("bank_code").agg(
+    per_bank = with_bank_code(per_card, card_bins).groupBy("bank_code").agg(
         F.sum("n").cast("bigint").alias("txn_count"),
         F.sum("amt").cast(TOTAL_TYPE).alias("amount_total"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_cards"),

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from clearwing.operators.bins import describe_card_bins, match_card_bins, rank_bin_shapes
+from clearwing.operators.bins import describe_card_bins, match_card_bins, rank_bin_shapes, with_bank_code
 from clearwing.operators.dimensions import dedupe_dimension, label_list
 from clearwing.plans.prefix import profile_prefixes
 from clearwing.sources.delivery import select_delivery_files
@@ -32,6 +32,9 @@ def test_bin_priority_is_popularity_not_longest(spark):
     cards = spark.createDataFrame([("9900010000000001",), ("9900010000000000001",), ("99",)], "card string")
     got = {r["card"]: r["segment"] for r in match_card_bins(cards, bins).collect()}
     assert got == {"9900010000000001": "990001"}
+    sums = spark.createDataFrame([("9900010000000001", 5), ("99", 6), ("", 7), (None, 8)], "card string, n int")
+    assert sorted(map(tuple, with_bank_code(sums, bins).collect()), key=str) == sorted(
+        [("9900010000000001", 5, "B6"), ("99", 6, ""), ("", 7, ""), (None, 8, "")], key=str)
 
 
 def labels_df(spark, rows):
