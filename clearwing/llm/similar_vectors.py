@@ -9,7 +9,7 @@ caps is counted in the first of them only.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,17 +33,12 @@ class CapCodes:
         self.halves = np.array_split(np.arange(width), 2)
         self.codes = [_unit(rng.normal(size=(codes, max(1, len(h))))) for h in self.halves]
         sample = _unit(rng.normal(size=(2000, width)))
-        sums = np.concatenate([self._sums(v).ravel() for v in self._parts(sample)])
-        self.least = np.partition(sums, -CAPS * len(sample))[-CAPS * len(sample)]
+        self.least = _largest_sum(self._parts(sample), CAPS * len(sample))
 
     def _parts(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         turned = rows @ self.turn
         return zip(*(turned[:, h] @ c[:, :len(h)].T for h, c in zip(self.halves, self.codes)))
 
-    @staticmethod
-    def _sums(parts: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        return parts[0][:, None] + parts[1][None]
-
     def caps(self, rows: np.ndarray) -> list[np.ndarray]:
         """For each vector the numbers of all caps that hold it, rising; the nearest four if fewer do."""
         found, codes = [], len(self.codes[0])
@@ -52,7 +47,10 @@ class CapCodes:
             # Codes of the second half are taken in falling order until the sum falls short.
             counts = np.searchsorted(-right[order], left - self.least, "right")
             if counts.sum() < 4:
-                found.append(np.sort(np.argpartition(-self._sums((left, right)).ravel(), 3)[:4] if codes > 1 else np.zeros(1, int)))
+                # The four largest sums have their terms among the four largest of each half.
+                firsts, seconds = np.argsort(-left)[:4], order[:4]
+                sums = (left[firsts][:, None] + right[seconds]).ravel()
+                found.append(np.sort((firsts[:, None] * codes + seconds).ravel()[np.argsort(-sums)[:4]]))
                 continue
             firsts = np.repeat(np.arange(codes), counts)
             place = np.arange(len(firsts)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -60,6 +58,19 @@ class CapCodes:
         return found
 
 
+def _largest_sum(parts: Iterable[tuple[np.ndarray, np.ndarray]], place: int) -> float:
+    """The ``place``-th largest of all sums of a left and a right term of the same part, of which no more than the largest are held."""
+    best = np.full(place, -np.inf)
+    for left, right in parts:
+        left, right = -np.sort(-left), -np.sort(-right)
+        # A sum of the i-th and the j-th largest term has i * j - 1 others that are no smaller.
+        counts = np.minimum(np.searchsorted(-right, left - best[0] + 1e-9, "right"), place // np.arange(1, len(left) + 1))
+        firsts = np.repeat(np.arange(len(left)), counts)
+        seconds = np.arange(len(firsts)) - np.repeat(np.cumsum(counts) - counts, counts)
+        best = np.partition(np.concatenate([best, left[firsts] + right[seconds]]), -place)[-place:]
+    return float(best[0])
+
+
 def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -97,6 +98,18 @@ def odd_vectors(width):
     return [(9000, None), (9001, [0.0] * width), (9002, [float("nan")] * width), (9003, [None] * width), (9004, [1.0, 2.0])]
 
 
+def test_cap_threshold_needs_little_memory():
+    tracemalloc.start()
+    codes = similar_vectors.CapCodes(16, 150)
+    assert tracemalloc.get_traced_memory()[1] < 50e6  # all sums would take 360 MB
+    tracemalloc.stop()
+    rows = np.random.default_rng(1).normal(size=(3000, 16))
+    assert 10 < np.mean([len(c) for c in codes.caps(rows / np.linalg.norm(rows, axis=1, keepdims=True))]) < 14
+    parts = [(np.array([3.0, 1.0, 2.0]), np.array([0.5, 4.0])), (np.array([2.5, -1.0, 0.0]), np.array([1.0, 1.0]))]
+    sums = np.sort(np.concatenate([(a[:, None] + b).ravel() for a, b in parts]))
+    assert [similar_vectors._largest_sum(parts, n) for n in range(1, 13)] == sums[::-1].tolist()
+
+
 def test_similar_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(40, 32))
