@@ -79,21 +79,23 @@ def upsert_keyed(
     those day partitions are overwritten. ``scope_col`` names the partition column whose
     touched values decide which stored partitions are read and replaced.
     """
-    days = sorted(r[0] for r in new_rows.select(scope_col).distinct().collect())
-    if not days:
-        return []
-    fresh = new_rows.withColumn("_batch", F.lit(1))
-    stored = read_store(spark, target)
-    if stored is not None:
-        old = stored.filter(F.col(scope_col).isin(days)).withColumn("_batch", F.lit(0))
-        merged = old.unionByName(fresh.select(*old.columns))
-    else:
-        merged = fresh
-    ranking = ["_batch", *order] if newer_wins else [*order, "_batch"]
-    merged = keep_latest(merged, key, ranking).drop("_batch")
+    latest = keep_latest(new_rows, key, order)
+    if read_store(spark, target) is None:
+        overwrite_partitions(latest, target, partition_cols)
+        return sorted(r[0] for r in spark.read.schema(new_rows.schema).parquet(target).select(scope_col).distinct().collect())
+    # The batch is computed once: what follows reads its rows from the staging folder.
     staging = scratch_path(spark, "upsert-staging")
-    merged.write.partitionBy(*partition_cols).parquet(staging)
-    overwrite_partitions(spark.read.parquet(staging), target, partition_cols)
+    latest.write.partitionBy(*partition_cols).parquet(f"{staging}/new")
+    fresh = spark.read.schema(new_rows.schema).parquet(f"{staging}/new")
+    days = sorted(r[0] for r in fresh.select(scope_col).distinct().collect())
+    old = read_store(spark, target).filter(F.col(scope_col).isin(days))
+    if not old.isEmpty():
+        merged = old.withColumn("_batch", F.lit(0)).unionByName(fresh.select(*old.columns).withColumn("_batch", F.lit(1)))
+        ranking = ["_batch", *order] if newer_wins else [*order, "_batch"]
+        keep_latest(merged, key, ranking).drop("_batch").write.partitionBy(*partition_cols).parquet(f"{staging}/merged")
+        fresh = spark.read.schema(new_rows.schema).parquet(f"{staging}/merged")
+    if days:
+        overwrite_partitions(fresh, target, partition_cols)
     delete_path(spark, staging)
     return days
 

@@ -21,11 +21,19 @@ from clearwing.sources import delivery as D
 from clearwing.sources.tables import Tables
 
 
-def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A stream over the Parquet files of one table (a file or a folder of files)."""
+# Each batch merges into the days it touches, so batches follow the size of what arrived and not the number of files.
+BATCH_BYTES = 1 << 30
+
+
+def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over the Parquet files of one table (a file or a folder of files).
+
+    A batch takes files of about ``BATCH_BYTES`` together, or at most ``max_files_per_trigger`` files if that is given.
+    """
     path = os.path.join(base_dir, f"{name}.parquet")
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(schema).option(*limit)
     if os.path.isdir(path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
@@ -43,7 +51,7 @@ def dispute_batch_rows(batch: DataFrame, t: Tables) -> tuple[DataFrame, DataFram
 
 
 def run_stream_load(spark: SparkSession, base_dir: str, kind: str, store: str, checkpoint: str,
-                    quarantine: str, max_files_per_trigger: int = 1, source: DataFrame | None = None) -> None:
+                    quarantine: str, max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> None:
     """Run the continuous load of ``kind`` (clearing or dispute) until all available input is stored."""
     t = Tables(spark, base_dir)
     table = "clearing_lines" if kind == "clearing" else "dispute_lines"

@@ -62,6 +62,33 @@ def test_stream_load_equals_daily_load(spark, sf0001, scratch):
     assert _rows(read_store(spark, store)) == _rows(C.load_clearing_rows(t))
 
 
+def test_small_files_arrive_in_one_batch(spark, scratch):
+    spark.range(40).repartition(5).write.parquet(os.path.join(scratch, "lines.parquet"))
+    for limit, batches in ((None, [40]), (2, [16, 16, 8])):
+        sizes = []
+        stream = SL.table_stream(spark, scratch, "lines", limit)
+        stream.writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count())).trigger(availableNow=True).option(
+            "checkpointLocation", os.path.join(scratch, f"progress-{limit}")).start().awaitTermination()
+        assert sizes == batches
+
+
+def test_upsert_computes_the_batch_once(spark, scratch):
+    for batch in (1, 2):
+        seen = spark.sparkContext.accumulator(0)
+
+        def counted(tables, seen=seen):
+            for table in tables:
+                seen.add(table.num_rows)
+                yield table
+
+        rows = spark.range(6).selectExpr("'202403' AS month", "concat('2024030', id % 2) AS day", "string(id div 4) AS id", "'f' AS src_file",
+                                         "id AS src_line", f"{batch} AS n")
+        assert upsert_keyed(spark, rows.mapInArrow(counted, rows.schema), os.path.join(scratch, "store")) == ["20240300", "20240301"]
+        assert seen.value == 6
+        got = read_store(spark, os.path.join(scratch, "store")).select("day", "id", "src_line", "n").collect()
+        assert sorted(map(tuple, got)) == [("20240300", "0", 2, batch), ("20240300", "1", 4, batch), ("20240301", "0", 3, batch), ("20240301", "1", 5, batch)]
+
+
 def test_window_stream_equals_batch_windows(spark, sf0001, scratch):
     from clearwing.streaming import windows as W
 
