@@ -45,7 +45,7 @@ def window_totals(rows: DataFrame) -> DataFrame:
 
 
 def run_merchant_windows(spark: SparkSession, base_dir: str, state_dir: str, watermark_delay_seconds: int = 3600,
-                         max_files_per_trigger: int = 1, source: DataFrame | None = None) -> None:
+                         max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> None:
     """Run the windowed totals stream until all available input is processed."""
     t = Tables(spark, base_dir)
     work_dir(spark)
