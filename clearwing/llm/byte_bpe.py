@@ -3,7 +3,8 @@
 Each task splits its texts into words and writes them as blocks: the distinct words, and for every text
 the numbers of its words in order. The words of all blocks meet by hash, so that each distinct one is
 encoded a single time; its ids go back to the blocks that hold it, and each text is put together by
-position. Words and numbers travel packed, as one row per word occurrence would outweigh the text itself.
+position. Words and numbers are packed, as one row per word occurrence would outweigh the text itself.
+Only words and their ids travel: a block's numbers, the larger part, wait in a file of the shared folder.
 Between words stands a byte that no text has.
 """
 
@@ -17,13 +18,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute  # makes pa.compute available
 import zstandard
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clearwing.llm.bytes import portions, stored
 from clearwing.llm.wordpieces import Splitter, take_runs
+from clearwing.session import scratch_path
 
 #: Contractions, then letters, numbers and other signs with the space before them, then white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -75,53 +77,52 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T).view("<i4").ravel()
 
 
-def _blocks(docs: DataFrame, pattern: str, buckets: int) -> DataFrame:
-    """Rows ``(block, bucket, words)``, and with bucket -1 the texts: their ids, word counts and word numbers.
+def _blocks(docs: DataFrame, pattern: str, buckets: int, folder: str) -> DataFrame:
+    """Rows ``(block, bucket, words)``; the texts of a block are in the file of its name in ``folder``.
 
-    A row with bucket -2 has the order in which a block's words stand when sorted by bucket.
+    Such a file has rows with the ids, word counts and word numbers of some texts each. Its last row has no ids,
+    but the order in which the block's words stand when sorted by bucket. A block without words has one row with null.
     """
-    id_kind = docs.schema["doc_id"].dataType.simpleString()
-    names = ["block", "bucket", "words", "doc_ids", "counts", "numbers"]
-
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find, block, known, kinds, size = Splitter(pattern).words, None, {}, None, 0
-
-        def rows(bucket: list[int], words=None, doc_ids=None, counts=None, numbers=None) -> pa.RecordBatch:
-            n = len(bucket)
-            values = [pa.array([block] * n), pa.array(bucket, pa.int32()), pa.array(words or [None] * n, pa.binary()),
-                      doc_ids or pa.nulls(n, kinds), pa.array(counts or [None] * n, pa.list_(pa.int32())),
-                      pa.array(numbers or [None] * n, pa.binary())]
-            return pa.RecordBatch.from_arrays(values, names)
+        find, block, known, texts, size = Splitter(pattern).words, None, {}, [], 0
+        target, path = FileSystem.from_uri(folder)
+        target.create_dir(path, recursive=True)
 
         def finished() -> Iterator[pa.RecordBatch]:
             words = list(known)
             place = np.fromiter((zlib.crc32(w.encode()) % buckets for w in words), np.int64, len(words))
             order = np.argsort(place, kind="stable")
-            yield rows([-2], numbers=[_packed(order)])
+            schema = texts[0].schema
+            last = pa.RecordBatch.from_arrays([pa.nulls(1, schema.types[0]), pa.nulls(1, schema.types[1]), pa.array([_packed(order)])], schema=schema)
+            with (target.open_output_stream(f"{path}/{block}") as out,
+                  pa.ipc.new_stream(out, schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as file):
+                for batch in [*texts, last]:
+                    file.write_batch(batch)
             cuts = np.flatnonzero(np.diff(place[order], prepend=-1))
-            for begin, end in zip(cuts.tolist(), [*cuts[1:].tolist(), len(words)]):
-                joined = b"\xff".join(words[i].encode() for i in order[begin:end])
-                yield rows([int(place[order[begin]])], words=[zstandard.compress(joined, 3)])
+            packed = [zstandard.compress(b"\xff".join(words[i].encode() for i in order[begin:end]), 3)
+                      for begin, end in zip(cuts.tolist(), [*cuts[1:].tolist(), len(words)])]
+            rows = max(1, len(packed))
+            yield pa.RecordBatch.from_arrays([pa.array([block] * rows), pa.array(place[order][cuts] if packed else [0], pa.int32()),
+                                              pa.array(packed or [None], pa.binary())], ["block", "bucket", "words"])
 
         for batch in portions(batches, "text"):
             if block is None or len(known) > BLOCK_WORDS or size > BLOCK_BYTES:
                 if block is not None:
                     yield from finished()
-                block, known, size = uuid.uuid4().hex, {}, 0
+                block, known, texts, size = uuid.uuid4().hex, {}, [], 0
             size += batch.column("text").nbytes
-            kinds = pa.list_(batch.column("doc_id").type)
             counts, numbers = [], []
             for text in batch.column("text"):
                 words = find(text.as_py() or "")
                 counts.append(len(words))
                 numbers += [known.setdefault(w, len(known)) for w in words]
             ids = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("doc_id"))
-            yield rows([-1], doc_ids=ids, counts=[counts], numbers=[_packed(np.array(numbers, np.int32))])
+            texts.append(pa.RecordBatch.from_arrays([ids, pa.array([counts], pa.list_(pa.int32())), pa.array([_packed(np.array(numbers, np.int32))])],
+                                                    ["doc_ids", "counts", "numbers"]))
         if block is not None:
             yield from finished()
 
-    return docs.mapInArrow(split, f"block string, bucket int, words binary, doc_ids array<{id_kind}>, "
-                                  "counts array<int>, numbers binary")
+    return docs.mapInArrow(split, "block string, bucket int, words binary")
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN, id_column: str = "doc_id",
@@ -131,7 +132,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTER
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = stored(_blocks(docs, pattern, buckets), "word-blocks")
+    folder = scratch_path(spark, "word-numbers")
+    blocks = stored(_blocks(docs, pattern, buckets, folder), "word-blocks")
     shared = spark.sparkContext.broadcast(ranks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +143,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTER
                 if bucket != current:
                     current, known = bucket, {}
                 ids = []
-                for word in zstandard.decompress(words).split(b"\xff"):
+                for word in zstandard.decompress(words).split(b"\xff") if words else []:
                     if word not in known:
                         known[word] = encode_word(word, shared.value)
                     ids.append(known[word])
@@ -149,31 +151,31 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTER
                     pa.array([block]), pa.array([bucket], pa.int32()), pa.array([_packed(np.array([len(i) for i in ids]))]),
                     pa.array([_packed(np.array([n for i in ids for n in i]))])], ["block", "bucket", "lengths", "ids"])
 
-    encoded = blocks.filter("bucket >= 0").select("block", "bucket", "words").repartition("bucket").sortWithinPartitions(
-        "bucket").mapInArrow(encode, "block string, bucket int, lengths binary, ids binary")
-    texts = blocks.filter("bucket < 0").select("block", "bucket", "doc_ids", "counts", "numbers")
+    encoded = blocks.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        encode, "block string, bucket int, lengths binary, ids binary")
 
-    def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
+    def assemble(words: pa.Table) -> pa.Table:
         words = words.sort_by("bucket")
-        none = [np.zeros(0, np.int32)]
-        flat = np.concatenate([*none, *[_unpacked(x.as_py()) for x in words["ids"]]])
-        lengths = np.concatenate([*none, *[_unpacked(x.as_py()) for x in words["lengths"]]])
-        order = _unpacked(texts.filter(pa.compute.equal(texts["bucket"], -2))["numbers"][0].as_py())
+        flat = np.concatenate([_unpacked(x.as_py()) for x in words["ids"]])
+        lengths = np.concatenate([_unpacked(x.as_py()) for x in words["lengths"]])
+        target, path = FileSystem.from_uri(folder)
+        with target.open_input_stream(f"{path}/{words['block'][0]}") as file:
+            *texts, last = pa.ipc.open_stream(file)
+        order = _unpacked(last["numbers"][0].as_py())
         ends, starts = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
         ends[order] = np.cumsum(lengths)
         starts[order] = np.cumsum(lengths) - lengths
         out = []
-        for row in range(len(texts)):
-            if texts["bucket"][row].as_py() == -1:
-                numbers = _unpacked(texts["numbers"][row].as_py())
-                ids = take_runs(flat, starts[numbers], ends[numbers])
-                sizes = np.concatenate([[0], np.cumsum((ends - starts)[numbers])])
-                bounds = sizes[np.concatenate([[0], np.cumsum(texts["counts"][row].values.to_numpy())])]
-                out.append(pa.Table.from_arrays([texts["doc_ids"][row].values, pa.ListArray.from_arrays(
-                    bounds.astype(np.int32), pa.array(ids, pa.int32()))], ["doc_id", "ids"]))
+        for text in texts:
+            numbers = _unpacked(text["numbers"][0].as_py())
+            ids = take_runs(flat, starts[numbers], ends[numbers])
+            sizes = np.concatenate([[0], np.cumsum((ends - starts)[numbers])])
+            bounds = sizes[np.concatenate([[0], np.cumsum(text["counts"][0].values.to_numpy())])]
+            out.append(pa.Table.from_arrays([text["doc_ids"][0].values, pa.ListArray.from_arrays(
+                bounds.astype(np.int32), pa.array(ids, pa.int32()))], ["doc_id", "ids"]))
         return pa.concat_tables(out)
 
-    return texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(assemble, f"doc_id {id_type}, ids array<int>")
+    return encoded.groupBy("block").applyInArrow(assemble, f"doc_id {id_type}, ids array<int>")
 
 
 def decode_ids(ranks: dict[bytes, int], ids_column: str = "ids"):

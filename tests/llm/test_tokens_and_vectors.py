@@ -31,6 +31,15 @@ def test_bpe_matches_tiktoken_and_decodes(spark):
     assert all(bytes(r["bytes"]) == (texts[r["doc_id"]] or "").encode() for r in found)
 
 
+def test_only_words_are_shuffled_for_bpe(spark):
+    ranks = byte_bpe.read_ranks(jobs.tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    docs = spark.createDataFrame([(1, "a word"), (2, ""), (3, None)], "doc_id bigint, text string").repartition(3)
+    found = byte_bpe.encode_texts(docs, ranks)
+    # Words go to their bucket and their ids back to the block; the texts' word numbers take no part in it.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert {r["doc_id"]: len(r["ids"]) > 0 for r in found.collect()} == {1: True, 2: False, 3: False}
+
+
 def test_packed_pieces_cover_each_text_once(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(file)
