@@ -47,8 +47,8 @@ def crc32c(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     for k in range(4):
         flat[begin[sizes > k] + k] ^= 255
     sums = np.zeros(len(flat) // ROW, np.uint32)
-    for table, column in zip(_PLACES, np.ascontiguousarray(flat.reshape(-1, ROW).T).astype(np.intp)):
-        sums ^= table.take(column)
+    for table, column in zip(_PLACES, np.ascontiguousarray(flat.reshape(-1, ROW).T)):
+        sums ^= table.take(column.astype(np.intp))
     shift = _ZERO_ROW
     while len(sums) > len(rows):
         # Where the number of rows is odd, the first one has no left neighbour.

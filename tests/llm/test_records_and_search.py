@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -45,6 +46,15 @@ def test_checksums_match_the_bitwise_definition():
     assert plain(b"123456789") == 0xE3069283
 
 
+def test_checksums_take_little_memory():
+    data, ends = np.zeros(1 << 22, np.uint8), np.arange(1, 1025) << 12
+    tracemalloc.start()
+    crc32c(data, ends - (1 << 12), ends)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 4 * len(data)
+
+
 def test_records_give_back_all_ids_in_any_order(spark, scratch):
     file = jobs.tokenizer_file("byte_bpe_50k.json").decode()
     tokenizer = Tokenizer.from_str(file)
