@@ -8,8 +8,8 @@ on the places where they meet, and on how many classes hold an odd number of shi
 
 Texts with equal sets are compared once for all of them. Within a large group of near copies most
 pairs need no comparison, since other links already connect them: at first the texts that share a shingle
-are compared with two of them only, and then every pair whose groups still differ. So no link that could
-join two groups is missed.
+are compared with two of them only, then those whose groups differ with two others, and at last every pair
+whose groups still differ. So no link that could join two groups is missed.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from clearwing.operators.components import connected_components
 
 RANK_BITS = 18  # shingles are counted in 2**18 classes
 SPREAD = 2048  # classes of the last filter, a bit for each
-TILE, FEW = 1024, 64  # sets compared at once; sets of a shingle that are compared without the last filter at first
+TILE, FEW = 1024, 8  # sets compared at once; sets of a shingle that are compared without the last filter at first
 
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
@@ -87,9 +87,10 @@ def _spread(shingles: np.ndarray) -> list[int]:
 
 
 def _profiles(docs: DataFrame, words: int) -> DataFrame:
-    """``(doc_id, text_set, size, spread)`` for each document, and rows with a slice of each task's shingle counts.
+    """``(doc_id, text_key, text_set, size, spread)`` for each document, and rows with a slice of each task's shingle counts.
 
-    spread tells for each of some classes whether it has an odd number of the set's shingles.
+    text_key is a hash of the text as it stands. spread tells for each of some classes whether it has an odd
+    number of the set's shingles.
     """
     slices = 1 << 6
 
@@ -99,19 +100,20 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
         for batch in portions(batches, "text"):
             sets = shingle_sets(batch.column("text"), words)
             counts += np.bincount((np.concatenate(sets) >> np.uint64(64 - RANK_BITS)).astype(np.int64), minlength=len(counts))
-            rows = [batch.column("doc_id"), pa.array([set_key(s) for s in sets], pa.int64()),
+            rows = [batch.column("doc_id"), batch.column("text_key"), pa.array([set_key(s) for s in sets], pa.int64()),
                     pa.array([len(s) for s in sets], pa.int64()), pa.array([_spread(s) for s in sets], pa.list_(pa.int64())),
                     pa.nulls(len(sets), pa.int32()),
                     pa.nulls(len(sets), pa.list_(pa.int64()))]
-            schema = pa.schema(list(zip(("doc_id", "text_set", "size", "spread", "part", "counts"), [r.type for r in rows])))
+            schema = pa.schema(list(zip(("doc_id", "text_key", "text_set", "size", "spread", "part", "counts"), [r.type for r in rows])))
             yield pa.RecordBatch.from_arrays(rows, schema=schema)
         if schema:
-            none = [pa.nulls(slices, schema.field(i).type) for i in range(4)]
+            none = [pa.nulls(slices, schema.field(i).type) for i in range(5)]
             yield pa.RecordBatch.from_arrays([*none, pa.array(range(slices), pa.int32()),
                                               pa.array(counts.reshape(slices, -1).tolist(), pa.list_(pa.int64()))], schema=schema)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(profile, f"doc_id {kind}, text_set bigint, size bigint, spread array<bigint>, part int, counts array<bigint>")
+    return docs.withColumn("text_key", F.xxhash64("text")).mapInArrow(
+        profile, f"doc_id {kind}, text_key bigint, text_set bigint, size bigint, spread array<bigint>, part int, counts array<bigint>")
 
 
 def _rare_first(profiles: DataFrame) -> np.ndarray:
@@ -154,8 +156,8 @@ def similar_texts(docs: DataFrame, percent: int = 75, words: int = 5, id_column:
     own = profiles.filter("part is null").select("doc_id", "text_set", F.col("size").alias("n_shingles"))
 
     postings = _shared_postings(docs, words, percent, ranks)
-    spreads = stored(profiles.filter("part is null and size > 0").select("text_set", "size", "spread").dropDuplicates(["text_set"]),
-                     "shingle-spreads")
+    spreads = stored(profiles.filter("part is null and size > 0").select("text_set", "text_key", "size", "spread").dropDuplicates(
+        ["text_set"]), "shingle-spreads")
     links = _links(docs, postings, spreads, words, percent)
     groups = connected_components(links).select(F.col("node").alias("text_set"), F.col("component").alias("group"))
 
@@ -168,7 +170,8 @@ def similar_texts(docs: DataFrame, percent: int = 75, words: int = 5, id_column:
 def _shared_postings(docs: DataFrame, words: int, percent: int, ranks) -> DataFrame:
     """``(shingle, text_set, size, place)`` of the prefix shingles that several different sets have.
 
-    low and high are such rows of two sets that have the shingle, the same for all that share it.
+    low and high are such rows of two sets that have the shingle, the same for all that share it; n is the
+    number of texts that have it.
     """
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "text"):
@@ -185,18 +188,24 @@ def _shared_postings(docs: DataFrame, words: int, percent: int, ranks) -> DataFr
     rows = docs.mapInArrow(prefixes, "shingle bigint, text_set bigint, size int, place int")
     same = Window.partitionBy("shingle")
     row = F.struct("text_set", "size", "place")
-    shared = rows.withColumn("low", F.min(row).over(same)).withColumn("high", F.max(row).over(same))
+    shared = rows.withColumn("low", F.min(row).over(same)).withColumn("high", F.max(row).over(same)).withColumn(
+        "n", F.count("*").over(same))
     return stored(shared.filter("low.text_set < high.text_set").dropDuplicates(["shingle", "text_set"]), "shingle-postings")
 
 
 def _links(docs: DataFrame, postings: DataFrame, spreads: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs ``(a, b)`` of similar sets that connect all similar sets."""
-    pairs = stored(_first_pairs(postings, spreads, percent), "candidate-pairs")
-    links = stored(_verified(pairs, _candidate_sets(docs, pairs, words)), "similar-pairs")
-    groups = connected_components(links).select(F.col("node").alias("text_set"), F.col("component").alias("group"))
-    members = postings.drop("low", "high").join(groups, "text_set", "left").withColumn("group", F.coalesce("group", "text_set"))
-    others = stored(_other_pairs(members, spreads, percent).join(pairs, ["a", "b"], "left_anti"), "candidate-pairs")
-    return links.unionByName(stored(_verified(others, _candidate_sets(docs, others, words)), "similar-pairs"))
+    compared = stored(_pairs_with_two(postings, spreads, percent), "candidate-pairs")
+    links = stored(_verified(compared, _candidate_sets(docs, compared, spreads, words)), "similar-pairs")
+    # Up to three sets have all been compared with each other by now.
+    rest = postings.filter("n > 3").select("shingle", "text_set", "size", "place")
+    for step in (_pairs_with_some, _other_pairs):
+        groups = connected_components(links).select(F.col("node").alias("text_set"), F.col("component").alias("group"))
+        members = rest.join(groups, "text_set", "left").withColumn("group", F.coalesce("group", "text_set"))
+        pairs = stored(step(members, spreads, percent).join(compared, ["a", "b"], "left_anti"), "candidate-pairs")
+        links = links.unionByName(stored(_verified(pairs, _candidate_sets(docs, pairs, spreads, words)), "similar-pairs"))
+        compared = compared.unionByName(pairs)
+    return links
 
 
 def _need(percent: int):
@@ -217,10 +226,29 @@ def _pair(percent: int):
             _need(percent).alias("need")]
 
 
-def _first_pairs(postings: DataFrame, spreads: DataFrame, percent: int) -> DataFrame:
-    """Candidates ``(a, b, need)`` between each shingle's sets and two of them."""
+def _pairs_with_two(members: DataFrame, spreads: DataFrame, percent: int) -> DataFrame:
+    """Candidates ``(a, b, need)`` between each shingle's sets and two of them, low and high."""
     x = F.struct("text_set", "size", "place").alias("x")
-    met = postings.select(x, F.explode(F.array("low", "high")).alias("y")).filter(_fits(percent))
+    met = members.select(x, F.explode(F.array("low", "high")).alias("y")).filter(_fits(percent))
+    return _near(met.select(*_pair(percent)).distinct(), spreads)
+
+
+def _mixed(members: DataFrame) -> DataFrame:
+    """The rows of shingles whose sets aren't all in one group, with one of the groups, likely the largest, and the number of sets."""
+    same = Window.partitionBy("shingle")
+    found = members.withColumn("low", F.min("group").over(same)).withColumn("high", F.max("group").over(same)).withColumn(
+        "n", F.count("*").over(same)).withColumn("one", F.min(F.struct(F.xxhash64("shingle", "text_set"), "group")).over(same)["group"])
+    return found.filter("low < high").drop("low", "high")
+
+
+def _pairs_with_some(members: DataFrame, spreads: DataFrame, percent: int) -> DataFrame:
+    """Candidates between each shingle's sets outside one group and up to four of that group, drawn anew for each shingle."""
+    same = Window.partitionBy("shingle")
+    drawn = [F.when(F.col("group") == F.col("one"), F.struct(F.xxhash64(*by).alias("draw"), "text_set", "size", "place"))
+             for by in (("shingle", "text_set"), ("text_set", "shingle"))]
+    some = F.array(*[least(d).over(same) for d in drawn for least in (F.min, F.max)])
+    x = F.struct("text_set", "size", "place").alias("x")
+    met = _mixed(members).withColumn("some", some).filter("group != one").select(x, F.explode("some").alias("y")).filter(_fits(percent))
     return _near(met.select(*_pair(percent)).distinct(), spreads)
 
 
@@ -228,17 +256,15 @@ def _other_pairs(members: DataFrame, spreads: DataFrame, percent: int) -> DataFr
     """All candidates whose groups differ: each shingle's sets against those outside one group, likely its largest.
 
     A shingle with many sets is dealt out as tiles of at most about ``TILE`` by ``TILE`` sets, and there
-    the class filter is applied at once.
+    the class filter is applied at once. Sets that meet in several shingles in a row are compared in the first.
     """
-    same = Window.partitionBy("shingle")
-    mixed = members.withColumn("low", F.min("group").over(same)).withColumn("high", F.max("group").over(same)).withColumn(
-        "n", F.count("*").over(same)).withColumn("one", F.min(F.struct("text_set", "group")).over(same)["group"])
-    mixed = mixed.filter("low < high").withColumn("tiles", F.ceil(F.col("n") / TILE))
-    large = mixed.filter(F.col("n") > FEW).join(spreads.drop("size"), "text_set")
+    before = F.lag("shingle").over(Window.partitionBy("text_set").orderBy("place"))
+    mixed = _mixed(members.withColumn("before", before)).withColumn("tiles", F.ceil(F.col("n") / TILE))
+    large = mixed.filter(F.col("n") > FEW).join(spreads.select("text_set", "spread"), "text_set")
     rows = mixed.filter(F.col("n") <= FEW).withColumn("spread", F.lit(None).cast("array<bigint>")).unionByName(large)
     own = F.pmod(F.xxhash64("text_set"), "tiles").alias("own")
     rows = rows.select("*", own, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1)).alias("other"))
-    columns = ["shingle", "text_set", "size", "place", "group", "spread"]
+    columns = ["shingle", "before", "text_set", "size", "place", "group", "spread"]
     x = rows.filter("group != one").select(*columns, F.col("own").alias("i"), F.col("other").alias("j"), F.lit(True).alias("first"))
     y = rows.select(*columns, F.col("other").alias("i"), F.col("own").alias("j"), F.lit(False).alias("first"))
 
@@ -249,18 +275,23 @@ def _other_pairs(members: DataFrame, spreads: DataFrame, percent: int) -> DataFr
             key = [rows[c].to_numpy() for c in ("shingle", "i", "j")]
             starts = np.flatnonzero(np.concatenate([[True], np.any([k[1:] != k[:-1] for k in key], 0)]))
             left = rows.slice(starts[-1])
-            yield from _tile_pairs(rows.slice(0, starts[-1]), starts, percent)
+            yield from _tile_pairs(rows.slice(0, starts[-1]), starts, percent, rows["before"].slice(0, starts[-1]))
         if left is not None:
-            yield from _tile_pairs(left, np.array([0, len(left)]), percent)
+            yield from _tile_pairs(left, np.array([0, len(left)]), percent, left["before"])
 
     tiles = x.unionByName(y).repartition("shingle", "i", "j").sortWithinPartitions("shingle", "i", "j")
     pairs = tiles.mapInArrow(compare, "a bigint, b bigint, need bigint").distinct()
     return _near(pairs, spreads)
 
 
-def _tile_pairs(rows: pa.Table, starts: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
-    """Candidates within each run of rows from one of ``starts`` to the next."""
+def _tile_pairs(rows: pa.Table, starts: np.ndarray, percent: int, before: pa.ChunkedArray | None = None) -> Iterator[pa.RecordBatch]:
+    """Candidates within each run of rows from one of ``starts`` to the next.
+
+    ``before`` gives the shingle that each row's set has before this one; sets with the same one are left out, as they met there.
+    """
     size, place, group, text_set, first = (rows[c].to_numpy() for c in ("size", "place", "group", "text_set", "first"))
+    met = np.zeros(len(rows), bool) if before is None else before.is_valid().to_numpy()
+    last = np.zeros(len(rows), np.int64) if before is None else before.fill_null(0).to_numpy()
     found = []
     for begin, end in zip(starts[:-1].tolist(), starts[1:].tolist()):
         side = first[begin:end]
@@ -271,7 +302,8 @@ def _tile_pairs(rows: pa.Table, starts: np.ndarray, percent: int) -> Iterator[pa
         for x in xs.tolist():
             need = -(-percent * (size[x].astype(np.int64) + size[ys]) // (100 + percent))
             fits = ((group[ys] != group[x]) & (100 * np.minimum(size[x], size[ys]) >= percent * np.maximum(size[x], size[ys]))
-                    & (np.minimum(size[x] - place[x], size[ys] - place[ys]) + np.minimum(place[x], place[ys]) >= need))
+                    & (np.minimum(size[x] - place[x], size[ys] - place[ys]) + np.minimum(place[x], place[ys]) >= need)
+                    & ~(met[x] & met[ys] & (last[ys] == last[x])))
             if spread is not None and fits.any():
                 near = np.flatnonzero(fits)
                 apart = np.bitwise_count(spread[ys[near] - begin] ^ spread[x - begin]).sum(1, dtype=np.int64)
@@ -296,24 +328,25 @@ def _near(pairs: DataFrame, spreads: DataFrame) -> DataFrame:
     return both.filter(F.col("of a.size") + F.col("of b.size") - apart >= 2 * F.col("need")).select("a", "b", "need")
 
 
-def _candidate_sets(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
+def _candidate_sets(docs: DataFrame, pairs: DataFrame, spreads: DataFrame, words: int) -> DataFrame:
     """``(text_set, shingles)`` of the sets that occur in pairs."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("text_set")).distinct()
     bits = 1 << 24
     flags = np.zeros(bits, bool)
-    marks = needed.select((F.col("text_set").bitwiseAND(bits - 1)).cast("int").alias("m")).distinct()
-    # At most 2**24 marks, whatever the number of sets; they only spare most other texts the join below.
+    marks = spreads.join(needed, "text_set", "left_semi").select((F.col("text_key").bitwiseAND(bits - 1)).cast("int").alias("m")).distinct()
+    # At most 2**24 marks, whatever the number of sets; they only spare most other texts the work and the join below.
     flags[marks.toPandas()["m"].to_numpy()] = True
     marked = docs.sparkSession.sparkContext.broadcast(np.packbits(flags))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.unpackbits(marked.value).view(bool)
-        for batch in portions(batches, "text"):
-            found = {k: s for s in shingle_sets(batch.column("text"), words) if wanted[(k := set_key(s)) & bits - 1]}
+        chosen = (batch.filter(pa.array(wanted[batch["text_key"].to_numpy() & bits - 1])) for batch in batches)
+        for batch in portions(chosen, "text"):
+            found = {set_key(s): s for s in shingle_sets(batch.column("text"), words)}
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(
                 [s.view(np.int64) for s in found.values()], pa.list_(pa.int64()))], ["text_set", "shingles"])
 
-    rows = docs.mapInArrow(sets, "text_set bigint, shingles array<bigint>")
+    rows = docs.select("text", F.xxhash64("text").alias("text_key")).mapInArrow(sets, "text_set bigint, shingles array<bigint>")
     return rows.join(needed, "text_set", "left_semi").dropDuplicates(["text_set"])
 
 

@@ -78,6 +78,17 @@ def test_class_filter_keeps_all_similar_sets():
     assert similar and similar <= pairs and len(pairs) < n * (n - 1) / 2
 
 
+def test_sets_that_share_shingles_in_a_row_are_compared_once():
+    shingles, sets = [5, 6, 9], [1, 2]
+    rows = [{"text_set": s, "size": 4, "place": k, "group": s, "spread": None, "first": first, "before": shingles[k - 1] if k else None}
+            for k in range(3) for first in (True, False) for s in sets]
+    table = pa.Table.from_pylist(rows, pa.schema([(c, pa.bool_() if c == "first" else pa.list_(pa.int64()) if c == "spread" else pa.int64())
+                                                  for c in rows[0]]))
+    found = [sum(b.num_rows for b in similar_texts._tile_pairs(part, np.array([0, 4]), 75, part["before"]))
+             for part in (table.slice(4 * k, 4) for k in range(3))]
+    assert found == [1, 0, 0]
+
+
 def test_one_of_each_keeps_columns_and_rows_without_id(spark):
     docs = documents(spark, [(3, "a b c d e f"), (1, "A b c d e f"), (1, "A b c d e f"), (None, "a b c d e f"), (7, None)])
     kept = similar_texts.one_of_each(docs)
