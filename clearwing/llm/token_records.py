@@ -27,7 +27,9 @@ from clearwing.llm.wordpieces import Splitter, WordIds, model_ids
 
 HEAD, TAIL = 12, 4  # bytes before and after a payload
 FILE_BYTES = 1 << 28  # a file ends after the record that reaches this size
-READ_BYTES = 1 << 22  # neighbouring records are read together up to about this size
+WORDS = 100_000  # a task keeps the ids of about this many words
+PORTION = 1 << 19  # bytes of text whose records are made at once
+READ_BYTES = 1 << 20  # neighbouring records are read together up to about this size
 
 
 def framed(payload: np.ndarray, ends: np.ndarray) -> bytes:
@@ -59,9 +61,9 @@ def write_token_records(docs: DataFrame, tokenizer: str, end_id: int, folder: st
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, path = FileSystem.from_uri(folder)
-        words, ids = Splitter(PATTERN).words, WordIds(model_ids(Tokenizer.from_str(tokenizer)))
+        words, ids = Splitter(PATTERN).words, WordIds(model_ids(Tokenizer.from_str(tokenizer)), WORDS)
         number, out, size, tokens = 0, None, 0, 0
-        for batch in portions(batches, "text"):
+        for batch in portions(batches, "text", PORTION):
             if out is None:
                 # Names rise with the documents' ids.
                 name = f"{TaskContext.get().partitionId():08d}-{number:06d}-{uuid.uuid4().hex}.tfrecord"

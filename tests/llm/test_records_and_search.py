@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from clearwing.llm import jobs, middle_filling, ranked_search, token_records
 from clearwing.llm.checksums import crc32c
+from clearwing.llm.wordpieces import WordIds
 
 PARTS = ["the", "Ab", "Z", " ", "  ", "\n", " a", "'s", "é", "12", "!", "\x85", "中文", "🎉", "{", "@", "`", "[", "<", "P", ">", "<|endoftext|>"]
 
@@ -145,3 +146,13 @@ def test_empty_tables(spark, scratch):
     assert middle_filling.fill_in_middle(docs).count() == 0
     index = token_records.write_token_records(docs, jobs.tokenizer_file("byte_bpe_50k.json").decode(), 2, os.path.join(scratch, "records"))
     assert token_records.read_token_records(index).count() == 0
+
+
+def test_words_kept_while_writing_records_take_little_memory():
+    tracemalloc.start()
+    words = WordIds(lambda word: [1, 2], token_records.WORDS)
+    for k in range(0, 350_000, 1000):
+        assert len(words.ids([f"word {n}" for n in range(k, k + 1000)])) == 2000
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 25e6
