@@ -18,14 +18,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearwing.llm.bytes import CODES, mixed, portions, stored, text_bytes
 from clearwing.operators.components import connected_components
 
 RANK_BITS = 18  # shingles are counted in 2**18 classes
-SPREAD = 2048  # classes of the last filter, a bit for each
+SPREAD = 2048  # classes of the last filter at least, a bit for each; larger sets have more
+PORTION = 1 << 19  # bytes of text whose sets are made at once
 TILE, FEW = 1024, 8  # sets compared at once; sets of a shingle that are compared without the last filter at first
 
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -81,11 +82,22 @@ def set_key(shingles: np.ndarray) -> int:
 
 
 def _spread(shingles: np.ndarray) -> list[int]:
-    """For each class whether it has an odd number of shingles, as bits of 64-bit integers."""
-    counts = np.bincount((shingles & np.uint64(SPREAD - 1)).astype(np.int64), minlength=SPREAD)
+    """For each class whether it has an odd number of shingles, as bits of 64-bit integers.
+
+    There is a class for each shingle or more: with few classes for many shingles, any two large sets differ in about half of them.
+    """
+    classes = max(SPREAD, 1 << (len(shingles) - 1).bit_length())
+    counts = np.bincount((shingles & np.uint64(classes - 1)).astype(np.int64), minlength=classes)
     return np.packbits(counts.astype(np.uint8) & 1).view(np.int64).tolist()
 
 
+def _folded(spread: Column, length: Column) -> Column:
+    """A spread as a set with fewer classes has it: ``length`` integers, a power of two."""
+    parts = F.transform(F.slice(spread, 1, length), lambda first, k: F.aggregate(
+        F.sequence(k + length, F.size(spread) - 1, length), first, lambda bits, other: bits.bitwiseXOR(spread[other])))
+    return F.when(F.size(spread) > length, parts).otherwise(spread)
+
+
 def _profiles(docs: DataFrame, words: int) -> DataFrame:
     """``(doc_id, text_key, text_set, size, spread)`` for each document, and rows with a slice of each task's shingle counts.
 
@@ -97,7 +109,7 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << RANK_BITS, np.int64)
         schema = None
-        for batch in portions(batches, "text"):
+        for batch in portions(batches, "text", PORTION):
             sets = shingle_sets(batch.column("text"), words)
             counts += np.bincount((np.concatenate(sets) >> np.uint64(64 - RANK_BITS)).astype(np.int64), minlength=len(counts))
             rows = [batch.column("doc_id"), batch.column("text_key"), pa.array([set_key(s) for s in sets], pa.int64()),
@@ -174,7 +186,7 @@ def _shared_postings(docs: DataFrame, words: int, percent: int, ranks) -> DataFr
     number of texts that have it.
     """
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, "text"):
+        for batch in portions(batches, "text", PORTION):
             found = {set_key(s): s for s in shingle_sets(batch.column("text"), words) if len(s)}
             starts = [_ordered(s, ranks.value)[:len(s) - -(-percent * len(s) // 100) + 1] for s in found.values()]
             taken = [len(s) for s in starts]
@@ -260,7 +272,8 @@ def _other_pairs(members: DataFrame, spreads: DataFrame, percent: int) -> DataFr
     """
     before = F.lag("shingle").over(Window.partitionBy("text_set").orderBy("place"))
     mixed = _mixed(members.withColumn("before", before)).withColumn("tiles", F.ceil(F.col("n") / TILE))
-    large = mixed.filter(F.col("n") > FEW).join(spreads.select("text_set", "spread"), "text_set")
+    large = mixed.filter(F.col("n") > FEW).join(
+        spreads.select("text_set", _folded(F.col("spread"), F.lit(SPREAD // 64)).alias("spread")), "text_set")
     rows = mixed.filter(F.col("n") <= FEW).withColumn("spread", F.lit(None).cast("array<bigint>")).unionByName(large)
     own = F.pmod(F.xxhash64("text_set"), "tiles").alias("own")
     rows = rows.select("*", own, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1)).alias("other"))
@@ -322,8 +335,10 @@ def _near(pairs: DataFrame, spreads: DataFrame) -> DataFrame:
     def side(name: str) -> DataFrame:
         return spreads.select(F.col("text_set").alias(name), F.struct("size", "spread").alias("of " + name))
 
-    apart = F.aggregate(F.zip_with("of a.spread", "of b.spread", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
-                        lambda total, n: total + n)
+    spread_a, spread_b = F.col("of a.spread"), F.col("of b.spread")
+    length = F.least(F.size(spread_a), F.size(spread_b))
+    apart = F.aggregate(F.zip_with(_folded(spread_a, length), _folded(spread_b, length), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                        F.lit(0), lambda total, n: total + n)
     both = pairs.join(side("a"), "a").join(side("b"), "b")
     return both.filter(F.col("of a.size") + F.col("of b.size") - apart >= 2 * F.col("need")).select("a", "b", "need")
 
@@ -341,7 +356,7 @@ def _candidate_sets(docs: DataFrame, pairs: DataFrame, spreads: DataFrame, words
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.unpackbits(marked.value).view(bool)
         chosen = (batch.filter(pa.array(wanted[batch["text_key"].to_numpy() & bits - 1])) for batch in batches)
-        for batch in portions(chosen, "text"):
+        for batch in portions(chosen, "text", PORTION):
             found = {set_key(s): s for s in shingle_sets(batch.column("text"), words)}
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(
                 [s.view(np.int64) for s in found.values()], pa.list_(pa.int64()))], ["text_set", "shingles"])

@@ -78,6 +78,17 @@ def test_class_filter_keeps_all_similar_sets():
     assert similar and similar <= pairs and len(pairs) < n * (n - 1) / 2
 
 
+def test_large_sets_are_told_apart_before_they_are_compared(spark):
+    rng = np.random.default_rng(7)
+    shingles = rng.integers(0, 1 << 63, 30000, np.uint64)
+    # 1 and 2 are similar though one has fewer classes, 3 and 4 have half of their shingles in common, and 5 is like none.
+    sets = {1: shingles[:4000], 2: shingles[:4600], 3: shingles[6000:12000], 4: shingles[9000:15000], 5: shingles[20000:25000]}
+    spreads = spark.createDataFrame([(k, len(s), similar_texts._spread(s)) for k, s in sets.items()], "text_set bigint, size bigint, spread array<bigint>")
+    pairs = [(a, b, -(-75 * (len(sets[a]) + len(sets[b])) // 175)) for b in sets for a in range(1, b)]
+    found = similar_texts._near(spark.createDataFrame(pairs, "a bigint, b bigint, need bigint"), spreads)
+    assert [(r["a"], r["b"]) for r in found.collect()] == [(1, 2)]
+
+
 def test_sets_that_share_shingles_in_a_row_are_compared_once():
     shingles, sets = [5, 6, 9], [1, 2]
     rows = [{"text_set": s, "size": 4, "place": k, "group": s, "spread": None, "first": first, "before": shingles[k - 1] if k else None}
